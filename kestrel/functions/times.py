@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 WALL_CLOCK_PATTERN = "yyyy-M-d H:m:s"
 DAY_FIRST_PATTERN = "d-M-yyyy"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def wall_clock_millis(col: Column | str, pattern: str = WALL_CLOCK_PATTERN) -> Column:
@@ -33,7 +33,7 @@ def wall_clock_millis(col: Column | str, pattern: str = WALL_CLOCK_PATTERN) -> C
 def millis_to_ntz(col: Column | str) -> Column:
     """A zoneless timestamp from milliseconds since 1970-01-01 00:00:00."""
     ms = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms, F.lit(_EPOCH_TEXT).cast("timestamp_ntz"))
 
 
 def wall_clock_ntz(col: Column | str, pattern: str = WALL_CLOCK_PATTERN) -> Column:
