@@ -42,42 +42,20 @@ def repair_text_field(col: Column | str, field: str = "review") -> Column:
     ``"}`` anywhere after it leaves the rest of the line unchanged. The field is assumed
     to come last in its object, which is what makes ``"}`` its end.
 
-    The line is split at the markers; a fold over the pieces carries whether a span is
-    still open, and each piece knows whether any ``"}`` follows from it on.
+    The spans are exactly the successive matches of ``marker (.*?) "}``, so the line is
+    rebuilt from the text between matches (``split``) and the span contents
+    (``regexp_extract_all``), in one linear pass of the regex engine.
     """
     marker = f'"{field}": "'
-    turned_marker = marker.replace('"', "'")
     close = '"}'
-    parts = F.split(_c(col), _quoted(marker), -1)
-    head = F.element_at(parts, 1)
-    tail = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    pieces = F.transform(
-        tail,
-        lambda p, i: F.struct(
-            p.alias("text"),
-            F.exists(F.slice(tail, i + 1, F.size(tail) - i), lambda q: F.instr(q, close) > 0)
-            .alias("closes_later"),
-        ),
-    )
-
-    def step(acc: Column, piece: Column) -> Column:
-        text = piece["text"]
-        at = F.instr(text, close)
-        inside = F.translate(text.substr(F.lit(1), at - 1), '"', "'")
-        ended = F.concat(inside, text.substr(at, F.length(text)))
-        body = F.when(at > 0, ended).otherwise(F.translate(text, '"', "'"))
-        still_open = at == 0
-        span = F.when(acc["open"], F.lit(turned_marker)).otherwise(F.lit(marker))
-        starts = acc["open"] | piece["closes_later"]
-        return F.when(
-            starts,
-            F.struct(F.concat(acc["out"], span, body).alias("out"), still_open.alias("open")),
-        ).otherwise(
-            F.struct(F.concat(acc["out"], F.lit(marker), text).alias("out"), F.lit(False).alias("open"))
-        )
-
-    init = F.struct(head.alias("out"), F.lit(False).alias("open"))
-    return F.aggregate(pieces, init, step, lambda acc: acc["out"])
+    span = "(?s)" + _quoted(marker) + "(.*?)" + _quoted(close)
+    line = _c(col)
+    between = F.split(line, span, -1)
+    contents = F.regexp_extract_all(line, F.lit(span), 1)
+    after = F.slice(between, 2, F.greatest(F.size(between) - 1, F.lit(0)))
+    rebuilt = F.zip_with(contents, after, lambda inner, rest: F.concat(
+        F.lit(marker), F.translate(inner, '"', "'"), F.lit(close), rest))
+    return F.concat(F.element_at(between, 1), F.array_join(rebuilt, ""))
 
 
 def quote_bare_field(col: Column | str, field: str = "recommend") -> Column:

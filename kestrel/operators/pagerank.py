@@ -2,9 +2,14 @@
 
 ``pr(v) = (1 - d) / N + d · (sum over edges u->v of pr(u) · w(u,v) / out(u) + D / N)``
 where ``out(u)`` is the total weight leaving ``u`` and ``D`` the rank held by nodes with
-no out-edge. Each round is one join and one grouping over the weighted edge pairs; the
-dangling mass is a scalar subquery over the previous round's (checkpointed) ranks.
-Rounds stop when the ranks move by less than ``tol`` in total (L1).
+no out-edge.
+
+Because the dangling term adds the same amount to every node, the fixed point is the
+solution of ``z = d · P z + (1 - d) / N`` (``P`` without the dangling nodes' columns)
+scaled to sum to one. That iteration needs no global sum per round: a round is one join
+of the ranks with the edge shares and one grouping, so several rounds are chained in one
+plan and only every ``rounds_per_checkpoint``-th round is materialised and tested for
+convergence. Each round shrinks the error by a factor ``d`` at least.
 """
 
 from __future__ import annotations
@@ -12,12 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import cut_lineage
+from kestrel.session import broadcast_if_small, cut_lineage
+
+# Edge-share rows up to which each round's join broadcasts the shares (checked by count).
+SHARE_BROADCAST_ROWS = 200_000
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
-    """``(id, pagerank)`` with ranks summing to 1.
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
+             max_rounds: int = 1000, rounds_per_checkpoint: int = 10) -> DataFrame:
+    """``(id, pagerank)`` with ranks summing to 1, each within about ``rel_tol`` (relative) of the fixed point.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` and a positive ``weight`` (use the
     edge multiplicity for a multigraph). Edge endpoints missing from ``nodes`` are ignored.
@@ -31,20 +39,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
     out = pairs.groupBy("src").agg(F.sum("w").alias("out"))
     share = cut_lineage(pairs.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    sources = cut_lineage(out.select(F.col("src").alias("id")))
-    rank = cut_lineage(ids.withColumn("pr", F.lit(1.0 / n)))
+    share = broadcast_if_small(share, SHARE_BROADCAST_ROWS)
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        dangling = rank.join(sources, "id", "left_anti").agg(F.coalesce(F.sum("pr"), F.lit(0.0)))
-        flow = (rank.join(share, rank["id"] == share["src"])
-                .groupBy("dst").agg(F.sum(F.col("pr") * F.col("p")).alias("flow")))
-        new = (ids.join(flow.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit(base) + F.lit(damping) * (F.coalesce("flow", F.lit(0.0))
-                                                              + dangling.scalar() / F.lit(n))).alias("pr")))
-        new = cut_lineage(new)
-        moved = new.join(rank.withColumnRenamed("pr", "old"), "id").agg(
-            F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
-        rank = new
-        if moved is not None and moved < tol:
+    teleport = cut_lineage(ids.select("id", F.lit(base).alias("z")))
+    z = teleport
+    rounds = 0
+    while rounds < max_rounds:
+        step = min(rounds_per_checkpoint, max_rounds - rounds)
+        previous = z
+        for _ in range(step):
+            flow = (z.join(share, z["id"] == share["src"])
+                    .select(F.col("dst").alias("id"), (F.lit(damping) * F.col("z") * F.col("p")).alias("z")))
+            z = flow.unionByName(teleport).groupBy("id").agg(F.sum("z").alias("z"))
+        z = cut_lineage(z)
+        rounds += step
+        moved = z.join(previous.withColumnRenamed("z", "old"), "id").agg(
+            F.sum(F.abs(F.col("z") - F.col("old")))).first()[0] or 0.0
+        # The map is a contraction by d in L1, so after s more rounds the remaining error is
+        # at most d^s / (1 - d^s) times the change those rounds made; every z is >= base.
+        factor = damping ** step
+        if factor / (1.0 - factor) * moved <= rel_tol * base:
             break
-    return rank.select("id", F.col("pr").alias("pagerank"))
+    total = z.agg(F.sum("z")).first()[0]
+    return z.select("id", (F.col("z") / F.lit(total)).alias("pagerank"))
