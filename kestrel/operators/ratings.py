@@ -50,11 +50,20 @@ def rating_facts(t: RatingTables) -> DataFrame:
     return ratings.join(catalogue(t.movies), "item_id").join(users, "user_id").select(*FACT_COLUMNS)
 
 
+def known_user_ratings(t: RatingTables) -> DataFrame:
+    """``(user_id, item_id, rating)`` of ratings whose user is known; the movie may not be.
+
+    For results that join the movie table afterwards anyway (every per-movie or per-tag
+    aggregate), this is enough: the later inner join drops unknown movies, and the
+    aggregate runs map-side before the shuffle on ``item_id``.
+    """
+    return t.ratings.select("user_id", "item_id", "rating").join(
+        t.raters.select("user_id"), "user_id", "left_semi")
+
+
 def resolved_ratings(t: RatingTables) -> DataFrame:
     """``(user_id, item_id, rating)`` of every fact, without the dimension columns."""
-    return (t.ratings.select("user_id", "item_id", "rating")
-            .join(t.raters.select("user_id"), "user_id", "left_semi")
-            .join(t.movies.select("item_id"), "item_id", "left_semi"))
+    return known_user_ratings(t).join(t.movies.select("item_id"), "item_id", "left_semi")
 
 
 # --- catalogue lookups ---------------------------------------------------------------
@@ -120,14 +129,15 @@ def user_mean_rating(t: RatingTables, user_id: int) -> DataFrame:
 
 # --- item statistics and rankings ---------------------------------------------------------
 
-def _item_sums(resolved: DataFrame) -> DataFrame:
-    return resolved.groupBy("item_id").agg(
+def _item_sums(t: RatingTables) -> DataFrame:
+    """Per-movie fact count and rating sum; callers inner-join ``movies`` afterwards."""
+    return known_user_ratings(t).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("num_reviews"), F.sum("rating").alias("rating_sum"))
 
 
 def item_rating_stats(t: RatingTables) -> DataFrame:
     """``(item_id, title, num_reviews, avg_rating)`` for every movie with at least one fact."""
-    sums = _item_sums(resolved_ratings(t))
+    sums = _item_sums(t)
     return sums.join(t.movies.select("item_id", "title"), "item_id").select(
         "item_id", "title", "num_reviews",
         (F.col("rating_sum") / F.col("num_reviews")).alias("avg_rating"))
@@ -206,7 +216,7 @@ def _item_tag_set(movies: DataFrame) -> DataFrame:
 
 def tag_mean_rating(t: RatingTables) -> DataFrame:
     """``(tag, num_ratings, avg_rating)``; a fact counts once per element of its tag array."""
-    sums = _item_sums(resolved_ratings(t))
+    sums = _item_sums(t)
     per_tag = sums.join(_item_tag_elements(t.movies), "item_id").groupBy("tag").agg(
         F.sum("num_reviews").alias("num_ratings"), F.sum("rating_sum").alias("rating_sum"))
     return per_tag.select("tag", "num_ratings", (F.col("rating_sum") / F.col("num_ratings")).alias("avg_rating"))
@@ -220,7 +230,7 @@ def top_tags(t: RatingTables, k: int | None = 10) -> DataFrame:
 
 def user_tag_affinity(t: RatingTables) -> DataFrame:
     """``(user_id, tag, num_ratings, avg_rating)``: each user's count and mean per tag element."""
-    pairs = resolved_ratings(t).groupBy("user_id", "item_id").agg(
+    pairs = known_user_ratings(t).groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     per = pairs.join(_item_tag_elements(t.movies), "item_id").groupBy("user_id", "tag").agg(
         F.sum("n").alias("num_ratings"), F.sum("s").alias("rating_sum"))
@@ -241,7 +251,7 @@ def approx_distinct_raters_by_tag(t: RatingTables, rsd: float = 0.01) -> DataFra
     The sketches merge map-side, so a tag holding most of the ratings costs no more
     than any other. ``rsd`` is the relative standard deviation of the estimate.
     """
-    pairs = resolved_ratings(t).select("user_id", "item_id").distinct()
+    pairs = known_user_ratings(t).select("user_id", "item_id").distinct()
     est = pairs.join(_item_tag_set(t.movies), "item_id").groupBy("tag").agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_raters"))
     return est.select("tag", F.col("approx_raters").cast("double"))
@@ -352,10 +362,29 @@ def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0,
 
     wanted = pairs.join(levels, ["user_id", "matched"]).withColumn("upto", F.col("need") + F.col("seen"))
     wanted = wanted.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("upto") - 1) / k))))
-    picked = (wanted.join(class_items, ["tag_set", "bucket"])
+    # A popular class's first bucket is wanted by many users: broadcast the positions when
+    # they are few, else leave the (skew-split) shuffle join to Spark.
+    picked = (wanted.join(broadcast_if_small(class_items, SMALL_ROWS), ["tag_set", "bucket"])
               .filter(F.col("pos") <= F.col("upto"))
               .select("user_id", "item_id", "matched", "bayesian_avg")
               .join(seen_items, ["user_id", "item_id"], "left_anti"))
     order = [F.col("matched").desc(), F.col("bayesian_avg").desc(), F.col("item_id").asc()]
     out = top_k_per_group(picked, ["user_id"], order, k)
     return out.select("user_id", "rank", "item_id", F.col("matched").alias("matched_tags"), "bayesian_avg")
+
+
+def tag_monthly_ratings(t: RatingTables) -> DataFrame:
+    """``(tag, month, num_ratings, avg_rating)``: each genre's ratings per calendar month (UTC).
+
+    A fact counts once per element of its tag array, as in :func:`tag_mean_rating`.
+    Months come from the epoch seconds directly, so the session time zone plays no part.
+    Ratings are summed per movie and month first, then spread over the movie's tags.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")), "month")
+    per_item = (t.ratings.select("user_id", "item_id", "rating", month.alias("month"))
+                .join(t.raters.select("user_id"), "user_id", "left_semi")
+                .groupBy("item_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    per_tag = per_item.join(_item_tag_elements(t.movies), "item_id").groupBy("tag", "month").agg(
+        F.sum("n").alias("num_ratings"), F.sum("s").alias("rating_sum"))
+    return per_tag.select("tag", "month", "num_ratings",
+                          (F.col("rating_sum") / F.col("num_ratings")).alias("avg_rating"))

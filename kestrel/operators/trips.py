@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions import haversine_km, parse_bound, wall_clock_millis, wall_clock_ntz
+from kestrel.functions import haversine_km, millis_to_ntz, parse_bound, wall_clock_millis, wall_clock_ntz
 from kestrel.operators.components import connected_components
 from kestrel.operators.frames import top_k, top_k_per_group
 from kestrel.operators.nearest import nearest_neighbours
@@ -298,3 +298,26 @@ def approx_trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> D
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("duration_ms", [0.5, 0.9], accuracy).alias("q"))
     return q.select("station_id", "trips", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"))
+
+
+def station_hourly_flow(trips: DataFrame) -> DataFrame:
+    """``(station_id, hour_start, departures, arrivals, net)`` per station and clock hour.
+
+    A trip record departs from its start station in the hour of ``started_at`` and
+    arrives at its end station in the hour of ``ended_at``; records are counted as they
+    come (repeats included), and an end with no station or an unparsed time is skipped.
+    ``net = arrivals - departures`` is the change in docked bikes over the hour. Each
+    record is exploded into its two ends and grouped once.
+    """
+    hour = 3_600_000
+    ends = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), wall_clock_millis("started_at").alias("ms"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), wall_clock_millis("ended_at").alias("ms"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")))
+    rows = trips.select(F.explode(ends).alias("e")).select("e.*").filter(
+        F.col("station_id").isNotNull() & F.col("ms").isNotNull())
+    flow = rows.groupBy("station_id", (F.floor(F.col("ms") / hour) * hour).alias("hour_ms")).agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+    return flow.select("station_id", millis_to_ntz("hour_ms").alias("hour_start"), "departures", "arrivals",
+                       (F.col("arrivals") - F.col("departures")).alias("net"))

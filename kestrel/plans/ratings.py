@@ -154,6 +154,11 @@ def approx_distinct_raters_by_tag(spark: SparkSession, tables_dir: str) -> DataF
     return ops.approx_distinct_raters_by_tag(load(spark, tables_dir))
 
 
+def tag_monthly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre's rating count and mean per calendar month."""
+    return ops.tag_monthly_ratings(load(spark, tables_dir))
+
+
 # --- the same results in SQL ----------------------------------------------------------------------
 
 FACTS_SQL = """
@@ -301,3 +306,10 @@ RECOMMEND_BY_TAG_AFFINITY_SQL = _AFFINITY + """
 SELECT CAST(rn AS INTEGER) AS rank, item_id, title, matched_tags, bayesian_avg FROM r
 WHERE user_id = 1 AND rn <= 10
 """
+
+TAG_MONTHLY_RATINGS_SQL = f"""
+SELECT tag, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch(rated_at)::DOUBLE / 86400) AS INTEGER))
+            AS DATE) AS month,
+       count(*) AS num_ratings, avg(rating) AS avg_rating
+FROM (SELECT unnest(tags) AS tag, rating, rated_at FROM ({FACTS_SQL}) f) e GROUP BY 1, 2
+"""

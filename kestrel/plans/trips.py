@@ -151,6 +151,11 @@ def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return ops.approx_trip_duration_quantiles(load(spark, tables_dir))
 
 
+def station_hourly_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and net change of docked bikes per station and hour."""
+    return ops.station_hourly_flow(load(spark, tables_dir))
+
+
 # --- the same results in SQL ----------------------------------------------------------------------
 
 _TS = "try_strptime({}, '%Y-%m-%d %H:%M:%S')"
@@ -292,3 +297,14 @@ nodes AS (SELECT id FROM ({VERTICES_SQL}) v UNION SELECT src FROM e UNION SELECT
 reach(id, r) AS (SELECT id, id FROM nodes UNION SELECT reach.id, e.dst FROM reach JOIN e ON reach.r = e.src)
 SELECT id, min(r) AS component FROM reach GROUP BY id
 """
+
+STATION_HOURLY_FLOW_SQL = f"""
+SELECT station_id, to_timestamp(hour_ms / 1000)::TIMESTAMP AS hour_start, CAST(sum(dep) AS BIGINT) AS departures,
+       CAST(sum(arr) AS BIGINT) AS arrivals, CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM (SELECT station_id, CAST(floor(ms / 3600000) * 3600000 AS BIGINT) AS hour_ms, dep, arr FROM (
+        SELECT start_station_id AS station_id, epoch_ms({_TS.format('started_at')}) AS ms, 1 AS dep, 0 AS arr FROM trips
+        UNION ALL
+        SELECT end_station_id, epoch_ms({_TS.format('ended_at')}), 0, 1 FROM trips) x
+      WHERE station_id IS NOT NULL AND ms IS NOT NULL) y
+GROUP BY station_id, hour_ms
+"""
