@@ -63,10 +63,9 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType = schemas.USER_RECORD) -> DataFrame:
     """One JSON object per line, parsed with ``schema``; a line that fails keeps its text in ``_corrupt``."""
-    text = spark.read.text(path)
-    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE"})
-    return text.select(parsed.alias("r"), F.when(parsed.isNull(), F.col("value")).alias("_corrupt")).select(
-        "r.*", "_corrupt")
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json("value", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return spark.read.text(path).select(parsed.alias("r")).select("r.*")
 
 
 def scan_graph_tables(spark: SparkSession, nodes_path: str, edges_path: str,
@@ -93,7 +92,12 @@ def sink_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read back a CSV written by :func:`sink_csv`."""
+    """Read back a CSV written by :func:`sink_csv`.
+
+    The writer puts an empty string as ``""`` and a NULL as an empty field; reading with
+    a NULL marker that text never holds keeps the two apart.
+    """
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", "\u0000")
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
