@@ -41,7 +41,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two distinct edge sets are equal, in one job (their symmetric difference is empty)."""
+    diff = (a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["u", "v"], "full_outer")
+            .filter(F.col("_a").isNull() | F.col("_b").isNull()))
+    return diff.isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -38,6 +38,19 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(keys))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer partitions than slots.
+
+    For CPU-heavy per-row work on a table held in few files: a small table read as one
+    split would otherwise run in one task. A large table already arrives in more splits
+    than slots and is returned untouched, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with a 1-based ``rank`` column.
 

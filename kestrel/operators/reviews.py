@@ -36,14 +36,22 @@ def repaired_text_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", repair_line("value").alias("text"))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    repaired = repair_line("value")
-    wrapped = F.concat(F.lit('{"r":'), escape_backslashes(repaired), F.lit("}"))
-    parsed = F.from_json(wrapped, _PARSE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    ok = (F.coalesce(repaired.rlike(RECORD_LAYOUT), F.lit(False))
-          & parsed["_corrupt"].isNull() & parsed["r"].isNotNull())
-    return lines.select("line_no", "value", parsed["r"].alias("r"), ok.alias("ok"))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``(line_no, value, r, ok)``: every line with its parsed record and whether it is one.
+
+    Built as stacked projections so that the rewrite and the parse each run once per
+    line (each feeds several later expressions).
+    """
+    repaired = lines.select("line_no", "value", repair_line("value").alias("_repaired"))
+    wrapped = F.concat(F.lit('{"r":'), escape_backslashes("_repaired"), F.lit("}"))
+    parsed = repaired.select(
+        "line_no", "value",
+        F.from_json(wrapped, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+        .alias("_p"),
+        F.coalesce(F.col("_repaired").rlike(RECORD_LAYOUT), F.lit(False)).alias("_layout"))
+    return parsed.select(
+        "line_no", "value", F.col("_p.r").alias("r"),
+        (F.col("_layout") & F.col("_p._corrupt").isNull() & F.col("_p.r").isNotNull()).alias("ok"))
 
 
 def repair_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,11 +63,19 @@ def repair_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     between its quotes, escapes kept, with ``"`` turned into ``'``. ``rejects`` keeps
     ``(line_no, value)`` of every other line, so records plus rejects are the input.
     """
-    parsed = _parsed(lines)
-    records = parsed.filter("ok").select(
-        "line_no", F.col("r.user_id").alias("user_id"), F.col("r.user_url").alias("user_url"),
-        F.col("r.reviews").alias("reviews"))
-    rejects = parsed.filter(~F.col("ok")).select("line_no", "value")
+    return split_parsed(parse_lines(lines))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(records, rejects)`` from the output of :func:`parse_lines`.
+
+    Each side is generated from a zero- or one-element array rather than filtered, so the
+    optimizer has no predicate to push below the parse (which would parse twice).
+    """
+    records = parsed.select("line_no", F.explode(F.when(F.col("ok"), F.array("r"))).alias("rec")).select(
+        "line_no", F.col("rec.user_id").alias("user_id"), F.col("rec.user_url").alias("user_url"),
+        F.col("rec.reviews").alias("reviews"))
+    rejects = parsed.select("line_no", F.explode(F.when(~F.col("ok"), F.array("value"))).alias("value"))
     return records, rejects
 
 

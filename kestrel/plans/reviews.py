@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark import StorageLevel
+
 from kestrel.operators import reviews as ops
+from kestrel.operators.frames import spread
 from kestrel.session import work_dir
 from kestrel.sources import read_table
 from kestrel.sources.files import read_csv_with_header, sink_csv, sink_text_lines
 
 
 def load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw review lines."""
-    return read_table(spark, tables_dir, "review_lines")
+    """The raw review lines, spread over all task slots (repair is CPU work per line)."""
+    return spread(read_table(spark, tables_dir, "review_lines"))
 
 
 def first_review_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first line of the raw file, to check its form before a full run."""
-    return ops.first_line(load(spark, tables_dir))
+    return ops.first_line(read_table(spark, tables_dir, "review_lines"))
 
 
 def repaired_text_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,9 +37,14 @@ def repair_records(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     every line that does not repair.
     """
     out = out_dir or work_dir(spark, "review_records")
-    records, rejects = ops.repair_records(load(spark, tables_dir))
-    records.write.mode("errorifexists").parquet(f"{out}/records")
-    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    # Both outputs come from one repair pass, kept while the two tables are written.
+    parsed = ops.parse_lines(load(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records, rejects = ops.split_parsed(parsed)
+        records.write.mode("errorifexists").parquet(f"{out}/records")
+        rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/records")
 
 
