@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import bayesian_average, epoch_seconds_to_timestamp, split_tags
-from kestrel.operators.frames import global_rank, top_k, top_k_per_group
-from kestrel.session import broadcast_if_small
+from kestrel.operators.frames import global_rank, index_rows, top_k, top_k_per_group
+from kestrel.session import broadcast_if_small, cut_lineage
 
 FACT_COLUMNS = ["item_id", "title", "tags", "user_id", "age", "gender", "occupation", "rating", "rated_at"]
 
@@ -278,10 +278,17 @@ def recommend_by_threshold(t: RatingTables, user_id: int, distinct: bool = False
     return out.distinct() if distinct else out
 
 
-def _favourite_tags(resolved: DataFrame, movies: DataFrame) -> DataFrame:
+def _user_item_sums(resolved: DataFrame) -> DataFrame:
+    """``(user_id, item_id, n, s)``: facts and rating sum of every user and movie."""
+    return resolved.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+
+
+def _favourite_tags(resolved: DataFrame, movies: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """``(user_id, tag)`` whose per-tag mean (a fact counting once per tag element) is at
-    least the user's overall mean. Means are compared as ``sum / count`` of whole ratings."""
-    pairs = resolved.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    least the user's overall mean. Means are compared as ``sum / count`` of whole ratings.
+    ``pairs`` may pass in :func:`_user_item_sums` of ``resolved`` when it is already at hand."""
+    if pairs is None:
+        pairs = _user_item_sums(resolved)
     overall = pairs.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("user_mean"))
     per_tag = pairs.join(_item_tag_elements(movies), "item_id").groupBy("user_id", "tag").agg(
         (F.sum("s") / F.sum("n")).alias("tag_mean"))
@@ -310,20 +317,25 @@ def recommend_by_tag_affinity(t: RatingTables, user_id: int, k: int = 10, prior:
 def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0, weight: int = 10) -> DataFrame:
     """:func:`recommend_by_tag_affinity` for every user with facts, without pairing users with all movies.
 
-    Movies with the same set of distinct tags form a *class*: for a given user they all
-    match the same number of favourite tags, so inside a class they keep their global
-    order (Bayesian average, then id). The job therefore works on ``(user, class)``
-    pairs, and for each pair only reads the first few movies of the class:
-
-    1. Per user and class: ``matched`` (favourite tags in the class's tag set), the
-       class size and how many of its movies the user has rated.
-    2. Per user, levels of ``matched`` from the highest down: a level is needed while
-       fewer than ``k`` unseen candidates lie in the levels above it; the last needed
-       level only has to supply the remaining ``need`` movies.
-    3. Of each needed class the first ``need + seen`` movies suffice (at least ``need``
-       of them are unseen, and they are the class's best unseen ones). Class positions
-       are bucketed so that this is an equi-join that emits only those movies.
-    4. Seen movies are removed and the usual order picks the top ``k`` per user.
+    The candidate order of a user depends only on the user's set ``F`` of favourite tags
+    (a movie's rank key is the number of tags it shares with ``F``, then its Bayesian
+    average, then its id). So every distinct favourite set is ranked once, and each user
+    reads a prefix of its set's list:
+
+    1. Movies with the same distinct tag set form a *class*; inside a class the order is
+       the global one, and each movie gets its position in its class.
+    2. For each distinct ``F`` and class: ``matched = |F ∩ class tags|``. A user needs the
+       first ``k + s`` movies of its ``F``'s list, where ``s`` counts the user's rated movies
+       that are on that list (at most ``s`` of the prefix are seen). ``F`` is ranked to the
+       depth its most demanding user needs: whole levels of ``matched`` from the top while
+       they hold fewer movies than that depth, then only the best ``need`` of each class
+       of the last level.
+    3. Each user joins the first ``k + s`` positions of its ``F``'s list, drops seen movies
+       and keeps ``k``. Positions are bucketed so that both cut-offs are equi-joins that
+       emit only the rows they keep.
+
+    The work is linear in users plus ratings; ranking grows with the number of distinct
+    favourite sets, not with the number of users.
     """
     resolved = resolved_ratings(t)
     scores = item_scores(t, prior, weight).select("item_id", "bayesian_avg")
@@ -331,45 +343,60 @@ def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0,
         "item_id", F.array_sort(F.array_distinct("tags")).alias("tag_set"))
     items = scores.join(tag_sets, "item_id")
 
-    # Position of every rated movie inside its class, computed without a per-class task.
+    # 1. Position of every rated movie in its class, without a per-class task. A class is
+    #    identified by the global rank of its first movie.
     ranked = global_rank(items, [F.col("tag_set").asc(), F.col("bayesian_avg").desc(), F.col("item_id").asc()],
                          "_g")
-    first = ranked.groupBy("tag_set").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("class_size"))
+    first = ranked.groupBy("tag_set").agg(F.min("_g").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     class_items = ranked.join(first, "tag_set").select(
-        "tag_set", "item_id", "bayesian_avg", (F.col("_g") - F.col("_first") + 1).alias("pos"))
+        "class_id", "item_id", "bayesian_avg", (F.col("_g") - F.col("class_id") + 1).alias("pos"))
     class_items = class_items.withColumn("bucket", F.floor((F.col("pos") - 1) / k))
-
-    classes = first.select("tag_set", "class_size")
-    class_tags = broadcast_if_small(classes.select("tag_set", F.explode("tag_set").alias("tag")), SMALL_ROWS)
-
-    favourites = _favourite_tags(resolved, t.movies)
-    pairs = favourites.join(class_tags, "tag").groupBy("user_id", "tag_set").agg(
-        F.count(F.lit(1)).cast("int").alias("matched"))
-    seen_items = resolved.select("user_id", "item_id").distinct()
-    seen = seen_items.join(tag_sets, "item_id").groupBy("user_id", "tag_set").agg(
-        F.count(F.lit(1)).alias("seen"))
-    pairs = (pairs.join(seen, ["user_id", "tag_set"], "left")
-             .join(classes, "tag_set")
-             .withColumn("seen", F.coalesce("seen", F.lit(0)))
-             .withColumn("unseen", F.col("class_size") - F.col("seen")))
-
-    levels = pairs.groupBy("user_id", "matched").agg(F.sum("unseen").alias("level_unseen"))
-    above = Window.partitionBy("user_id").orderBy(F.col("matched").desc()).rowsBetween(
+    classes = cut_lineage(first)
+    class_tags = broadcast_if_small(classes.select("class_id", F.explode("tag_set").alias("tag")), SMALL_ROWS)
+
+    # 2. Favourite sets (numbered), and how deep each user (hence each set) must read.
+    pairs = cut_lineage(_user_item_sums(resolved))
+    favourites = cut_lineage(_favourite_tags(resolved, t.movies, pairs))
+    user_sets = favourites.groupBy("user_id").agg(F.array_sort(F.collect_set("tag")).alias("fav_set"))
+    set_ids = index_rows(user_sets.select("fav_set").distinct(), "set_id")
+    seen_items = pairs.select("user_id", "item_id")
+    seen_on_list = (seen_items.join(_item_tag_set(t.movies), "item_id")
+                    .join(favourites, ["user_id", "tag"]).select("user_id", "item_id").distinct()
+                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("seen")))
+    users = (user_sets.join(set_ids, "fav_set").join(seen_on_list, "user_id", "left")
+             .select("user_id", "set_id", (F.lit(k) + F.coalesce("seen", F.lit(0))).alias("depth")))
+    users = cut_lineage(users)
+    set_depth = users.groupBy("set_id").agg(F.max("depth").alias("depth"))
+
+    set_classes = (set_ids.select("set_id", F.explode("fav_set").alias("tag")).join(class_tags, "tag")
+                   .groupBy("set_id", "class_id").agg(F.count(F.lit(1)).cast("int").alias("matched"))
+                   .join(classes.select("class_id", "class_size"), "class_id"))
+    levels = set_classes.groupBy("set_id", "matched").agg(F.sum("class_size").alias("level_size"))
+    above = Window.partitionBy("set_id").orderBy(F.col("matched").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    levels = levels.withColumn("unseen_above", F.coalesce(F.sum("level_unseen").over(above), F.lit(0)))
-    levels = levels.filter(F.col("unseen_above") < k).select(
-        "user_id", "matched", (F.lit(k) - F.col("unseen_above")).alias("need"))
-
-    wanted = pairs.join(levels, ["user_id", "matched"]).withColumn("upto", F.col("need") + F.col("seen"))
-    wanted = wanted.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("upto") - 1) / k))))
-    # A popular class's first bucket is wanted by many users: broadcast the positions when
-    # they are few, else leave the (skew-split) shuffle join to Spark.
-    picked = (wanted.join(broadcast_if_small(class_items, SMALL_ROWS), ["tag_set", "bucket"])
+    levels = (levels.withColumn("above", F.coalesce(F.sum("level_size").over(above), F.lit(0)))
+              .join(set_depth, "set_id").filter(F.col("above") < F.col("depth"))
+              .select("set_id", "matched", (F.col("depth") - F.col("above")).alias("need")))
+    wanted = (set_classes.join(levels, ["set_id", "matched"])
+              .withColumn("upto", F.least("need", "class_size"))
+              .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("upto") - 1) / k)))))
+    listed = (wanted.join(broadcast_if_small(class_items, SMALL_ROWS), ["class_id", "bucket"])
               .filter(F.col("pos") <= F.col("upto"))
-              .select("user_id", "item_id", "matched", "bayesian_avg")
-              .join(seen_items, ["user_id", "item_id"], "left_anti"))
+              .select("set_id", "item_id", "matched", "bayesian_avg"))
     order = [F.col("matched").desc(), F.col("bayesian_avg").desc(), F.col("item_id").asc()]
-    out = top_k_per_group(picked, ["user_id"], order, k)
+    set_lists = (listed.withColumn("r", F.row_number().over(Window.partitionBy("set_id").orderBy(*order)))
+                 .join(set_depth, "set_id").filter(F.col("r") <= F.col("depth"))
+                 .select("set_id", "r", "item_id", "matched", "bayesian_avg",
+                         F.floor((F.col("r") - 1) / k).alias("bucket")))
+    set_lists = cut_lineage(set_lists)
+
+    # 3. Each user's prefix, minus what the user has rated.
+    reads = users.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / k))))
+    picked = (reads.join(broadcast_if_small(set_lists, SMALL_ROWS), ["set_id", "bucket"])
+              .filter(F.col("r") <= F.col("depth"))
+              .select("user_id", "item_id", "r", "matched", "bayesian_avg")
+              .join(seen_items, ["user_id", "item_id"], "left_anti"))
+    out = top_k_per_group(picked, ["user_id"], [F.col("r").asc()], k)
     return out.select("user_id", "rank", "item_id", F.col("matched").alias("matched_tags"), "bayesian_avg")
 
 
