@@ -2,14 +2,12 @@
 
 ``pr(v) = (1 - d) / N + d · (sum over edges u->v of pr(u) · w(u,v) / out(u) + D / N)``
 where ``out(u)`` is the total weight leaving ``u`` and ``D`` the rank held by nodes with
-no out-edge.
+no out-edge. This is the power iteration of a column-stochastic matrix, so ranks keep
+summing to one and the error shrinks by ``d · |λ2|`` per round (often far below ``d``).
 
-Because the dangling term adds the same amount to every node, the fixed point is the
-solution of ``z = d · P z + (1 - d) / N`` (``P`` without the dangling nodes' columns)
-scaled to sum to one. That iteration needs no global sum per round: a round is one join
-of the ranks with the edge shares and one grouping, so several rounds are chained in one
-plan and only every ``rounds_per_checkpoint``-th round is materialised and tested for
-convergence. Each round shrinks the error by a factor ``d`` at least.
+A round is one join of the ranks with the edge shares and one grouping, materialised in
+the checkpoint folder. One small aggregate per round returns the two numbers the client
+needs: the dangling mass for the next round and how far the ranks moved.
 """
 
 from __future__ import annotations
@@ -24,8 +22,8 @@ SHARE_BROADCAST_ROWS = 200_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
-             max_rounds: int = 1000, rounds_per_checkpoint: int = 10) -> DataFrame:
-    """``(id, pagerank)`` with ranks summing to 1, each within about ``rel_tol`` (relative) of the fixed point.
+             max_rounds: int = 1000) -> DataFrame:
+    """``(id, pagerank)`` with ranks summing to 1, each within ``rel_tol`` (relative) of the fixed point.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` and a positive ``weight`` (use the
     edge multiplicity for a multigraph). Edge endpoints missing from ``nodes`` are ignored.
@@ -40,25 +38,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
     out = pairs.groupBy("src").agg(F.sum("w").alias("out"))
     share = cut_lineage(pairs.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     share = broadcast_if_small(share, SHARE_BROADCAST_ROWS)
-    base = (1.0 - damping) / n
-    teleport = cut_lineage(ids.select("id", F.lit(base).alias("z")))
-    z = teleport
-    rounds = 0
-    while rounds < max_rounds:
-        step = min(rounds_per_checkpoint, max_rounds - rounds)
-        previous = z
-        for _ in range(step):
-            flow = (z.join(share, z["id"] == share["src"])
-                    .select(F.col("dst").alias("id"), (F.lit(damping) * F.col("z") * F.col("p")).alias("z")))
-            z = flow.unionByName(teleport).groupBy("id").agg(F.sum("z").alias("z"))
-        z = cut_lineage(z)
-        rounds += step
-        moved = z.join(previous.withColumnRenamed("z", "old"), "id").agg(
-            F.sum(F.abs(F.col("z") - F.col("old")))).first()[0] or 0.0
-        # The map is a contraction by d in L1, so after s more rounds the remaining error is
-        # at most d^s / (1 - d^s) times the change those rounds made; every z is >= base.
-        factor = damping ** step
-        if factor / (1.0 - factor) * moved <= rel_tol * base:
+    has_out = cut_lineage(ids.join(out.select(F.col("src").alias("id")), "id", "left_semi")
+                          .select("id", F.lit(True).alias("has_out")))
+    teleport = (1.0 - damping) / n
+    # The map contracts L1 distances between rank vectors by d, so the error after a round
+    # is at most d / (1 - d) times that round's move; every rank is at least (1 - d) / N.
+    tol = rel_tol * teleport * (1.0 - damping) / damping
+    rank = cut_lineage(ids.select("id", F.lit(1.0 / n).alias("pr")))
+    previous = None
+    for _ in range(max_rounds):
+        step = rank.join(has_out, "id", "left")
+        if previous is not None:
+            step = step.join(previous.withColumnRenamed("pr", "old"), "id")
+            moved_expr = F.sum(F.abs(F.col("pr") - F.col("old")))
+        else:
+            moved_expr = F.lit(None).cast("double")
+        stats = step.agg(F.sum(F.when(F.col("has_out").isNull(), F.col("pr"))).alias("dangling"),
+                         moved_expr.alias("moved")).first()
+        if stats["moved"] is not None and stats["moved"] <= tol:
             break
-    total = z.agg(F.sum("z")).first()[0]
-    return z.select("id", (F.col("z") / F.lit(total)).alias("pagerank"))
+        spread = teleport + damping * (stats["dangling"] or 0.0) / n
+        flow = (rank.join(share, rank["id"] == share["src"])
+                .select(F.col("dst").alias("id"), (F.col("pr") * F.col("p")).alias("flow")))
+        new = (flow.unionByName(ids.select("id", F.lit(0.0).alias("flow"))).groupBy("id")
+               .agg(F.sum("flow").alias("flow"))
+               .select("id", (F.lit(spread) + F.lit(damping) * F.col("flow")).alias("pr")))
+        previous, rank = rank, cut_lineage(new)
+    return rank.select("id", F.col("pr").alias("pagerank"))
