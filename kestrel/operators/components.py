@@ -47,16 +47,19 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return diff.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(id, component)``: the least id (in the column's own order) of each node's component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` and is read without direction.
     Self-loops and parallel edges change nothing; a node without edges is its own component.
+    The rounds always converge (in O(log² n) of them); ``max_rounds`` only caps a trial run.
     """
     current = cut_lineage(
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         large = cut_lineage(_large_star(current))
         if _same(large, current):
             break
