@@ -314,6 +314,15 @@ def recommend_by_tag_affinity(t: RatingTables, user_id: int, k: int = 10, prior:
     return top_k(candidates, order, k).select("rank", "item_id", "title", "matched_tags", "bayesian_avg")
 
 
+def _tag_pairs(tags: str) -> Column:
+    """All 2-element subsets ``(a, b)`` (in array order) of a sorted, distinct tag array."""
+    arr = F.col(tags)
+    n = F.size(arr)
+    pairs = F.flatten(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.transform(
+        F.sequence(i + 1, n), lambda j: F.struct(F.element_at(arr, i).alias("a"), F.element_at(arr, j).alias("b")))))
+    return F.when(n >= 2, pairs)
+
+
 def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0, weight: int = 10) -> DataFrame:
     """:func:`recommend_by_tag_affinity` for every user with facts, without pairing users with all movies.
 
@@ -368,9 +377,25 @@ def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0,
     users = cut_lineage(users)
     set_depth = users.groupBy("set_id").agg(F.max("depth").alias("depth"))
 
-    set_classes = (set_ids.select("set_id", F.explode("fav_set").alias("tag")).join(class_tags, "tag")
-                   .groupBy("set_id", "class_id").agg(F.count(F.lit(1)).cast("int").alias("matched"))
-                   .join(classes.select("class_id", "class_size"), "class_id"))
+    # Classes sharing two or more tags with a set come from joining on tag pairs: a class
+    # matching m tags meets the set in m(m-1)/2 pairs. Classes sharing one tag are paired
+    # only with the sets whose higher levels hold fewer movies than their depth.
+    sizes = classes.select("class_id", "class_size")
+    set_pairs = set_ids.select("set_id", F.explode(_tag_pairs("fav_set")).alias("p"))
+    class_pairs = broadcast_if_small(classes.select("class_id", F.explode(_tag_pairs("tag_set")).alias("p")),
+                                     SMALL_ROWS)
+    high = (set_pairs.join(class_pairs, "p").groupBy("set_id", "class_id").agg(F.count(F.lit(1)).alias("c"))
+            .select("set_id", "class_id",
+                    F.round((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("c"))) / 2).cast("int")
+                    .alias("matched"))
+            .join(sizes, "class_id"))
+    high = cut_lineage(high)
+    short = (set_depth.join(high.groupBy("set_id").agg(F.sum("class_size").alias("high_size")), "set_id", "left")
+             .filter(F.coalesce("high_size", F.lit(0)) < F.col("depth")).select("set_id"))
+    low = (set_ids.join(short, "set_id").select("set_id", F.explode("fav_set").alias("tag")).join(class_tags, "tag")
+           .groupBy("set_id", "class_id").agg(F.count(F.lit(1)).cast("int").alias("matched"))
+           .filter(F.col("matched") == 1).join(sizes, "class_id"))
+    set_classes = high.unionByName(low)
     levels = set_classes.groupBy("set_id", "matched").agg(F.sum("class_size").alias("level_size"))
     above = Window.partitionBy("set_id").orderBy(F.col("matched").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
