@@ -58,6 +58,11 @@ def duration_millis(start_ms: Column | str, end_ms: Column | str) -> Column:
     return e - s
 
 
+def trip_duration_ms(start: Column | str, end: Column | str) -> Column:
+    """End minus start of two zoneless timestamps, in milliseconds, signed; NULL if either is NULL."""
+    return F.timestamp_diff("MILLISECOND", start, end)
+
+
 def epoch_seconds_to_timestamp(col: Column | str) -> Column:
     """Epoch seconds as an instant (``TIMESTAMP``)."""
     return F.timestamp_seconds(col)

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions import haversine_km, millis_to_ntz, parse_bound, wall_clock_millis, wall_clock_ntz
+from kestrel.functions import (haversine_km, millis_to_ntz, parse_bound, trip_duration_ms, wall_clock_millis,
+                               wall_clock_ntz)
 from kestrel.operators.components import connected_components
 from kestrel.operators.frames import top_k, top_k_per_group
 from kestrel.operators.nearest import nearest_neighbours
@@ -95,7 +96,7 @@ def trip_graph(trips: DataFrame) -> Graph:
 
 def with_duration(edges: DataFrame) -> DataFrame:
     """Adds ``duration_ms`` (end minus start, signed, NULL if either time is NULL)."""
-    return edges.withColumn("duration_ms", F.timestamp_diff("MILLISECOND", "started_at", "ended_at"))
+    return edges.withColumn("duration_ms", trip_duration_ms("started_at", "ended_at"))
 
 
 def trip_durations(trips: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import matches as ops
 from kestrel.operators.frames import cached_reuse, cast_columns
 from kestrel.sources import read_table
+from kestrel.sources.files import scan_csv_header
 
 # Columns the scores and means read; cast once on load (a no-op on typed Parquet).
 NUMERIC_COLUMNS = {"player_assists": "int", "player_dmg": "int", "player_kills": "int", "team_placement": "int"}
@@ -18,6 +19,12 @@ def load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cast_columns(read_table(spark, tables_dir, "match_stats"), NUMERIC_COLUMNS)
 
 
+def load_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A match-log CSV with a header: every column text, the scored columns and the walked
+    distance cast by name (bad text becomes NULL)."""
+    return cast_columns(scan_csv_header(spark, path), {**NUMERIC_COLUMNS, "player_dist_walk": "double"})
+
+
 def player_kill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct player and kill-count pairs."""
     return ops.player_kill_pairs(load(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import ratings as ops
 from kestrel.session import work_dir
 from kestrel.sources import read_table
+from kestrel.sources.files import scan_movie_files
 
 
 def load(spark: SparkSession, tables_dir: str) -> ops.RatingTables:
@@ -21,6 +22,12 @@ def load(spark: SparkSession, tables_dir: str) -> ops.RatingTables:
                             read_table(spark, tables_dir, "ratings"))
 
 
+def load_raw(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") -> ops.RatingTables:
+    """The three rating inputs from ``movies.dat``, ``users.dat`` and ``ratings.dat`` (``::``-separated)."""
+    files = scan_movie_files(spark, folder, encoding)
+    return ops.RatingTables(files["movies"], files["raters"], files["ratings"])
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

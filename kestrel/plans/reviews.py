@@ -10,7 +10,7 @@ from kestrel.operators import reviews as ops
 from kestrel.operators.frames import spread
 from kestrel.session import work_dir
 from kestrel.sources import read_table
-from kestrel.sources.files import read_csv_with_header, sink_csv, sink_text_lines
+from kestrel.sources.files import read_csv_with_header, scan_text_lines, sink_csv, sink_text_lines
 
 
 def load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "review_lines"))
 
 
+def load_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw review lines from a UTF-8 text file, numbered from 1, spread over the task slots."""
+    return spread(scan_text_lines(spark, path))
+
+
 def first_review_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first line of the raw file, to check its form before a full run."""
     return ops.first_line(read_table(spark, tables_dir, "review_lines"))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import trips as ops
 from kestrel.session import work_dir
+from kestrel.operators.frames import cast_columns
 from kestrel.sources import read_table
+from kestrel.sources.files import scan_csv_header
 
 DEFAULT_STATION = "KT0000"
 DEFAULT_START = "05-06-2024"
@@ -23,6 +25,12 @@ def load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trips")
 
 
+def load_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A trip log CSV with a header, read as text, with the four coordinates cast to doubles."""
+    coords = {c: "double" for c in ["start_lat", "start_lng", "end_lat", "end_lng"]}
+    return cast_columns(scan_csv_header(spark, path), coords)
+
+
 def graph(spark: SparkSession, tables_dir: str) -> ops.Graph:
     """The station graph of the trip log."""
     return ops.trip_graph(load(spark, tables_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,14 +50,19 @@ def scan_movie_files(spark: SparkSession, folder: str, encoding: str = "ISO-8859
     }
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
     """UTF-8 lines as ``(line_no, value)``, numbered from 1 in read order.
 
     For a single file the read order is the file order. For a folder of files the
     numbers are unique but follow the order in which Spark packs the files into splits.
-    No step runs in a single task.
+    No step runs in a single task. ``limit`` keeps only the first lines read (``1`` is a
+    peek at the file's form before a full run).
     """
-    lines = spark.read.option("wholetext", False).text(path)
+    lines = spark.read.text(path)
+    if limit is not None:
+        first = lines.limit(limit)
+        return first.select(F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
+                            .cast("long").alias("line_no"), "value")
     return index_rows(lines, "line_no").select(F.col("line_no").cast("long"), "value")
 
 

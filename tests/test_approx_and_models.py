@@ -35,8 +35,9 @@ def test_distinct_players_within_five_percent(spark, folder):
     assert all(abs(got[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
 
-def test_duration_quantiles_are_within_rank_bounds(spark):
-    path = tables_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_duration_quantiles_are_within_rank_bounds(spark, folder):
+    path = tables_dir(folder)
     got = trip_plans.approx_trip_duration_quantiles(spark, path).collect()
     rows = duck(path).execute("SELECT station_id, list(d ORDER BY d) FROM (" + trip_plans.TRIP_DURATIONS_SQL.replace(
         "SELECT ride_id,", "SELECT start_station_id AS station_id, ride_id,").replace("AS duration_ms", "AS d")

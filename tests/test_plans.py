@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from kestrel.plans import matches as match_plans
@@ -12,7 +15,10 @@ from tests.conftest import tables_dir
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 LAZY_JOBS = [rating_plans.top_items, rating_plans.tag_item_rankings, rating_plans.user_tag_affinity,
@@ -35,8 +41,8 @@ def test_top_k_is_take_ordered(spark):
 
 def test_user_filter_reaches_the_ratings_scan(spark):
     plan = _plan(rating_plans.user_ratings_lookup(spark, tables_dir("sf0.001"), user_id=7))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    pushed = [line for line in scans if "EqualTo(user_id,7)" in line.split("PushedFilters:")[1]]
+    pushed = [line for line in plan.splitlines()
+              if line.startswith("PushedFilters:") and "EqualTo(user_id,7)" in line]
     assert len(pushed) == 2
 
 

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from kestrel import schemas
-from kestrel.functions import split_tags
+from kestrel.functions import bayesian_average, split_tags
 from kestrel.operators import ratings as R
 from tests.conftest import as_bag
 
@@ -39,7 +37,6 @@ def test_bayesian_average_reproduces_published_vectors(spark):
     cases = [(2227, 4.554557700942973, 4.547608404112651), (628, 4.560509554140127, 4.536050156739812),
              (120, 1.4666666666666666, 1.5846153846153845), (44, 1.3181818181818181, 1.6296296296296295)]
     df = spark.createDataFrame([(n, m) for n, m, _ in cases], "n long, m double")
-    from kestrel.functions import bayesian_average
     got = [r[0] for r in df.select(bayesian_average("n", "m")).collect()]
     assert got == [e for _, _, e in cases]
 
@@ -126,4 +123,3 @@ def test_title_lookup_returns_every_movie_with_that_title(spark):
     ratings = spark.createDataFrame([(1, 1, 3, 0), (1, 2, 4, 0), (1, 3, 5, 0), (1, 2, 4, 0)], schemas.RATINGS)
     rows = R.title_ratings_lookup(R.RatingTables(movies, raters, ratings)).collect()
     assert sorted(r.item_id for r in rows) == [1, 2, 2]
-    assert F is not None

@@ -47,6 +47,7 @@ def test_text_lines_numbered_in_order(spark, scratch):
     rows = df.orderBy("line_no").collect()
     assert [r.line_no for r in rows] == list(range(1, 2001))
     assert all(r.value == f"line {r.line_no}" for r in rows)
+    assert [tuple(r) for r in files.scan_text_lines(spark, f"{scratch}/t.txt", limit=1).collect()] == [(1, "line 1")]
 
 
 def test_json_lines_keep_bad_lines(spark, scratch):
@@ -79,3 +80,35 @@ def test_text_sink(spark, scratch):
     files.sink_text_lines(df.orderBy("line_no"), "value", f"{scratch}/txt")
     back = spark.read.text(f"{scratch}/txt").collect()
     assert sorted(r.value for r in back) == ["", "x y"]
+
+
+def test_raw_files_feed_the_same_operators(spark, scratch):
+    from kestrel.operators import matches as M
+    from kestrel.operators import reviews as V
+    from kestrel.operators import trips as T
+    from kestrel.plans import matches as match_plans
+    from kestrel.plans import ratings as rating_plans
+    from kestrel.plans import reviews as review_plans
+    from kestrel.plans import trips as trip_plans
+
+    _write(f"{scratch}/ml/movies.dat", "1::A (2000)::Comedy\n2::B (2001)::Drama|Comedy\n", encoding="latin-1")
+    _write(f"{scratch}/ml/users.dat", "1::F::25::3::01234\n", encoding="latin-1")
+    _write(f"{scratch}/ml/ratings.dat", "1::1::4::978300760\n1::2::2::978300761\n", encoding="latin-1")
+    top = R.top_items(rating_plans.load_raw(spark, f"{scratch}/ml")).collect()
+    assert [r.item_id for r in top] == [1, 2]
+
+    trips_csv = _write(f"{scratch}/trips.csv",
+                       "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,"
+                       "end_station_name,end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual\n"
+                       "r1,classic_bike,2024-06-01 10:00:00,2024-06-01 10:05:00,One,S1,Two,S2,0,0,0,1,member\n")
+    edges = T.trip_edges(trip_plans.load_csv(spark, trips_csv)).collect()
+    assert [(e.src, e.dst) for e in edges] == [("S1", "S2")]
+
+    match_csv = _write(f"{scratch}/m.csv", "player_name,player_kills,player_assists,player_dmg,team_placement,"
+                                           "player_dist_walk\nann,2,1,150,1,10.5\nann,x,0,90,11,0\n")
+    totals = M.player_total_score(match_plans.load_csv(spark, match_csv)).collect()
+    assert [(r.player_name, r.total_score, r.games) for r in totals] == [("ann", 1400, 2)]
+
+    text = _write(f"{scratch}/reviews.txt", "{'user_id': 'u', 'user_url': 'x', 'reviews': []}\n\n")
+    records, rejects = V.repair_records(review_plans.load_text(spark, text))
+    assert [r.line_no for r in records.collect()] == [1] and [r.line_no for r in rejects.collect()] == [2]
