@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kestrel.session import checkpoint_root
@@ -38,3 +40,43 @@ def replace_table(path: str, finish: Callable[[DataFrame], DataFrame] | None = N
         out.write.mode("overwrite").parquet(path)
 
     return write
+
+
+def merge_by_partition(path: str, keys: list[str], partition: str):
+    """A ``foreachBatch`` function that merges changed rows into a table partitioned by ``partition``.
+
+    Used with update output mode: a micro-batch carries the new values of the keys it
+    changed. Only the partitions those rows fall in are rewritten: their current rows,
+    minus the changed keys, plus the changed rows are written to a staging folder of the
+    batch, which then replaces those partitions (dynamic partition overwrite). Replaying
+    a batch after a failure writes the same rows again.
+    """
+    table = f"{path}/table"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.persist()
+        try:
+            touched = [r[0] for r in changed.select(partition).distinct().collect()]
+            if not touched:
+                return
+            merged = changed
+            try:
+                current = spark.read.parquet(table).filter(F.col(partition).isin(touched))
+            except AnalysisException:
+                current = None
+            if current is not None:
+                same_key = [current[k].eqNullSafe(changed[k]) for k in keys]
+                cond = same_key[0]
+                for c in same_key[1:]:
+                    cond = cond & c
+                kept = current.join(changed, cond, "left_anti")
+                merged = kept.unionByName(changed.select(*current.columns))
+            staging = f"{path}/staging/batch={batch_id}"
+            merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
+            (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition).parquet(table))
+        finally:
+            changed.unpersist()
+
+    return write

@@ -9,7 +9,7 @@ from kestrel import schemas
 from kestrel.functions import millis_to_ntz, wall_clock_millis
 from kestrel.session import work_dir
 from kestrel.sources import stream_table
-from kestrel.streaming.common import layout, replace_table, run_available
+from kestrel.streaming.common import layout, merge_by_partition, run_available
 
 _HOUR_MS = 3_600_000
 
@@ -19,19 +19,23 @@ def trips_stream_station_hourly(spark: SparkSession, tables_dir: str, out_dir: s
     """``(station_id, hour_start, trips)`` counted as trip records arrive.
 
     No watermark: a record arriving late still counts towards its hour, so the counts are
-    kept as state and the table is rewritten with the full result every micro-batch.
+    kept as state. Each micro-batch emits only the hours it changed (update mode), and the
+    table, partitioned by day, has only the touched days rewritten; new records mostly
+    touch the latest day.
     """
-    paths = layout(spark, out_dir or work_dir(spark, "trips_stream_station_hourly"))
+    out = out_dir or work_dir(spark, "trips_stream_station_hourly")
+    paths = layout(spark, out)
     stream = stream_table(spark, tables_dir, "trips", max_files_per_trigger)
     ms = wall_clock_millis("started_at")
     hourly = (stream.select(F.col("start_station_id").alias("station_id"),
                             millis_to_ntz(F.floor(ms / _HOUR_MS) * _HOUR_MS).alias("hour_start"))
               .filter(F.col("station_id").isNotNull() & F.col("hour_start").isNotNull())
-              .groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("trips")))
-    run_available(hourly.writeStream.outputMode("complete")
+              .groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("trips"))
+              .withColumn("day", F.to_date("hour_start")))
+    run_available(hourly.writeStream.outputMode("update")
                   .option("checkpointLocation", paths["checkpoint"])
-                  .foreachBatch(replace_table(paths["table"])))
-    return spark.read.parquet(paths["table"])
+                  .foreachBatch(merge_by_partition(out.rstrip("/"), ["station_id", "hour_start"], "day")))
+    return spark.read.parquet(paths["table"]).select("station_id", "hour_start", "trips")
 
 
 def trips_stream_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -46,3 +50,14 @@ def trips_stream_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
     run_available(stream.dropDuplicates(["ride_id"]).writeStream.outputMode("append").format("parquet")
                   .option("checkpointLocation", paths["checkpoint"]).option("path", paths["table"]))
     return spark.read.schema(schemas.TRIPS).parquet(paths["table"])
+
+
+TRIPS_STREAM_STATION_HOURLY_SQL = """
+SELECT start_station_id AS station_id, date_trunc('hour', try_strptime(started_at, '%Y-%m-%d %H:%M:%S')) AS hour_start,
+       count(*) AS trips
+FROM trips
+WHERE start_station_id IS NOT NULL AND try_strptime(started_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TRIPS_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM trips"
