@@ -41,7 +41,7 @@ def rating_model(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def review_recommend_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           features: int = 1 << 18, reg: float = 0.01) -> DataFrame:
+                           features: int = 1 << 16, reg: float = 0.01, max_iter: int = 30) -> DataFrame:
     """Learn from review text whether a review recommends its game; save the model; score every review.
 
     Features are TF-IDF of the review's word tokens only; the label is ``recommend``.
@@ -55,7 +55,7 @@ def review_recommend_model(spark: SparkSession, tables_dir: str, out_dir: str |
         RegexTokenizer(inputCol="review", outputCol="words", pattern="[^\\p{L}\\p{N}']+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
     ])
     model = pipeline.fit(rows)
     model.save(f"{out}/model")
