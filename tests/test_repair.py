@@ -9,6 +9,8 @@ import json
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kestrel import schemas
 from kestrel.operators import reviews as V
@@ -143,3 +145,17 @@ def test_text_sink_writes_repaired_lines(spark, scratch):
     out = review_plans.repaired_text_lines(spark, folder, out_dir=f"{scratch}/text")
     written = [ln for p in _part_files(f"{scratch}/text") for ln in open(p, encoding="utf-8").read().split("\n")[:-1]]
     assert written == [r.text for r in out.orderBy("line_no").collect()]
+
+
+# Fragments that make the rewrite rules interact: markers inside spans, markers without
+# a closing "}, stray closers, both quote kinds, flags bare and quoted, backslashes.
+FRAGMENTS = ["'review': '", '"review": "', "'}", '"}', "}", "'", '"', "x", " ", "\\", "\\n", "é",
+             "'recommend': True, ", "'recommend': False}", "'recommend': 'True', ", "Truey", ", "]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=60))
+def test_rewrites_match_scan_on_generated_lines(spark, lines):
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], schemas.REVIEW_LINES)
+    got = {r.line_no: r.text for r in V.repaired_text_lines(df).collect()}
+    assert got == {i + 1: scan_rewrite(v) for i, v in enumerate(lines)}
