@@ -64,22 +64,18 @@ def _settle_radius_km(level: int) -> Column:
     return F.least(lat_km, lng_km)
 
 
-def nearest_neighbours(points: DataFrame) -> DataFrame:
-    """``(id, nearest_id, distance_km)`` for every point with another point somewhere.
-
-    ``points`` has ``id``, ``lat`` and ``lng`` (degrees, non-NULL). Ties in distance go
-    to the smaller id; identical coordinates are at distance 0. A lone point gives no row.
-    """
-    pts = cut_lineage(points.select("id", "lat", "lng"))
+def _search(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Nearest target (other than itself) of every query point, by the widening grid search."""
+    pts = targets
     level = _start_level(pts)
-    pending = pts
+    pending = queries
     settled: DataFrame | None = None
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     while True:
         last = level <= 1
         nx = 2 ** level
-        targets = _cells(pts, level).select(
+        cells = _cells(pts, level).select(
             F.col("id").alias("other"), F.col("lat").alias("olat"), F.col("lng").alias("olng"), "cx", "cy")
         probes = (_cells(pending, level)
                   .select("id", "lat", "lng", "cx", "cy", F.explode(offsets).alias("o"))
@@ -87,7 +83,7 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
                           F.pmod(F.col("cx") + F.col("o.dx"), F.lit(nx)).cast("long").alias("cx"),
                           (F.col("cy") + F.col("o.dy")).alias("cy"))
                   .distinct())
-        pairs = probes.join(targets, ["cx", "cy"]).filter(F.col("other") != F.col("id"))
+        pairs = probes.join(cells, ["cx", "cy"]).filter(F.col("other") != F.col("id"))
         best = pairs.groupBy("id", "lat", "lng").agg(
             F.min(F.struct(haversine_km("lat", "lng", "olat", "olng").alias("d"), F.col("other"))).alias("b"))
         best = best.select("id", F.col("b.other").alias("nearest_id"), F.col("b.d").alias("distance_km"),
@@ -102,3 +98,30 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
             break
         level -= 1
     return settled
+
+
+def nearest_neighbours(points: DataFrame) -> DataFrame:
+    """``(id, nearest_id, distance_km)`` for every point with another point somewhere.
+
+    ``points`` has ``id``, ``lat`` and ``lng`` (degrees, non-NULL). Ties in distance go
+    to the smaller id; identical coordinates are at distance 0. A lone point gives no row.
+
+    Points sharing exact coordinates are answered by grouping, never by pairing them: the
+    smallest id of the spot points to the second smallest, all others to the smallest. The
+    grid search then runs over one point per distinct spot (its smallest id, which is the
+    right answer for anyone whose nearest spot it is).
+    """
+    pts = cut_lineage(points.select("id", "lat", "lng"))
+    spots = pts.groupBy("lat", "lng").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    spots = cut_lineage(spots)
+    shared = spots.filter(F.col("n") > 1)
+    second = (pts.join(shared, ["lat", "lng"]).filter(F.col("id") != F.col("first"))
+              .groupBy("lat", "lng").agg(F.min("id").alias("second")))
+    stacked = (pts.join(shared.join(second, ["lat", "lng"]), ["lat", "lng"])
+               .select("id", F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+                       .alias("nearest_id"), F.lit(0.0).alias("distance_km")))
+    reps = spots.select(F.col("first").alias("id"), "lat", "lng")
+    lone = spots.filter(F.col("n") == 1).select(F.col("first").alias("id"), "lat", "lng")
+    if reps.limit(2).count() < 2 or lone.isEmpty():
+        return stacked
+    return _search(lone, reps).unionByName(stacked)

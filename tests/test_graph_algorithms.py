@@ -166,3 +166,15 @@ def test_nearest_neighbours_odd_layouts(spark):
 def test_nearest_neighbours_single_point(spark):
     df = spark.createDataFrame([("only", 1.0, 2.0)], "id string, lat double, lng double")
     assert nearest_neighbours(df).count() == 0
+
+
+def test_nearest_neighbours_crowded_spot(spark):
+    # Sixty points on one spot, two other spots, and points equidistant from the crowd.
+    pts = {f"s{i:02d}": (48.0, 2.0) for i in range(60)}
+    pts.update({"t1": (48.0, 2.01), "t2": (48.0, 1.99), "u1": (48.5, 2.5), "u2": (48.5, 2.5), "v": (47.9, 2.0)})
+    df = spark.createDataFrame([(k, a, b) for k, (a, b) in pts.items()], "id string, lat double, lng double")
+    got = {r.id: (r.nearest_id, r.distance_km) for r in nearest_neighbours(df).collect()}
+    want = brute_nearest(pts)
+    assert set(got) == set(want)
+    for k, (j, d) in want.items():
+        assert got[k][0] == j and got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
