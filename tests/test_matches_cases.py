@@ -1,4 +1,7 @@
-"""Hand-made match-log cases, with NULL names, NULL kills and placements past the team count."""
+"""Hand-made match-log cases, with NULL names, NULL kills and placements past the team count.
+
+All player names and match rows are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-made rating cases: small tables built here, with orphans, repeats and dirty tags."""
+"""Hand-made rating cases: small tables built here, with orphans, repeats and dirty tags.
+
+All titles, users and ratings are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,6 +1,7 @@
 """Hand-made trip-graph cases: three named stations, a nameless one, a trip with no end station.
 
 Stations as (latitude, longitude): A (0, 0), B (0, 1), C (2, 0); D has no name.
+All stations and trips are made up for the test.
 """
 
 from __future__ import annotations
