@@ -8,7 +8,7 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import match_score
@@ -79,3 +79,14 @@ def approx_distinct_players_by_mode(matches: DataFrame, rsd: float = 0.01) -> Da
     """``(match_mode, approx_players)``: a HyperLogLog++ estimate of distinct named players per mode."""
     est = matches.groupBy("match_mode").agg(F.approx_count_distinct("player_name", rsd).alias("approx_players"))
     return est.select("match_mode", F.col("approx_players").cast("double"))
+
+
+def match_score_ranks(matches: DataFrame) -> DataFrame:
+    """``(match_id, player_name, team_placement, score, score_rank)`` for every row.
+
+    ``score_rank`` is the rank of the row's composite score within its match (1 = best,
+    equal scores share a rank, NULL scores last). A match holds at most its game's
+    players, so each window group is small however large the log is.
+    """
+    w = Window.partitionBy("match_id").orderBy(F.col("score").desc_nulls_last())
+    return match_row_scores(matches).withColumn("score_rank", F.rank().over(w).cast("int"))

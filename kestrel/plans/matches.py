@@ -75,6 +75,11 @@ def approx_distinct_players_by_mode(spark: SparkSession, tables_dir: str) -> Dat
     return ops.approx_distinct_players_by_mode(load(spark, tables_dir))
 
 
+def match_score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's composite score and its rank within the match."""
+    return ops.match_score_ranks(load(spark, tables_dir))
+
+
 def repeated_queries(spark: SparkSession, tables_dir: str, rounds: int = 3, cached: bool = True) -> list:
     """Run the distinct-pairs and best-ten queries ``rounds`` times on one loaded log.
 
@@ -140,3 +145,9 @@ SELECT CAST(row_number() OVER (ORDER BY mean_kills DESC NULLS LAST, player_name
 FROM (SELECT player_name, avg(player_kills) AS mean_kills, count(*) AS games FROM match_stats GROUP BY player_name) s
 WHERE games >= 4 ORDER BY mean_kills DESC NULLS LAST, player_name ASC NULLS LAST LIMIT 10
 """
+
+MATCH_SCORE_RANKS_SQL = f"""
+SELECT match_id, player_name, team_placement, score,
+       CAST(rank() OVER (PARTITION BY match_id ORDER BY score DESC NULLS LAST) AS INTEGER) AS score_rank
+FROM ({MATCH_ROW_SCORES_SQL}) s
+"""
