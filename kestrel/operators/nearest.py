@@ -114,6 +114,11 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
     pts = cut_lineage(points.select("id", "lat", "lng"))
     spots = pts.groupBy("lat", "lng").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     spots = cut_lineage(spots)
+    counts = spots.agg(F.count(F.lit(1)).alias("spots"), F.count(F.when(F.col("n") > 1, 1)).alias("shared")).first()
+    if counts["shared"] == 0:
+        if counts["spots"] < 2:
+            return pts.select("id", F.col("id").alias("nearest_id"), F.lit(0.0).alias("distance_km")).limit(0)
+        return _search(pts, pts)
     shared = spots.filter(F.col("n") > 1)
     second = (pts.join(shared, ["lat", "lng"]).filter(F.col("id") != F.col("first"))
               .groupBy("lat", "lng").agg(F.min("id").alias("second")))
@@ -122,6 +127,6 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
                        .alias("nearest_id"), F.lit(0.0).alias("distance_km")))
     reps = spots.select(F.col("first").alias("id"), "lat", "lng")
     lone = spots.filter(F.col("n") == 1).select(F.col("first").alias("id"), "lat", "lng")
-    if reps.limit(2).count() < 2 or lone.isEmpty():
+    if counts["spots"] < 2 or counts["spots"] == counts["shared"]:
         return stacked
     return _search(lone, reps).unionByName(stacked)
