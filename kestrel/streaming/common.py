@@ -1,4 +1,5 @@
-"""Shared streaming plumbing: output layout, completion, and replace-on-commit sinks."""
+"""Shared streaming plumbing: output layout, run-to-completion, and the two table sinks
+(replace-on-commit for complete mode, partition merge for update mode)."""
 
 from __future__ import annotations
 
