@@ -111,3 +111,17 @@ def records_as_csv_rows(records: DataFrame) -> DataFrame:
     helpful, recommend, review), all with string values.
     """
     return records.select("user_id", "user_url", F.to_json("reviews").alias("reviews"))
+
+
+def review_text_stats(rows: DataFrame) -> DataFrame:
+    """``(item_id, reviews, avg_chars, max_chars, avg_words)`` of the review texts per game.
+
+    Lengths count characters of the repaired text; words are maximal runs of characters
+    other than space, tab, line feed, vertical tab, form feed and carriage return (an
+    empty review has none).
+    """
+    chars = F.length("review")
+    words = F.size(F.filter(F.split(F.col("review"), "\\s+"), lambda w: w != ""))
+    return rows.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(chars).alias("avg_chars"),
+        F.max(chars).alias("max_chars"), F.avg(words).alias("avg_words"))

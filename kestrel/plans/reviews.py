@@ -73,4 +73,10 @@ def review_item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.review_item_stats(ops.review_rows(records))
 
 
+def review_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count, length and word count per reviewed game."""
+    records, _ = ops.repair_records(load(spark, tables_dir))
+    return ops.review_text_stats(ops.review_rows(records))
+
+
 FIRST_REVIEW_LINE_SQL = "SELECT line_no, value FROM review_lines ORDER BY line_no LIMIT 1"

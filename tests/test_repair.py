@@ -159,3 +159,19 @@ def test_rewrites_match_scan_on_generated_lines(spark, lines):
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], schemas.REVIEW_LINES)
     got = {r.line_no: r.text for r in V.repaired_text_lines(df).collect()}
     assert got == {i + 1: scan_rewrite(v) for i, v in enumerate(lines)}
+
+
+def test_review_text_stats_match_scan(spark):
+    folder = tables_dir("odd")
+    lines = spark.read.schema(schemas.REVIEW_LINES).parquet(f"{folder}/review_lines.parquet")
+    records, _ = V.repair_records(lines)
+    got = {r.item_id: (r.reviews, round(r.avg_chars, 9), r.max_chars, round(r.avg_words, 9))
+           for r in V.review_text_stats(V.review_rows(records)).collect()}
+    per = {}
+    for r in lines.collect():
+        rec = scan_record(r.value)
+        for rv in (rec[2] if rec else ()):
+            per.setdefault(rv[3], []).append(rv[6])
+    want = {k: (len(v), round(sum(len(t) for t in v) / len(v), 9), max(len(t) for t in v),
+                round(sum(len([w for w in re.split(r'[ \t\n\x0b\f\r]+', t) if w]) for t in v) / len(v), 9)) for k, v in per.items()}
+    assert got == want
