@@ -90,3 +90,24 @@ def test_review_model_separates_recommendations(spark, scratch):
     assert len(pairs) == labels.count()
     assert all(0.0 <= p <= 1.0 for p, _ in pairs)
     assert _auc(pairs) >= 0.75
+
+
+def test_rating_model_handles_ids_beyond_32_bits(spark, scratch):
+    import os
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    src = tables_dir("sf0.001")
+    folder = f"{scratch}/big_ids"
+    os.makedirs(folder)
+    shift = 10_000_000_000
+    for name, cols in [("movies", ["item_id"]), ("raters", ["user_id"]), ("ratings", ["user_id", "item_id"])]:
+        t = pq.read_table(f"{src}/{name}.parquet")
+        for c in cols:
+            t = t.set_column(t.schema.get_field_index(c), c, pc.add(t[c], pa.scalar(shift, pa.int64())))
+        pq.write_table(t, f"{folder}/{name}.parquet")
+    preds = models.rating_model(spark, folder, out_dir=f"{scratch}/m").collect()
+    assert preds and min(r.user_id for r in preds) > shift and min(r.item_id for r in preds) > shift
+    base = {(r.user_id + shift, r.item_id + shift) for r in models.rating_model(
+        spark, src, out_dir=f"{scratch}/m2").collect()}
+    assert {(r.user_id, r.item_id) for r in preds} == base
