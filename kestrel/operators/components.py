@@ -8,9 +8,9 @@ node of each component:
   neighbourhood;
 * small-star: every node links itself and its smaller neighbours to the least of them.
 
-When a large-star round changes nothing, every component is a star around its least
-node. Each round is a grouping and a join (no pair of neighbours is ever emitted), and
-its edge set is checkpointed.
+When a large-star round followed by a small-star round changes nothing, every component is
+a star around its least node. Each round is a grouping and a join (no pair of neighbours is
+ever emitted), and its edge set is checkpointed.
 """
 
 from __future__ import annotations
@@ -47,23 +47,22 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return diff.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the least id (in the column's own order) of each node's component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` and is read without direction.
     Self-loops and parallel edges change nothing; a node without edges is its own component.
-    The rounds always converge (in O(log² n) of them); ``max_rounds`` only caps a trial run.
+    The rounds always converge, in O(log² n) of them.
     """
     current = cut_lineage(
         edges.filter(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        large = cut_lineage(_large_star(current))
-        if _same(large, current):
+        .select(F.least("src", "dst").alias("v"), F.greatest("src", "dst").alias("u")).distinct()
+        .select("u", "v"))
+    while True:
+        following = cut_lineage(_small_star(_large_star(current)))
+        if _same(following, current):
             break
-        current = cut_lineage(_small_star(large))
+        current = following
     labels = _both_ways(current).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
     return (nodes.select("id").distinct()
             .join(labels.withColumnRenamed("u", "id"), "id", "left")

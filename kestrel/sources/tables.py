@@ -7,8 +7,6 @@ file or a directory of part files). Reads use the declared schemas in
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import schemas
@@ -24,14 +22,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def _watchable(path: str) -> str:
-    """A path the file stream source can watch.
+def watchable(path: str) -> str:
+    """A path the file stream source can watch, on any file system.
 
-    The source watches a directory or a glob. A table held as a single file is watched
-    through a glob that matches exactly that file (its last character as a class).
+    The source watches a directory or a glob. A glob that matches exactly ``path`` (its last
+    character as a class) works for a table held as one file and for a directory of them.
     """
-    if os.path.isdir(path) or "://" in path:
-        return path
+    path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -45,4 +42,4 @@ def stream_table(
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_watchable(table_path(tables_dir, name)))
+    return reader.parquet(watchable(table_path(tables_dir, name)))
