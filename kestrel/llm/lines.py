@@ -5,9 +5,8 @@ when the sets have a Jaccard similarity of at least 0.8. A line that matches an
 removed. The join compares few pairs and misses none:
 
 * runs are ordered by rarity, and matching lines share one of their first, rarest runs;
-* the places of that shared run and the lines' lengths bound how much they can share;
-* so does a 64-bit parity map of each set: matching sets have maps that differ in few bits;
-* the pairs left are compared run by run.
+* their lengths, and the place of the first run they share, bound how much they can share;
+* lines that pass are compared run by run, within the join and once per pair.
 
 Equal lines are one class from the start and are never paired with each other.
 """
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.frames import fresh_name, number_rows
@@ -95,7 +94,7 @@ def commonness(texts: DataFrame, run: int = RUN) -> np.ndarray:
 
 
 def _prefixes(common: np.ndarray, run: int, similarity: float):
-    """One row per line: its place, hash, set size, parity map and rarest runs.
+    """One row per line: its place, its hash and its rarest runs.
 
     Of equal lines read together only the first lists its runs.
     """
@@ -113,8 +112,6 @@ def _prefixes(common: np.ndarray, run: int, similarity: float):
                 line, token = line[new], token[new]
                 first = np.searchsorted(line, np.arange(len(found.hash) + 1))
                 size = np.diff(first)
-                parity = (np.bitwise_xor.reduceat(np.uint64(1) << (token & np.uint64(63)), first[:-1])
-                          if len(size) else token)
                 _, one_of_each = np.unique(found.hash, return_index=True)
                 listed = np.zeros(len(size), np.int64)
                 listed[one_of_each] = (size - np.ceil(similarity * size - NEAR_ZERO).astype(np.int64) + 1)[one_of_each]
@@ -124,8 +121,8 @@ def _prefixes(common: np.ndarray, run: int, similarity: float):
                 rows = pa.array(found.text)
                 yield pa.record_batch(
                     [part.column("row").take(rows), part.column("doc_id").take(rows), pa.array(found.number),
-                     pa.array(found.hash.view(np.int64)), pa.array(size), pa.array(parity.view(np.int64)), tokens],
-                    names=["row", "doc_id", "number", "line", "size", "parity", "tokens"])
+                     pa.array(found.hash.view(np.int64)), tokens],
+                    names=["row", "doc_id", "number", "line", "tokens"])
 
     return lines
 
@@ -169,21 +166,18 @@ def _sets(wanted: np.ndarray, run: int):
     return sets
 
 
-def _similar_classes(texts: DataFrame, classes: DataFrame, run: int, similarity: float) -> DataFrame:
-    """``(a, b)`` pairs of line classes whose run sets are similar enough, each pair once."""
-    filed = classes.select("line", "parity", "size", F.posexplode("tokens").alias("place", "token"))
-    a, b = filed.alias("a"), filed.alias("b")
-    both = F.col("a.size") + F.col("b.size")
-    least = F.ceil(F.lit(similarity / (1 + similarity)) * both - NEAR_ZERO)
-    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    pairs = cut_lineage(
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line"))
-               & (rest >= least) & (differing <= both - 2 * least))
-        .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = cut_lineage(classes.join(ends, "line").select("line", "first.row", "first.number"))
+def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: float) -> DataFrame:
+    """``(a, b)`` pairs of different lines whose run sets are similar enough, each pair once."""
+    filed = lines.select("line", F.explode("tokens").alias("token"))
+    same = Window.partitionBy("token")
+    shared = cut_lineage(
+        filed.withColumns({"least": F.min("line").over(same), "most": F.max("line").over(same)})
+        .filter(F.col("least") < F.col("most")).select("line", "token").distinct())
+    wanted = cut_lineage(
+        lines.join(shared.select("line").distinct(), "line", "left_semi").groupBy("line")
+        .agg(F.min(F.struct("row", "number")).alias("at"), F.max("tokens").alias("tokens"))
+        .select("line", "at.row", "at.number", "tokens"))
+
     slot = _slot(F.col("row"), F.col("number"))
     bitmaps = (wanted.groupBy(F.shiftright(slot, 15).alias("part"))
                .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits")).collect())
@@ -192,12 +186,17 @@ def _similar_classes(texts: DataFrame, classes: DataFrame, run: int, similarity:
         sieve[r.part] = np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")
     sets = (texts.select("row", "text")
             .mapInArrow(_sets(sieve.reshape(-1), run), "row long, number long, runs array<long>")
-            .join(wanted, ["row", "number"]).select("line", F.array_distinct("runs").alias("runs")))
-    shared = F.size(F.array_intersect("runs_a", "runs_b"))
-    return (pairs.join(sets.withColumnsRenamed({"line": "a", "runs": "runs_a"}), "a")
-            .join(sets.withColumnsRenamed({"line": "b", "runs": "runs_b"}), "b")
-            .filter(shared >= similarity * (F.size("runs_a") + F.size("runs_b") - shared) - NEAR_ZERO)
-            .select("a", "b"))
+            .join(wanted, ["row", "number"]).select("line", "tokens", F.array_distinct("runs").alias("runs")))
+    filed = shared.join(sets, "line").withColumn("rest", F.size("runs") + 1 - F.array_position("tokens", F.col("token")))
+    a, b = filed.alias("a"), filed.alias("b")
+    sizes = [F.size("a.runs"), F.size("b.runs")]
+    least = similarity / (1 + similarity) * (sizes[0] + sizes[1]) - NEAR_ZERO
+    near = F.least(*sizes) >= similarity * F.greatest(*sizes) - NEAR_ZERO
+    enough_left = F.least("a.rest", "b.rest") >= least
+    first = F.col("a.token") == F.get(F.array_intersect("a.tokens", "b.tokens"), F.lit(0))
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line")) & near & enough_left
+                   & first & (F.size(F.array_intersect("a.runs", "b.runs")) >= least))
+            .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN,
@@ -214,14 +213,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = number_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "row")
     path = work_dir(docs.sparkSession, "lines")
     (texts.mapInArrow(_prefixes(commonness(texts, run), run, similarity),
-                      "row long, doc_id long, number long, line long, size long, parity long, tokens array<long>")
+                      "row long, doc_id long, number long, line long, tokens array<long>")
      .write.parquet(path))
     lines = docs.sparkSession.read.parquet(path).withColumn(
         "at", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "number"))
     one = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"))
-    classes = lines.groupBy("line").agg(F.min("at").alias("first"), F.max("tokens").alias("tokens"),
-                                        F.max("size").alias("size"), F.max("parity").alias("parity"))
-    similar = cut_lineage(_similar_classes(texts, classes, run, similarity))
+    similar = cut_lineage(_similar_classes(texts, lines, run, similarity))
     both = similar.unionByName(similar.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = (both.join(one.select(F.col("line").alias("b"), "first"), "b")
               .groupBy(F.col("a").alias("line")).agg(F.min("first").alias("other"), F.count(F.lit(1)).alias("links")))
