@@ -6,7 +6,8 @@ removed. The join compares few pairs and misses none:
 
 * runs are ordered by rarity, and matching lines share one of their first, rarest runs;
 * their lengths, and the place of the first run they share, bound how much they can share;
-* lines that pass are compared run by run, within the join and once per pair.
+* so does a parity map of each set: the maps of matching sets differ in few bits;
+* the pairs left are compared run by run.
 
 Equal lines are one class from the start and are never paired with each other.
 """
@@ -30,7 +31,8 @@ RUN = 5
 SIMILARITY = 0.8
 SLOTS = 18
 SHARE = 10
-SIEVE = 22
+SIEVE = 26
+MAP_WORDS = 8
 SLICE = 1024
 NEAR_ZERO = 1e-9
 
@@ -143,8 +145,16 @@ def _slot(row: Column, number: Column) -> Column:
     return spread.bitwiseAND((1 << SIEVE) - 1)
 
 
+def _parity_maps(line: np.ndarray, token: np.ndarray, lines: int) -> np.ndarray:
+    """A map of ``MAP_WORDS`` 64-bit words for each line: every run flips the bit of its hash."""
+    maps = np.zeros((lines, MAP_WORDS), np.uint64)
+    word = ((token >> np.uint64(6)) % np.uint64(MAP_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(maps, (line, word), np.uint64(1) << (token & np.uint64(63)))
+    return maps
+
+
 def _sets(wanted: np.ndarray, run: int):
-    """The full run sets of the lines whose slots are wanted."""
+    """The full run sets and parity maps of the lines whose slots are set in the bits of ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
@@ -152,51 +162,61 @@ def _sets(wanted: np.ndarray, run: int):
                 found = Lines(part.column("text"), run)
                 row = part.column("row").to_numpy()[found.text]
                 slot = (((row >> 33) * 7919 + (row & ((1 << 33) - 1))) * 31 + found.number) & ((1 << SIEVE) - 1)
-                hit = wanted[slot]
+                hit = (wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
                 of_hit = hit[found.line]
-                line, token = found.line[of_hit], found.runs[of_hit]
-                order = np.argsort(line, kind="stable")
-                ends = np.searchsorted(line[order], np.flatnonzero(hit), "right")
+                line, token = (np.cumsum(hit) - 1)[found.line[of_hit]], found.runs[of_hit]
+                order = np.lexsort((token, line))
+                line, token = line[order], token[order]
+                new = np.ones(len(line), bool)
+                new[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
+                line, token, lines = line[new], token[new], int(hit.sum())
+                ends = np.searchsorted(line, np.arange(lines), "right")
+                maps = _parity_maps(line, token, lines).view(np.int64)
                 yield pa.record_batch(
                     [pa.array(row[hit]), pa.array(found.number[hit]),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
-                                              pa.array(token[order].view(np.int64)))],
-                    names=["row", "number", "runs"])
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(token.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(lines + 1) * MAP_WORDS, pa.int32()), pa.array(maps.reshape(-1)))],
+                    names=["row", "number", "runs", "map"])
 
     return sets
 
 
 def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: float) -> DataFrame:
     """``(a, b)`` pairs of different lines whose run sets are similar enough, each pair once."""
-    filed = lines.select("line", F.explode("tokens").alias("token"))
+    filed = lines.select("line", F.posexplode("tokens").alias("place", "token"))
     same = Window.partitionBy("token")
     shared = cut_lineage(
         filed.withColumns({"least": F.min("line").over(same), "most": F.max("line").over(same)})
-        .filter(F.col("least") < F.col("most")).select("line", "token").distinct())
+        .filter(F.col("least") < F.col("most")).select("line", "token", "place").distinct())
     wanted = cut_lineage(
         lines.join(shared.select("line").distinct(), "line", "left_semi").groupBy("line")
-        .agg(F.min(F.struct("row", "number")).alias("at"), F.max("tokens").alias("tokens"))
-        .select("line", "at.row", "at.number", "tokens"))
+        .agg(F.min(F.struct("row", "number")).alias("at")).select("line", "at.row", "at.number"))
 
     slot = _slot(F.col("row"), F.col("number"))
     bitmaps = (wanted.groupBy(F.shiftright(slot, 15).alias("part"))
                .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits")).collect())
-    sieve = np.zeros((1 << (SIEVE - 15), 1 << 15), bool)
+    sieve = np.zeros((1 << (SIEVE - 15), 1 << 12), np.uint8)
     for r in bitmaps:
-        sieve[r.part] = np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")
+        sieve[r.part] = np.frombuffer(r.bits, np.uint8)
     sets = (texts.select("row", "text")
-            .mapInArrow(_sets(sieve.reshape(-1), run), "row long, number long, runs array<long>")
-            .join(wanted, ["row", "number"]).select("line", "tokens", F.array_distinct("runs").alias("runs")))
-    filed = shared.join(sets, "line").withColumn("rest", F.size("runs") + 1 - F.array_position("tokens", F.col("token")))
-    a, b = filed.alias("a"), filed.alias("b")
-    sizes = [F.size("a.runs"), F.size("b.runs")]
-    least = similarity / (1 + similarity) * (sizes[0] + sizes[1]) - NEAR_ZERO
-    near = F.least(*sizes) >= similarity * F.greatest(*sizes) - NEAR_ZERO
-    enough_left = F.least("a.rest", "b.rest") >= least
-    first = F.col("a.token") == F.get(F.array_intersect("a.tokens", "b.tokens"), F.lit(0))
-    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line")) & near & enough_left
-                   & first & (F.size(F.array_intersect("a.runs", "b.runs")) >= least))
-            .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")))
+            .mapInArrow(_sets(sieve.reshape(-1), run), "row long, number long, runs array<long>, map array<long>")
+            .join(wanted, ["row", "number"]))
+
+    words = [F.get("map", F.lit(i)).alias(f"map{i}") for i in range(MAP_WORDS)]
+    met = shared.join(sets.select("line", F.size("runs").alias("size"), *words), "line")
+    a, b = met.alias("a"), met.alias("b")
+    both = F.col("a.size") + F.col("b.size")
+    least = F.ceil(F.lit(similarity / (1 + similarity)) * both - NEAR_ZERO)
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    differing = sum((F.bit_count(F.col(f"a.map{i}").bitwiseXOR(F.col(f"b.map{i}"))) for i in range(MAP_WORDS)), F.lit(0))
+    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line"))
+                    & (rest >= least) & (differing <= both - 2 * least))
+             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
+    shared_runs = F.size(F.array_intersect("runs_a", "runs_b"))
+    return (pairs.join(sets.select(F.col("line").alias("a"), F.col("runs").alias("runs_a")), "a")
+            .join(sets.select(F.col("line").alias("b"), F.col("runs").alias("runs_b")), "b")
+            .filter(shared_runs >= similarity * (F.size("runs_a") + F.size("runs_b") - shared_runs) - NEAR_ZERO)
+            .select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN,
