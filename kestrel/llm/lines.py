@@ -174,9 +174,10 @@ def _sets(wanted: np.ndarray, run: int):
                 maps = _parity_maps(line, token, lines).view(np.int64)
                 yield pa.record_batch(
                     [pa.array(row[hit]), pa.array(found.number[hit]),
+                     pa.array(np.diff(np.concatenate([[0], ends])), pa.int32()),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(token.view(np.int64))),
                      pa.ListArray.from_arrays(pa.array(np.arange(lines + 1) * MAP_WORDS, pa.int32()), pa.array(maps.reshape(-1)))],
-                    names=["row", "number", "runs", "map"])
+                    names=["row", "number", "size", "runs", "map"])
 
     return sets
 
@@ -190,7 +191,8 @@ def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: f
         .filter(F.col("least") < F.col("most")).select("line", "token", "place").distinct())
     wanted = cut_lineage(
         lines.join(shared.select("line").distinct(), "line", "left_semi").groupBy("line")
-        .agg(F.min(F.struct("row", "number")).alias("at")).select("line", "at.row", "at.number"))
+        .agg(F.min(F.struct("row", "number")).alias("at"), F.max("tokens").alias("tokens"))
+        .select("line", "at.row", "at.number", "tokens"))
 
     slot = _slot(F.col("row"), F.col("number"))
     bitmaps = (wanted.groupBy(F.shiftright(slot, 15).alias("part"))
@@ -198,20 +200,21 @@ def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: f
     sieve = np.zeros((1 << (SIEVE - 15), 1 << 12), np.uint8)
     for r in bitmaps:
         sieve[r.part] = np.frombuffer(r.bits, np.uint8)
-    sets = (texts.select("row", "text")
-            .mapInArrow(_sets(sieve.reshape(-1), run), "row long, number long, runs array<long>, map array<long>")
-            .join(wanted, ["row", "number"]))
-
+    found = texts.select("row", "text").mapInArrow(
+        _sets(sieve.reshape(-1), run), "row long, number long, size int, runs array<long>, map array<long>")
     words = [F.get("map", F.lit(i)).alias(f"map{i}") for i in range(MAP_WORDS)]
-    met = shared.join(sets.select("line", F.size("runs").alias("size"), *words), "line")
+    maps = found.select("row", "number", "size", *words).join(wanted, ["row", "number"]).drop("row", "number")
+    sets = found.select("row", "number", "runs").join(wanted.drop("tokens"), ["row", "number"])
+    met = shared.join(maps, "line")
     a, b = met.alias("a"), met.alias("b")
     both = F.col("a.size") + F.col("b.size")
     least = F.ceil(F.lit(similarity / (1 + similarity)) * both - NEAR_ZERO)
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     differing = sum((F.bit_count(F.col(f"a.map{i}").bitwiseXOR(F.col(f"b.map{i}"))) for i in range(MAP_WORDS)), F.lit(0))
+    first = F.col("a.token") == F.get(F.array_intersect("a.tokens", "b.tokens"), F.lit(0))
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line"))
-                    & (rest >= least) & (differing <= both - 2 * least))
-             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
+                    & (rest >= least) & (differing <= both - 2 * least) & first)
+             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")))
     shared_runs = F.size(F.array_intersect("runs_a", "runs_b"))
     return (pairs.join(sets.select(F.col("line").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(sets.select(F.col("line").alias("b"), F.col("runs").alias("runs_b")), "b")
