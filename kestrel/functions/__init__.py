@@ -11,7 +11,6 @@ from kestrel.functions.text import (
     repair_text_field,
 )
 from kestrel.functions.times import (
-    duration_millis,
     epoch_seconds_to_timestamp,
     millis_to_ntz,
     parse_bound,
@@ -24,6 +23,6 @@ from kestrel.functions.times import (
 __all__ = [
     "EARTH_RADIUS_KM", "haversine_km", "bayesian_average", "match_score", "placement_points",
     "explode_tags", "split_tags", "escape_backslashes", "normalize_quotes", "quote_bare_field",
-    "repair_line", "repair_text_field", "duration_millis", "epoch_seconds_to_timestamp",
+    "repair_line", "repair_text_field", "epoch_seconds_to_timestamp",
     "millis_to_ntz", "parse_bound", "to_epoch_millis", "trip_duration_ms", "wall_clock_millis", "wall_clock_ntz",
 ]

@@ -51,16 +51,15 @@ def to_epoch_millis(col: Column | str) -> Column:
     )
 
 
-def duration_millis(start_ms: Column | str, end_ms: Column | str) -> Column:
-    """End minus start in milliseconds, signed; NULL when either end is NULL."""
-    s = F.col(start_ms) if isinstance(start_ms, str) else start_ms
-    e = F.col(end_ms) if isinstance(end_ms, str) else end_ms
-    return e - s
-
-
 def trip_duration_ms(start: Column | str, end: Column | str) -> Column:
-    """End minus start of two zoneless timestamps, in milliseconds, signed; NULL if either is NULL."""
-    return F.timestamp_diff("MILLISECOND", start, end)
+    """End minus start of two zoneless timestamps, in milliseconds, signed; NULL if either is NULL.
+
+    The session time zone has no effect: the difference of zoneless times is an interval.
+    """
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    apart = end - start
+    days, hours, minutes, seconds = (F.extract(F.lit(part), apart) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (((days * 24 + hours) * 60 + minutes) * 60_000 + seconds * 1000).cast("long")
 
 
 def epoch_seconds_to_timestamp(col: Column | str) -> Column:

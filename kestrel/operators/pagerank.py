@@ -15,15 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import broadcast_if_small, cut_lineage
-
-# Edge-share rows up to which each round's join broadcasts the shares (checked by count).
-SHARE_BROADCAST_ROWS = 200_000
+from kestrel.session import cut_lineage
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
              max_rounds: int = 1000) -> DataFrame:
-    """``(id, pagerank)`` with ranks summing to 1, each within ``rel_tol`` (relative) of the fixed point.
+    """``(id, pagerank)`` with ranks summing to 1, each within about ``rel_tol`` (relative) of the fixed point.
+
+    Raises ``RuntimeError`` when ``max_rounds`` do not reach that.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` and a positive ``weight`` (use the
     edge multiplicity for a multigraph). Edge endpoints missing from ``nodes`` are ignored.
@@ -37,26 +36,25 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
         ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
     out = pairs.groupBy("src").agg(F.sum("w").alias("out"))
     share = cut_lineage(pairs.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    share = broadcast_if_small(share, SHARE_BROADCAST_ROWS)
     has_out = cut_lineage(ids.join(out.select(F.col("src").alias("id")), "id", "left_semi")
                           .select("id", F.lit(True).alias("has_out")))
     teleport = (1.0 - damping) / n
-    # The map contracts L1 distances between rank vectors by d, so the error after a round
-    # is at most d / (1 - d) times that round's move; every rank is at least (1 - d) / N.
-    tol = rel_tol * teleport * (1.0 - damping) / damping
+    # Moves shrink by d a round, so what is still to come is about d / (1 - d) times the last
+    # move. Moves are compared with the ranks themselves, whatever the number of nodes.
+    tol = rel_tol * (1.0 - damping) / damping
     rank = cut_lineage(ids.select("id", F.lit(1.0 / n).alias("pr")))
     previous = None
     for _ in range(max_rounds):
         step = rank.join(has_out, "id", "left")
         if previous is not None:
             step = step.join(previous.withColumnRenamed("pr", "old"), "id")
-            moved_expr = F.sum(F.abs(F.col("pr") - F.col("old")))
+            moved_expr = F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))
         else:
             moved_expr = F.lit(None).cast("double")
         stats = step.agg(F.sum(F.when(F.col("has_out").isNull(), F.col("pr"))).alias("dangling"),
                          moved_expr.alias("moved")).first()
         if stats["moved"] is not None and stats["moved"] <= tol:
-            break
+            return rank.select("id", F.col("pr").alias("pagerank"))
         spread = teleport + damping * (stats["dangling"] or 0.0) / n
         flow = (rank.join(share, rank["id"] == share["src"])
                 .select(F.col("dst").alias("id"), (F.col("pr") * F.col("p")).alias("flow")))
@@ -64,4 +62,4 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
                .agg(F.sum("flow").alias("flow"))
                .select("id", (F.lit(spread) + F.lit(damping) * F.col("flow")).alias("pr")))
         previous, rank = rank, cut_lineage(new)
-    return rank.select("id", F.col("pr").alias("pagerank"))
+    raise RuntimeError(f"ranks still move after {max_rounds} rounds")

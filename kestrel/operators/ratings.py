@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import bayesian_average, epoch_seconds_to_timestamp, split_tags
 from kestrel.operators.frames import global_rank, index_rows, top_k, top_k_per_group
-from kestrel.session import broadcast_if_small, cut_lineage
+from kestrel.session import cut_lineage
 
 FACT_COLUMNS = ["item_id", "title", "tags", "user_id", "age", "gender", "occupation", "rating", "rated_at"]
 
-# Bound below which a per-query dimension (favourite tags, tag-set classes) is broadcast.
-SMALL_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -361,7 +359,7 @@ def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0,
         "class_id", "item_id", "bayesian_avg", (F.col("_g") - F.col("class_id") + 1).alias("pos"))
     class_items = class_items.withColumn("bucket", F.floor((F.col("pos") - 1) / k))
     classes = cut_lineage(first)
-    class_tags = broadcast_if_small(classes.select("class_id", F.explode("tag_set").alias("tag")), SMALL_ROWS)
+    class_tags = classes.select("class_id", F.explode("tag_set").alias("tag"))
 
     # 2. Favourite sets (numbered), and how deep each user (hence each set) must read.
     pairs = cut_lineage(_user_item_sums(resolved))
@@ -382,8 +380,7 @@ def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0,
     # only with the sets whose higher levels hold fewer movies than their depth.
     sizes = classes.select("class_id", "class_size")
     set_pairs = set_ids.select("set_id", F.explode(_tag_pairs("fav_set")).alias("p"))
-    class_pairs = broadcast_if_small(classes.select("class_id", F.explode(_tag_pairs("tag_set")).alias("p")),
-                                     SMALL_ROWS)
+    class_pairs = classes.select("class_id", F.explode(_tag_pairs("tag_set")).alias("p"))
     high = (set_pairs.join(class_pairs, "p").groupBy("set_id", "class_id").agg(F.count(F.lit(1)).alias("c"))
             .select("set_id", "class_id",
                     F.round((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("c"))) / 2).cast("int")
@@ -405,7 +402,7 @@ def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0,
     wanted = (set_classes.join(levels, ["set_id", "matched"])
               .withColumn("upto", F.least("need", "class_size"))
               .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("upto") - 1) / k)))))
-    listed = (wanted.join(broadcast_if_small(class_items, SMALL_ROWS), ["class_id", "bucket"])
+    listed = (wanted.join(class_items, ["class_id", "bucket"])
               .filter(F.col("pos") <= F.col("upto"))
               .select("set_id", "item_id", "matched", "bayesian_avg"))
     order = [F.col("matched").desc(), F.col("bayesian_avg").desc(), F.col("item_id").asc()]
@@ -417,7 +414,7 @@ def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0,
 
     # 3. Each user's prefix, minus what the user has rated.
     reads = users.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / k))))
-    picked = (reads.join(broadcast_if_small(set_lists, SMALL_ROWS), ["set_id", "bucket"])
+    picked = (reads.join(set_lists, ["set_id", "bucket"])
               .filter(F.col("r") <= F.col("depth"))
               .select("user_id", "item_id", "r", "matched", "bayesian_avg")
               .join(seen_items, ["user_id", "item_id"], "left_anti"))

@@ -1,34 +1,44 @@
-"""Review records: repair Python-literal lines into typed records, flatten and summarise them.
-
-The raw file holds one user record per line, written as a Python literal. Repair is a
-per-line projection with no shuffle: the three text rewrites of
-:func:`kestrel.functions.repair_line`, doubling of backslashes (so escapes stay literal
-text), and ``from_json`` of the line wrapped as ``{"r": <line>}``. Wrapping makes
-trailing text after the record, a cut-short line and a blank line all fail the parse,
-which a corrupt-record column reports. A line is a record only if it also has exactly
-the record layout (keys in order, every review's text last and free of ``"}``).
+"""Review records: read Python-literal user lines as typed records, flatten and summarise them.
+
+The raw file holds one user record per line, written as a Python literal. A line is a record
+when it is exactly one literal of that form and no review text contains ``"}``. It is read by
+one pass of a pattern over the raw line, review by review, so its length doesn't matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions import escape_backslashes, repair_line
+from kestrel.functions import repair_line
+
+# A Python string literal, and a review and a user record made of them. Possessive
+# quantifiers keep the matcher from going back, and from recursing once per review.
+_TEXT = r"""(?:'[^'\\\x01\x02]*+(?:\\.[^'\\\x01\x02]*+)*+'|"[^"\\\x01\x02]*+(?:\\.[^"\\\x01\x02]*+)*+")"""
+_FLAG = "(?:True|False|'True'|'False')"
+_FIELDS = ["funny", "posted", "last_edited", "item_id", "helpful", "recommend", "review"]
+_REVIEW = r"\{" + ", ".join(f"'{f}': ({_FLAG if f == 'recommend' else _TEXT})" for f in _FIELDS) + r"\}"
+_HEAD = rf"^\{{'user_id': ({_TEXT}), 'user_url': ({_TEXT}), 'reviews': \["
+_RECORD = _HEAD + rf"(?:{_REVIEW}(?:, {_REVIEW})*+)?+\]\}}$"
+
+
+def _decoded(literal: Column) -> Column:
+    """The value of a Python string literal, without its quotes and with its escapes resolved."""
+    text = F.substring(literal, F.lit(2), F.length(literal) - 2)
+    json = F.replace(text, F.lit("\\\\"), F.lit("\x01"))
+    for old, new in (("\\'", "'"), ('\\"', '"'), ('"', '\\"'), ("\\x", "\\u00"), ("\x01", "\\\\")):
+        json = F.replace(json, F.lit(old), F.lit(new))
+    parsed = F.from_json(F.concat(F.lit('["'), json, F.lit('"]')), "array<string>", {"allowUnquotedControlChars": "true"})
+    return F.when(text.contains("\\"), F.get(parsed, F.lit(0))).otherwise(text)
 
-# Layout of a repaired record line: the keys of a user record and of each review, in
-# order, as the literal writes them; every value a plain string without a double quote.
-_VALUE = '"[^"]*"'
-_REVIEW_LAYOUT = ("\\{" + ", ".join(f'"{k}": {_VALUE}' for k in
-                                    ["funny", "posted", "last_edited", "item_id", "helpful"])
-                  + ', "recommend": "(?:True|False)", "review": ' + _VALUE + "\\}")
-RECORD_LAYOUT = ('^\\{"user_id": ' + _VALUE + ', "user_url": ' + _VALUE + ', "reviews": \\[(?:'
-                 + _REVIEW_LAYOUT + "(?:, " + _REVIEW_LAYOUT + ")*)?\\]\\}$")
 
-_PARSE_SCHEMA = (
-    "r struct<user_id: string, user_url: string, reviews: array<struct<funny: string, posted: string, "
-    "last_edited: string, item_id: string, helpful: string, recommend: string, review: string>>>, "
-    "_corrupt string")
+def _review(marked: Column) -> Column:
+    """A review struct from its literals, which a control character separates."""
+    values = F.split(marked, "\x01")
+    written = values[6]
+    text = F.translate(F.substring(written, F.lit(2), F.length(written) - 2), '"', "'")
+    return F.struct(*[_decoded(values[i]).alias(f) for i, f in enumerate(_FIELDS[:5])],
+                    F.translate(values[5], "'", "").alias("recommend"), text.alias("review"))
 
 
 def repaired_text_lines(lines: DataFrame) -> DataFrame:
@@ -37,21 +47,21 @@ def repaired_text_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """``(line_no, value, r, ok)``: every line with its parsed record and whether it is one.
+    """``(line_no, value, r, ok)``: every line with its record and whether it is one.
 
-    Built as stacked projections so that the rewrite and the parse each run once per
-    line (each feeds several later expressions).
+    One replacement marks the ends of all reviews and of their fields in the raw line.
     """
-    repaired = lines.select("line_no", "value", repair_line("value").alias("_repaired"))
-    wrapped = F.concat(F.lit('{"r":'), escape_backslashes("_repaired"), F.lit("}"))
-    parsed = repaired.select(
-        "line_no", "value",
-        F.from_json(wrapped, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-        .alias("_p"),
-        F.coalesce(F.col("_repaired").rlike(RECORD_LAYOUT), F.lit(False)).alias("_layout"))
-    return parsed.select(
-        "line_no", "value", F.col("_p.r").alias("r"),
-        (F.col("_layout") & F.col("_p._corrupt").isNull() & F.col("_p.r").isNotNull()).alias("ok"))
+    groups = "\x01".join(f"${i + 1}" for i in range(len(_FIELDS)))
+    marked = lines.select("line_no", "value", F.coalesce(F.col("value").rlike(_RECORD), F.lit(False)).alias("_form"),
+                          F.regexp_replace("value", _REVIEW, f"\x02{groups}\x02").alias("_marked"))
+    # Reviews stand at the odd places between marks; the text between them is punctuation.
+    reviews = F.transform(F.filter(F.split("_marked", "\x02"), lambda _, i: i % 2 == 1), _review)
+    cut_text = F.exists(F.filter(F.split("_marked", "\x02"), lambda _, i: i % 2 == 1),
+                        lambda r: F.split(r, "\x01")[6].substr(F.lit(2), F.length(F.split(r, "\x01")[6]) - 2).contains('"}'))
+    ok = F.col("_form") & ~cut_text
+    record = F.struct(_decoded(F.regexp_extract("value", _HEAD, 1)).alias("user_id"),
+                      _decoded(F.regexp_extract("value", _HEAD, 2)).alias("user_url"), reviews.alias("reviews"))
+    return marked.select("line_no", "value", F.when(ok, record).alias("r"), ok.alias("ok"))
 
 
 def repair_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -89,6 +89,18 @@ def trip_edges(trips: DataFrame) -> DataFrame:
         F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
 
 
+def station_pair_trip_stats(trips: DataFrame) -> DataFrame:
+    """``(src, dst, trips, median_duration_ms, member_share)`` for every ordered station pair.
+
+    Counts every edge; the median is over edges whose times both parse, signed.
+    """
+    duration = wall_clock_millis("ended_at") - wall_clock_millis("started_at")
+    ends = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    return (trips.filter(ends).groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.median(duration).alias("median_duration_ms"),
+                 (F.count_if(F.col("member_casual") == "member") / F.count(F.lit(1))).alias("member_share")))
+
+
 def trip_graph(trips: DataFrame) -> Graph:
     """The station graph of a trip log."""
     return Graph(station_vertices(trips), trip_edges(trips))

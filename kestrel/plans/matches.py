@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import matches as ops
 from kestrel.operators.frames import cached_reuse, cast_columns
+from kestrel.session import cut_lineage
 from kestrel.sources import read_table
 from kestrel.sources.files import scan_csv_header
 
@@ -80,25 +85,21 @@ def match_score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.match_score_ranks(load(spark, tables_dir))
 
 
-def repeated_queries(spark: SparkSession, tables_dir: str, rounds: int = 3, cached: bool = True) -> list:
-    """Run the distinct-pairs and best-ten queries ``rounds`` times on one loaded log.
+def repeated_queries(spark: SparkSession, tables_dir: str, rounds: int = 3, cached: bool = True) -> DataFrame:
+    """Ask one loaded log the same questions ``rounds`` times: the best ten, and how many kill pairs.
 
     With ``cached`` the log's two used columns stay in memory (spilling to disk) for all
-    rounds. Returns the best-ten rows of every round, which caching must not change.
+    rounds and are released after the last. One row per round and rank; caching never
+    changes them.
     """
     log = load(spark, tables_dir).select("player_name", "player_kills")
-
-    def run(df: DataFrame) -> list:
-        results = []
-        for _ in range(rounds):
-            ops.player_kill_pairs(df).count()
-            results.append(ops.top_players(df).collect())
-        return results
-
-    if cached:
-        with cached_reuse(log, StorageLevel.MEMORY_AND_DISK) as kept:
-            return run(kept)
-    return run(log)
+    with cached_reuse(log, StorageLevel.MEMORY_AND_DISK) if cached else nullcontext(log) as kept:
+        answers = []
+        for number in range(1, rounds + 1):
+            pairs = ops.player_kill_pairs(kept).count()
+            answers.append(cut_lineage(ops.top_players(kept).select(
+                F.lit(number).alias("round"), "rank", "player_name", "mean_kills", F.lit(pairs).alias("kill_pairs"))))
+    return reduce(DataFrame.unionByName, answers)
 
 
 _SCORE = ("(1000 - 10 * (CAST(team_placement AS BIGINT) - 1) + 50 * CAST(player_assists AS BIGINT) "

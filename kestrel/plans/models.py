@@ -29,34 +29,22 @@ def rating_model(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Fit a latent-factor (ALS) model on the rating facts, save it, and predict every rated pair.
 
     Returns ``(user_id, item_id, predicted_rating)`` once per distinct pair. ALS takes
-    32-bit ids; ids outside that range are mapped to dense indices first (and back after
-    scoring). ALS checkpoints its factor lineage in the session's checkpoint folder.
+    32-bit ids, so ids are mapped to dense indices first and back after scoring. ALS checkpoints its factor lineage in the session's checkpoint folder.
     """
     checkpoint_root(spark)
     out = out_dir or work_dir(spark, "rating_model")
     facts = rating_ops.resolved_ratings(rating_plans.load(spark, tables_dir)).select(
         "user_id", "item_id", F.col("rating").cast("float").alias("rating"))
-    bounds = facts.agg(F.min("user_id"), F.max("user_id"), F.min("item_id"), F.max("item_id")).first()
-    fits = all(v is None or -(2 ** 31) <= v < 2 ** 31 for v in bounds)
-    if fits:
-        users = items = None
-        train = facts.select(F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"),
-                             "rating")
-    else:
-        users = _dense_ids(facts, "user_id", "user")
-        items = _dense_ids(facts, "item_id", "item")
-        train = facts.join(users, "user_id").join(items, "item_id").select("user", "item", "rating")
+    users = _dense_ids(facts, "user_id", "user")
+    items = _dense_ids(facts, "item_id", "item")
+    train = facts.join(users, "user_id").join(items, "item_id").select("user", "item", "rating")
     als = ALS(userCol="user", itemCol="item", ratingCol="rating", rank=rank, regParam=reg, maxIter=iterations,
-              seed=seed, coldStartStrategy="drop", checkpointInterval=5)
+              seed=seed, checkpointInterval=5)
     model = als.fit(train)
     model.save(f"{out}/model")
-    scored = model.transform(train.select("user", "item").distinct()).filter(~F.isnan("prediction"))
-    if fits:
-        scored = scored.select(F.col("user").cast("long").alias("user_id"), F.col("item").cast("long").alias("item_id"),
-                               "prediction")
-    else:
-        scored = scored.join(users, "user").join(items, "item")
-    return scored.select("user_id", "item_id", F.col("prediction").cast("double").alias("predicted_rating"))
+    scored = model.transform(train.select("user", "item").distinct()).join(users, "user").join(items, "item")
+    finite = F.when(F.isnan("prediction"), F.raise_error(F.lit("a rated pair has no prediction"))).otherwise(F.col("prediction"))
+    return scored.select("user_id", "item_id", finite.cast("double").alias("predicted_rating"))
 
 
 def review_recommend_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -87,6 +87,11 @@ def undirected_station_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.undirected_station_edges(graph(spark, tables_dir))
 
 
+def station_pair_trip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, median duration and share of members per ordered station pair, for route planning."""
+    return ops.station_pair_trip_stats(load(spark, tables_dir))
+
+
 def station_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips into and out of every station."""
     return ops.station_degrees(graph(spark, tables_dir))
@@ -316,3 +321,11 @@ FROM (SELECT station_id, CAST(floor(ms / 3600000) * 3600000 AS BIGINT) AS hour_m
       WHERE station_id IS NOT NULL AND ms IS NOT NULL) y
 GROUP BY station_id, hour_ms
 """
+
+STATION_PAIR_TRIP_STATS_SQL = """
+SELECT start_station_id AS src, end_station_id AS dst, count(*) AS trips,
+       median(date_diff('millisecond', try_strptime(started_at, '%Y-%m-%d %H:%M:%S'),
+                        try_strptime(ended_at, '%Y-%m-%d %H:%M:%S'))) AS median_duration_ms,
+       count(*) FILTER (WHERE member_casual = 'member') / count(*) AS member_share
+FROM trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL
+"""

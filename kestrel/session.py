@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts.
+"""Session-level helpers: where jobs write, and lineage cuts.
 
 Jobs never hard-code a scratch folder. Anything a job writes for its own use (a table
 it returns, a checkpoint, a saved model) goes below the session's checkpoint folder,
@@ -11,7 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,14 +51,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting that it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged, so Spark plans a shuffle join
-    (and AQE may still switch to a broadcast if the runtime size turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

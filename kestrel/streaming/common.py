@@ -1,12 +1,8 @@
-"""Shared streaming plumbing: output layout, run-to-completion, and the two table sinks
-(replace-on-commit for complete mode, partition merge for update mode)."""
+"""Shared streaming plumbing: output layout, run-to-completion, and tables kept as changes by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,55 +25,21 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> N
         raise query.exception()
 
 
-def replace_table(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that replaces the table at ``path`` with the batch.
+def keep_changes(path: str):
+    """A ``foreachBatch`` function that writes the rows a batch changed to a folder of its own.
 
-    Used with complete output mode: every micro-batch carries the whole current result,
-    so writing it over the previous version updates the table in place, and replaying a
-    batch after a restart writes the same rows again.
+    Used with update output mode. Nothing written earlier is touched, so readers always find
+    a whole table, and a batch that is repeated after a stop replaces only its own rows.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
     return write
 
 
-def merge_by_partition(path: str, keys: list[str], partition: str):
-    """A ``foreachBatch`` function that merges changed rows into a table partitioned by ``partition``.
-
-    Used with update output mode: a micro-batch carries the new values of the keys it
-    changed. Only the partitions those rows fall in are rewritten: their current rows,
-    minus the changed keys, plus the changed rows are written to a staging folder of the
-    batch, which then replaces those partitions (dynamic partition overwrite). Replaying
-    a batch after a failure writes the same rows again.
-    """
-    table = f"{path}/table"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.persist()
-        try:
-            touched = [r[0] for r in changed.select(partition).distinct().collect()]
-            if not touched:
-                return
-            merged = changed
-            try:
-                current = spark.read.parquet(table).filter(F.col(partition).isin(touched))
-            except AnalysisException:
-                current = None
-            if current is not None:
-                same_key = [current[k].eqNullSafe(changed[k]) for k in keys]
-                cond = same_key[0]
-                for c in same_key[1:]:
-                    cond = cond & c
-                kept = current.join(changed, cond, "left_anti")
-                merged = kept.unionByName(changed.select(*current.columns))
-            staging = f"{path}/staging/batch={batch_id}"
-            merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
-            (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition).parquet(table))
-        finally:
-            changed.unpersist()
-
-    return write
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current table below ``path``: for every key the row of the last batch that changed it."""
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last"))
+            .select(*keys, *[F.col(f"last.{c}").alias(c) for c in values]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.matches import row_score
 from kestrel.session import work_dir
 from kestrel.sources import stream_table
-from kestrel.streaming.common import layout, replace_table, run_available
+from kestrel.streaming.common import keep_changes, latest_rows, layout, run_available
 
 
 def match_stream_player_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -18,7 +18,7 @@ def match_stream_player_scores(spark: SparkSession, tables_dir: str, out_dir: st
     stream = stream_table(spark, tables_dir, "match_stats", max_files_per_trigger)
     totals = row_score(stream).groupBy("player_name").agg(
         F.sum("score").alias("total_score"), F.count(F.lit(1)).alias("games"))
-    run_available(totals.writeStream.outputMode("complete")
+    run_available(totals.writeStream.outputMode("update")
                   .option("checkpointLocation", paths["checkpoint"])
-                  .foreachBatch(replace_table(paths["table"])))
-    return spark.read.parquet(paths["table"])
+                  .foreachBatch(keep_changes(paths["table"])))
+    return latest_rows(spark, paths["table"], ["player_name"])

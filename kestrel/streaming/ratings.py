@@ -9,7 +9,7 @@ from kestrel.functions import epoch_seconds_to_timestamp
 from kestrel.operators.ratings import FACT_COLUMNS, catalogue
 from kestrel.session import work_dir
 from kestrel.sources import read_table, stream_table
-from kestrel.streaming.common import layout, replace_table, run_available
+from kestrel.streaming.common import keep_changes, latest_rows, layout, run_available
 
 
 def ratings_stream_item_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -26,12 +26,11 @@ def ratings_stream_item_stats(spark: SparkSession, tables_dir: str, out_dir: str
     resolved = stream.join(users, "user_id", "left_semi").join(movies, "item_id")
     sums = resolved.groupBy("item_id", "title").agg(
         F.count(F.lit(1)).alias("num_reviews"), F.sum("rating").alias("rating_sum"))
-    finish = (lambda b: b.select("item_id", "title", "num_reviews",
-                                 (F.col("rating_sum") / F.col("num_reviews")).alias("avg_rating")))
-    run_available(sums.writeStream.outputMode("complete")
+    run_available(sums.writeStream.outputMode("update")
                   .option("checkpointLocation", paths["checkpoint"])
-                  .foreachBatch(replace_table(paths["table"], finish)))
-    return spark.read.parquet(paths["table"])
+                  .foreachBatch(keep_changes(paths["table"])))
+    return latest_rows(spark, paths["table"], ["item_id", "title"]).select(
+        "item_id", "title", "num_reviews", (F.col("rating_sum") / F.col("num_reviews")).alias("avg_rating"))
 
 
 def rating_facts_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

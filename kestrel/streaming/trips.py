@@ -9,7 +9,7 @@ from kestrel import schemas
 from kestrel.functions import millis_to_ntz, wall_clock_millis
 from kestrel.session import work_dir
 from kestrel.sources import stream_table
-from kestrel.streaming.common import layout, merge_by_partition, run_available
+from kestrel.streaming.common import keep_changes, latest_rows, layout, run_available
 
 _HOUR_MS = 3_600_000
 
@@ -19,23 +19,19 @@ def trips_stream_station_hourly(spark: SparkSession, tables_dir: str, out_dir: s
     """``(station_id, hour_start, trips)`` counted as trip records arrive.
 
     No watermark: a record arriving late still counts towards its hour, so the counts are
-    kept as state. Each micro-batch emits only the hours it changed (update mode), and the
-    table, partitioned by day, has only the touched days rewritten; new records mostly
-    touch the latest day.
+    kept as state. Each micro-batch writes only the hours it changed.
     """
-    out = out_dir or work_dir(spark, "trips_stream_station_hourly")
-    paths = layout(spark, out)
+    paths = layout(spark, out_dir or work_dir(spark, "trips_stream_station_hourly"))
     stream = stream_table(spark, tables_dir, "trips", max_files_per_trigger)
     ms = wall_clock_millis("started_at")
     hourly = (stream.select(F.col("start_station_id").alias("station_id"),
                             millis_to_ntz(F.floor(ms / _HOUR_MS) * _HOUR_MS).alias("hour_start"))
               .filter(F.col("station_id").isNotNull() & F.col("hour_start").isNotNull())
-              .groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("trips"))
-              .withColumn("day", F.to_date("hour_start")))
+              .groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("trips")))
     run_available(hourly.writeStream.outputMode("update")
                   .option("checkpointLocation", paths["checkpoint"])
-                  .foreachBatch(merge_by_partition(out.rstrip("/"), ["station_id", "hour_start"], "day")))
-    return spark.read.parquet(paths["table"]).select("station_id", "hour_start", "trips")
+                  .foreachBatch(keep_changes(paths["table"])))
+    return latest_rows(spark, paths["table"], ["station_id", "hour_start"])
 
 
 def trips_stream_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

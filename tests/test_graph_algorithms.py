@@ -178,3 +178,30 @@ def test_nearest_neighbours_crowded_spot(spark):
     assert set(got) == set(want)
     for k, (j, d) in want.items():
         assert got[k][0] == j and got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
+
+
+def test_components_match_union_find_on_paths_and_sparse_graphs(spark):
+    rng = random.Random(11)
+    edges = [("a", "e"), ("e", "d"), ("d", "c"), ("c", "b")]
+    for g in range(200):
+        edges += [(f"{g:03d}-{rng.randrange(20):02d}", f"{g:03d}-{rng.randrange(20):02d}") for _ in range(18)]
+    parent = {n: n for e in edges for n in e}
+
+    def root(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    got = connected_components(spark.createDataFrame([(n,) for n in parent], "id string"),
+                               spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {r.id: r.component for r in got} == {n: root(n) for n in parent}
+
+
+def test_pagerank_that_has_not_settled_raises(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1), ("c", "a", 1)], "src string, dst string, weight int")
+    with pytest.raises(RuntimeError, match="still move"):
+        pagerank(nodes, edges, max_rounds=2)

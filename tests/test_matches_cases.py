@@ -10,6 +10,8 @@ import pytest
 from kestrel import schemas
 from kestrel.operators import matches as M
 from kestrel.operators.frames import cast_columns
+from kestrel.plans import matches as plans
+from tests.conftest import tables_dir
 
 # name, kills, assists, damage, walked, placement
 ROWS = [("a", 2, 1, 150, 10.5, 1), ("a", 2, 0, 90, 0.0, 11), ("a", 0, 0, 0, 3.0, 50), ("a", 4, 2, 300, 800.0, 2),
@@ -61,3 +63,11 @@ def test_null_kills_are_skipped_and_null_scores_ignored(spark):
 def test_lenient_casts(spark):
     df = spark.createDataFrame([("12.7",), ("abc",), (None,)], "v string")
     assert [r.v for r in cast_columns(df, {"v": "int"}).collect()] == [12, None, None]
+
+
+def test_caching_does_not_change_repeated_answers(spark):
+    path = tables_dir("odd")
+    cached = [tuple(r) for r in plans.repeated_queries(spark, path).collect()]
+    assert cached == [tuple(r) for r in plans.repeated_queries(spark, path, cached=False).collect()]
+    assert len(cached) == 30 and {r[0] for r in cached} == {1, 2, 3}
+    assert cached[:10] == [(1, *r[1:]) for r in cached[20:]]

@@ -5,6 +5,7 @@ The hand-made lines are invented for the test; their user ids, URLs and texts ar
 
 from __future__ import annotations
 
+import ast
 import json
 import re
 
@@ -14,7 +15,6 @@ from hypothesis import strategies as st
 
 from kestrel import schemas
 from kestrel.operators import reviews as V
-from kestrel.operators.reviews import RECORD_LAYOUT
 from kestrel.plans import reviews as review_plans
 from tests.conftest import as_bag, tables_dir
 
@@ -42,17 +42,23 @@ def scan_rewrite(line: str) -> str:
     return re.sub(r'("recommend": )(True|False)(?![A-Za-z0-9_])', r'\1"\2"', s)
 
 
-def scan_record(line: str):
-    """The record a line repairs to, or None for a reject."""
-    text = scan_rewrite(line)
-    if not re.fullmatch(RECORD_LAYOUT, text):
-        return None
+FIELDS = ["funny", "posted", "last_edited", "item_id", "helpful", "recommend", "review"]
+
+
+def scan_record(line: str | None):
+    """The record that Python itself reads from a line, or None for a reject."""
     try:
-        data = json.loads(text.replace("\\", "\\\\"))
-    except ValueError:
+        data = ast.literal_eval(line or "")
+    except (SyntaxError, ValueError):
+        return None
+    if list(data) != ["user_id", "user_url", "reviews"] or any(list(r) != FIELDS for r in data["reviews"]):
         return None
-    reviews = tuple(tuple(r[k] for k in ["funny", "posted", "last_edited", "item_id", "helpful", "recommend",
-                                         "review"]) for r in data["reviews"])
+    written = re.findall(r"""'review': (?:'((?:[^'\\\\]|\\\\.)*)'|"((?:[^"\\\\]|\\\\.)*)")\}""".replace("\\\\", "\\"), line)
+    texts = [a or b for a, b in written]
+    if any('"}' in t for t in texts):
+        return None
+    reviews = tuple((*(r[k] for k in FIELDS[:5]), str(r["recommend"]), t.replace('"', "'"))
+                    for r, t in zip(data["reviews"], texts, strict=True))
     return data["user_id"], data["user_url"], reviews
 
 
@@ -93,6 +99,19 @@ CASES = [
 ]
 
 
+def test_long_lines_and_odd_literals(spark):
+    review = ("{'funny': '', 'posted': \"O'Neil day\", 'last_edited': 'caf\\xe9 \\\\x41', 'item_id': '7', 'helpful': '', "
+              "'recommend': True, 'review': \"it's {'a'} here\"}")
+    head = "{'user_id': 'u', 'user_url': 'x', 'reviews': ["
+    lines = [(1, head + ", ".join([review] * 10_000) + "]}"), (2, head + review + "]}"), (3, head + "]}"), (4, None)]
+    records, rejects = V.repair_records(spark.createDataFrame(lines, schemas.REVIEW_LINES))
+    got = {r.line_no: r.reviews for r in records.collect()}
+    assert len(got[1]) == 10_000 and got[3] == []
+    want = ("", "O'Neil day", "caf\u00e9 \\x41", "7", "", "True", "it's {'a'} here")
+    assert tuple(got[2][0]) == tuple(got[1][-1]) == want == scan_record(lines[1][1])[2][0]
+    assert [r.line_no for r in rejects.collect()] == [4]
+
+
 def test_hand_made_lines(spark):
     lines = [(i + 1, _line(rec, rev)) for i, (rec, rev, _) in enumerate(CASES)]
     lines += [(len(lines) + 1, _line("True", "'cut")[:-3]), (len(lines) + 2, "")]

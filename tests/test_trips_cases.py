@@ -96,11 +96,13 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     df = spark.createDataFrame(rows, schemas.TRIPS)
     before = sorted(T.trip_durations(df).collect())
     edges_before = sorted(T.trip_edges(df).collect())
+    quickest_before = sorted(T.min_duration_by_destination(T.trip_graph(df), "A").collect())
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         assert sorted(T.trip_durations(df).collect()) == before
         assert sorted(T.trip_edges(df).collect()) == edges_before
+        assert sorted(T.min_duration_by_destination(T.trip_graph(df), "A").collect()) == quickest_before
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert [r.duration_ms for r in before if r.ride_id == "t7"] == [2_400_000]
