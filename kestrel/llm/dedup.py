@@ -21,6 +21,7 @@ from kestrel.sources.tables import watchable
 from kestrel.streaming.common import run_available
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+SIEVE = 22
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -77,6 +78,22 @@ def remember(spark: SparkSession, path: str, out_dir: str, doc_id: str = "doc_id
             .agg(F.max_by(F.struct("first", "copies"), "batch").alias("last")).select("digest", "last.*"))
 
 
+def _likely(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows whose digest is among ``repeated``, and a few others, found without a shuffle.
+
+    The digests are marked in a map of ``2 ** SIEVE`` bits, cut into parts of 4 KB. It has the
+    same size for any number of digests, so it can go to every task.
+    """
+    slot = F.xxhash64("digest").bitwiseAND((1 << SIEVE) - 1)
+    place = slot.bitwiseAND((1 << 15) - 1)
+    marks = (repeated.groupBy(F.shiftright(slot, 15).alias("part"))
+             .agg(F.bitmap_construct_agg(place).alias("marks")))
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), place.bitwiseAND(7))) % 2 == 1
+    return (rows.withColumn("part", F.shiftright(slot, 15)).join(F.broadcast(marks), "part")
+            .filter(marked).drop("part", "marks"))
+
+
 def exact_duplicates(spark: SparkSession, path: str, out_dir: str | None = None, doc_id: str = "doc_id",
                      text: str = "text", digest: Callable[[Column], Column] = sha256,
                      files_per_batch: int | None = None) -> DataFrame:
@@ -92,7 +109,7 @@ def exact_duplicates(spark: SparkSession, path: str, out_dir: str | None = None,
     repeated = seen.filter(F.col("copies") > 1)
     single = seen.filter(F.col("copies") == 1).select("digest", F.col("first").alias("at"), "first", "copies")
 
-    hits = rows.join(repeated.select("digest", "first"), "digest")
+    hits = _likely(rows, repeated).join(repeated.select("digest", "first"), "digest")
     originals = hits.filter(F.col("at") == F.col("first")).select("digest", F.col("text").alias("original"))
     checked = (hits.join(originals, "digest")
                .select("digest", "at", F.when(F.col("text") != F.col("original"), F.col("text")).alias("other")))

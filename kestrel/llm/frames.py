@@ -1,8 +1,8 @@
-"""Row identity for operators that read a table twice and join the two readings."""
+"""Help for operators that read a table twice and join the two readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources.tables import table_path
@@ -28,3 +28,17 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
     on them. A frame that shuffles must be stored first.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def slot_bits(df: DataFrame, slot: Column, bits: int) -> bytes:
+    """A map of ``2 ** bits`` bits with those set that ``slot`` names: its size never grows.
+
+    A reading that keeps only rows whose bit is set keeps all that a join will want and few
+    others, so little is shuffled.
+    """
+    parts = (df.groupBy(F.shiftright(slot, 15).alias("part"))
+             .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits")).collect())
+    found = bytearray(1 << (bits - 3))
+    for r in parts:
+        found[r.part << 12: (r.part + 1) << 12] = r.bits
+    return bytes(found)

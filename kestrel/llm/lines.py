@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.frames import fresh_name, number_rows
+from kestrel.llm.frames import fresh_name, number_rows, slot_bits
 from kestrel.llm.words import hash_words, mix, runs, text_bytes
 from kestrel.session import cut_lineage, work_dir
 
@@ -195,13 +195,9 @@ def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: f
         .select("line", "at.row", "at.number", "tokens"))
 
     slot = _slot(F.col("row"), F.col("number"))
-    bitmaps = (wanted.groupBy(F.shiftright(slot, 15).alias("part"))
-               .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits")).collect())
-    sieve = np.zeros((1 << (SIEVE - 15), 1 << 12), np.uint8)
-    for r in bitmaps:
-        sieve[r.part] = np.frombuffer(r.bits, np.uint8)
+    sieve = np.frombuffer(slot_bits(wanted, slot, SIEVE), np.uint8)
     found = texts.select("row", "text").mapInArrow(
-        _sets(sieve.reshape(-1), run), "row long, number long, size int, runs array<long>, map array<long>")
+        _sets(sieve, run), "row long, number long, size int, runs array<long>, map array<long>")
     words = [F.get("map", F.lit(i)).alias(f"map{i}") for i in range(MAP_WORDS)]
     maps = found.select("row", "number", "size", *words).join(wanted, ["row", "number"]).drop("row", "number")
     sets = found.select("row", "number", "runs").join(wanted.drop("tokens"), ["row", "number"])
