@@ -20,9 +20,12 @@ from kestrel.session import work_dir
 from kestrel.sources.tables import watchable
 from kestrel.streaming.common import run_available
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SIEVE = 22
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State in RocksDB. With preallocation, each partition's store would claim some MB of disk however little it holds.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -38,12 +41,17 @@ def sha256(text: Column) -> Column:
 @contextmanager
 def _disk_state(spark: SparkSession) -> Iterator[None]:
     """Keep streaming state in RocksDB for the queries started inside."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _rows(table: DataFrame, doc_id: str, text: str, digest: Callable[[Column], Column]) -> DataFrame:
