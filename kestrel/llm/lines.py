@@ -14,8 +14,7 @@ Equal lines are one class from the start and are never paired with each other.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,7 +31,8 @@ SIMILARITY = 0.8
 SLOTS = 18
 SHARE = 10
 SIEVE = 26
-MAP_WORDS = 8
+MAP_WORDS = 4
+LOOK_BACK = 4
 SLICE = 1024
 NEAR_ZERO = 1e-9
 
@@ -153,9 +153,22 @@ def _parity_maps(line: np.ndarray, token: np.ndarray, lines: int) -> np.ndarray:
     return maps
 
 
-def _sets(wanted: np.ndarray, run: int):
-    """The full run sets and parity maps of the lines whose slots are set in the bits of ``wanted``."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_columns(line: np.ndarray, token: np.ndarray, lines: int) -> dict[str, pa.Array]:
+    """Each line's number of runs and its parity map."""
+    maps = _parity_maps(line, token, lines).view(np.int64)
+    return {"size": pa.array(np.bincount(line, minlength=lines))} | {
+        f"map{i}": pa.array(maps[:, i]) for i in range(MAP_WORDS)}
+
+
+def _run_columns(line: np.ndarray, token: np.ndarray, lines: int) -> dict[str, pa.Array]:
+    """Each line's whole set of runs."""
+    first = np.searchsorted(line, np.arange(lines + 1))
+    return {"runs": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(token.view(np.int64)))}
+
+
+def _described(wanted: np.ndarray, run: int, columns: Callable[[np.ndarray, np.ndarray, int], dict[str, pa.Array]]):
+    """The hash and the ``columns`` of the lines whose slots are set in the bits of ``wanted``."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
@@ -169,48 +182,47 @@ def _sets(wanted: np.ndarray, run: int):
                 line, token = line[order], token[order]
                 new = np.ones(len(line), bool)
                 new[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
-                line, token, lines = line[new], token[new], int(hit.sum())
-                ends = np.searchsorted(line, np.arange(lines), "right")
-                maps = _parity_maps(line, token, lines).view(np.int64)
-                yield pa.record_batch(
-                    [pa.array(row[hit]), pa.array(found.number[hit]),
-                     pa.array(np.diff(np.concatenate([[0], ends])), pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(token.view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(lines + 1) * MAP_WORDS, pa.int32()), pa.array(maps.reshape(-1)))],
-                    names=["row", "number", "size", "runs", "map"])
+                yield pa.RecordBatch.from_pydict(
+                    {"line": pa.array(found.hash[hit].view(np.int64))} | columns(line[new], token[new], int(hit.sum())))
 
-    return sets
+    return describe
 
 
 def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: float) -> DataFrame:
-    """``(a, b)`` pairs of different lines whose run sets are similar enough, each pair once."""
+    """``(a, b)`` pairs of different lines whose run sets are similar enough, each pair once.
+
+    Two lines meet at every rare run they share. Only the first meeting counts, and most others
+    are told by a run that both have among the few before; the rest fall to a ``distinct``.
+    """
     filed = lines.select("line", F.posexplode("tokens").alias("place", "token"))
     same = Window.partitionBy("token")
     shared = cut_lineage(
         filed.withColumns({"least": F.min("line").over(same), "most": F.max("line").over(same)})
         .filter(F.col("least") < F.col("most")).select("line", "token", "place").distinct())
-    wanted = cut_lineage(
-        lines.join(shared.select("line").distinct(), "line", "left_semi").groupBy("line")
-        .agg(F.min(F.struct("row", "number")).alias("at"), F.max("tokens").alias("tokens"))
-        .select("line", "at.row", "at.number", "tokens"))
-
-    slot = _slot(F.col("row"), F.col("number"))
-    sieve = np.frombuffer(slot_bits(wanted, slot, SIEVE), np.uint8)
-    found = texts.select("row", "text").mapInArrow(
-        _sets(sieve, run), "row long, number long, size int, runs array<long>, map array<long>")
-    words = [F.get("map", F.lit(i)).alias(f"map{i}") for i in range(MAP_WORDS)]
-    maps = found.select("row", "number", "size", *words).join(wanted, ["row", "number"]).drop("row", "number")
-    sets = found.select("row", "number", "runs").join(wanted.drop("tokens"), ["row", "number"])
-    met = shared.join(maps, "line")
+    places = cut_lineage(
+        lines.select("line", "row", "number").join(shared.select("line").distinct(), "line", "left_semi")
+        .groupBy("line").agg(F.min(F.struct("row", "number")).alias("at")).select("line", "at.row", "at.number"))
+
+    def described(wanted: DataFrame, columns: Callable, schema: str) -> DataFrame:
+        sieve = np.frombuffer(slot_bits(wanted, _slot(F.col("row"), F.col("number")), SIEVE), np.uint8)
+        return (texts.select("row", "text").mapInArrow(_described(sieve, run, columns), f"line long, {schema}")
+                .dropDuplicates(["line"]))
+
+    maps = described(places, _map_columns, ", ".join(["size long", *(f"map{i} long" for i in range(MAP_WORDS))]))
+    before = Window.partitionBy("line").orderBy("place").rowsBetween(-LOOK_BACK, -1)
+    met = shared.withColumn("before", F.collect_list("token").over(before)).join(maps, "line")
     a, b = met.alias("a"), met.alias("b")
     both = F.col("a.size") + F.col("b.size")
     least = F.ceil(F.lit(similarity / (1 + similarity)) * both - NEAR_ZERO)
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     differing = sum((F.bit_count(F.col(f"a.map{i}").bitwiseXOR(F.col(f"b.map{i}"))) for i in range(MAP_WORDS)), F.lit(0))
-    first = F.col("a.token") == F.get(F.array_intersect("a.tokens", "b.tokens"), F.lit(0))
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line"))
-                    & (rest >= least) & (differing <= both - 2 * least) & first)
-             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")))
+    pairs = cut_lineage(
+        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line"))
+               & (rest >= least) & (differing <= both - 2 * least) & ~F.arrays_overlap("a.before", "b.before"))
+        .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
+
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    sets = described(places.join(paired, "line", "left_semi"), _run_columns, "runs array<long>")
     shared_runs = F.size(F.array_intersect("runs_a", "runs_b"))
     return (pairs.join(sets.select(F.col("line").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(sets.select(F.col("line").alias("b"), F.col("runs").alias("runs_b")), "b")
