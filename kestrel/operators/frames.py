@@ -1,4 +1,4 @@
-"""Generic frame operators: projection, casts, key checks, ranking and cached reuse."""
+"""Generic frame operators: casts, ranking and cached reuse."""
 
 from __future__ import annotations
 
@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from kestrel.session import cut_lineage
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select the columns named by the keys of ``mapping``, renamed to its values, in order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place without failing on bad text.
 
@@ -33,11 +28,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns(out)
 
 
-def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop a row when any of ``keys`` is NULL."""
-    return df.dropna(how="any", subset=list(keys))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots when the input has fewer partitions than slots.
 

@@ -44,11 +44,6 @@ class Graph:
             raise ValueError(f"edges need columns {sorted(missing)}")
 
 
-def build_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
-    """Pair a vertex table and an edge table; referential integrity is not enforced."""
-    return Graph(vertices, edges)
-
-
 # --- derivation ------------------------------------------------------------------------------
 
 def station_vertices(trips: DataFrame) -> DataFrame:
@@ -57,15 +52,14 @@ def station_vertices(trips: DataFrame) -> DataFrame:
     Both ends of every trip are candidates. Per id the kept candidate is one with both
     coordinates if any, then the least name, then the least latitude and longitude
     (NULL coordinates last). The choice is a ``min`` over a struct, which Spark
-    aggregates partially in every task.
+    aggregates partially in every task. The trip log is read once.
     """
     ends = [("start_station_id", "start_station_name", "start_lat", "start_lng"),
             ("end_station_id", "end_station_name", "end_lat", "end_lng")]
-    cands = None
-    for sid, name, lat, lng in ends:
-        part = trips.select(F.col(sid).alias("id"), F.col(name).alias("name"),
-                            F.col(lat).alias("latitude"), F.col(lng).alias("longitude"))
-        cands = part if cands is None else cands.unionByName(part)
+    roles = F.array(*[F.struct(F.col(sid).alias("id"), F.col(name).alias("name"),
+                               F.col(lat).alias("latitude"), F.col(lng).alias("longitude"))
+                      for sid, name, lat, lng in ends])
+    cands = trips.select(F.explode(roles).alias("end")).select("end.*")
     cands = cands.filter(F.col("id").isNotNull() & F.col("name").isNotNull())
     key = F.struct(
         (F.col("latitude").isNull() | F.col("longitude").isNull()).alias("incomplete"),
@@ -137,7 +131,6 @@ def time_subgraph(g: Graph, start: str, end: str) -> Graph:
 
     A day-first date bound means midnight at the start of that day, so trips during the
     end day are left out. Edges with a NULL time are dropped; the vertices are unchanged.
-    The bounds are literals, so the filter can reach a partitioned scan.
     """
     lo = F.lit(parse_bound(start).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     hi = F.lit(parse_bound(end).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

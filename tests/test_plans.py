@@ -54,3 +54,8 @@ def test_scans_read_only_needed_columns(spark):
 def test_per_tag_top_k_limits_before_the_shuffle(spark):
     plan = _plan(rating_plans.tag_item_rankings(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_station_vertices_read_the_trip_log_once(spark):
+    plan = _plan(trip_plans.station_vertices(spark, tables_dir("sf0.001")))
+    assert plan.count("Location:") == 1
