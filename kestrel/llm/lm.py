@@ -1,26 +1,26 @@
 """Log-probabilities of whole texts under a backoff n-gram model learned from the same table.
 
-Word counts cover every word and stay distributed: each block of documents receives only the
-counts of the words it holds. Longer n-grams are modelled where they make up at least
-``SHARE`` of all training tokens, so there are at most ``1 / SHARE`` of each length however
-large the corpus is, and they travel to every task. Together they form a weighted automaton:
+The model holds every word and every longer n-gram seen at least ``LEAST`` times, so it grows
+with the corpus. No machine ever holds all of it: n-grams are counted in parts by their hash,
+and each block of documents receives only the counts and backoff weights of the n-grams it has.
 
-* a state is a remembered run of words, the root remembers none;
-* an arc reads a word that follows that run often, with its discounted probability;
-* a failure arc drops the oldest word, with the backoff weight of the run.
+A block and the parts exchange lists. The block sorts its distinct n-grams, so an answer is one
+number per n-gram in the same order and needs no keys. Three rounds make the scores:
 
-A text is read once from left to right. The state is carried along and the weights of the
-arcs taken add up. Many texts are read side by side, one word of each at a time.
+* blocks send their n-grams, and parts answer with the counts over the whole corpus;
+* for each n-gram one block adds its probability to the run of words before it, and parts
+  answer with the backoff weights of these runs;
+* blocks look up each word after the longest run known and add up the logarithms.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.frames import number_rows
@@ -28,12 +28,12 @@ from kestrel.llm.words import Words, hash_words, mix, runs, text_bytes
 from kestrel.session import work_dir
 
 ORDER = 3
-SHARE = 2e-5
+LEAST = 2
 PRIOR = 0.1
 DISCOUNT = 0.5
-BLOCK_BITS = 12
-STRETCH = 2048
-PENDING = 1 << 21
+BLOCK_BITS = 11
+PART_BYTES = 1 << 22
+SIZE_SHIFT = 40
 
 END = mix(np.array([5], np.uint64))[0]
 
@@ -49,233 +49,255 @@ def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def _sums(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return keys, np.bincount(where, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
+def _packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each block, with their number in its training texts."""
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """For each token the value of the one before it; before the first stands an end, as at the last."""
+    return np.roll(values, 1)
+
+
+class Grams(NamedTuple):
+    """The n-grams of one length in a block: distinct ``keys`` in order, and which one ends at each token.
+
+    ``whole`` tells where the n-gram lies within one text and the end before it.
+    """
+
+    keys: np.ndarray
+    at: np.ndarray
+    whole: np.ndarray
+
+
+def _grams(texts: pa.Array, order: int) -> tuple[list[Grams], np.ndarray]:
+    """The n-grams of every length up to ``order``, and where each text's tokens begin."""
+    tokens, first = _with_ends(hash_words(*text_bytes(texts)))
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    found = []
+    for size in range(1, order + 1):
+        whole = place >= size - 2
+        keys = runs(np.concatenate([np.full(size - 1, END), tokens]), size) if size > 1 else tokens
+        found.append(Grams(*np.unique(np.where(whole, keys, np.uint64(0)), return_inverse=True), whole))
+    return found, first
+
+
+def _slices(size: int, keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The parts that sorted keys fall into, each with its stretch of them."""
+    part = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield (size << SIZE_SHIFT) + int(part[a]), slice(a, b)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task block by block; a block's rows follow each other."""
+    held, current = [], None
     for batch in batches:
         block = batch.column("block").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if a == b:
                 continue
-            part = batch.slice(a, b - a)
-            tokens, first = _with_ends(hash_words(*text_bytes(part.column("text"))))
-            train = np.repeat(part.column("train").to_numpy(zero_copy_only=False), np.diff(first))
-            keys, counts = _sums([(tokens, train)])
-            yield pa.record_batch([pa.array(np.full(len(keys), block[a])), pa.array(keys.view(np.int64)),
-                                   pa.array(counts)], names=["block", "word", "n"])
+            if held and block[a] != current:
+                yield pa.Table.from_batches(held)
+                held = []
+            current = block[a]
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-def _kept(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which of the hashes are in the sorted array ``known``."""
-    if not len(known):
-        return np.zeros(len(hashes), bool)
-    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+COUNTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
+SEEN = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("seen", pa.binary()), ("own", pa.binary()),
+                  ("tokens", pa.int64()), ("words", pa.int64())])
+FOLLOWED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("found", pa.binary()),
+                      ("lower", pa.binary())])
+WEIGHTS = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("weight", pa.binary())])
 
 
-def _count_grams(known: np.ndarray, size: int):
-    """Count the runs of ``size`` tokens both of whose shorter runs are in ``known``."""
+def _count(order: int, bits: int):
+    """Each block's distinct n-grams, with their number in its training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            tokens, first = _with_ends(hash_words(*text_bytes(batch.column("text"))))
-            tokens = np.concatenate([[END], tokens])
-            ok = _kept(runs(tokens, size - 1) if size > 2 else tokens, known)
-            at = np.flatnonzero(ok[:-1] & ok[1:])
-            text = np.searchsorted(first, at, "right")
-            at = at[at + size - 1 <= first[np.minimum(text, len(first) - 1)]]
-            grams = np.stack([tokens[at + j] for j in range(size)]).view(np.int64)
-            keys, index, n = np.unique(runs(tokens, size)[at], return_index=True, return_counts=True)
-            parts.append((keys, n, grams[:, index]))
-            held += len(keys)
-            if held > PENDING:
-                yield from _gram_rows(parts)
-                parts, held = [], 0
-        yield from _gram_rows(parts)
+        for table in _whole_blocks(batches):
+            grams, first = _grams(table["text"].combine_chunks(), order)
+            train, block = np.repeat(table["train"].to_numpy(), np.diff(first)), table["block"][0].as_py()
+            for size, found in enumerate(grams, 1):
+                n = np.bincount(found.at, train & found.whole, len(found.keys)).astype(np.int64)
+                yield from _rows([(part, block, _packed_keys(found.keys[s]), _packed(n[s]))
+                                  for part, s in _slices(size, found.keys, bits)], COUNTED).to_batches()
 
     return count
 
 
-def _gram_rows(parts: list) -> Iterator[pa.RecordBatch]:
-    if parts:
-        keys, n = _sums([p[:2] for p in parts])
-        every = np.concatenate([p[0] for p in parts])
-        order = np.argsort(every, kind="stable")
-        grams = np.concatenate([p[2] for p in parts], axis=1)[:, order[np.searchsorted(every[order], keys)]]
-        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n), pa.array(list(grams.T), pa.list_(pa.int64()))],
-                              names=["gram", "n", "words"])
-
-
-class Automaton:
-    """States, arcs and failure arcs of the model; word probabilities come with each block."""
-
-    def __init__(self, counts: dict[tuple[int, ...], int], total: int, distinct: int, order: int) -> None:
-        """``counts`` has the frequent n-grams of every length, as tuples of word hashes."""
-        self.total, self.distinct = total, distinct
-        self.words = np.array(sorted(g[0] for g in counts if len(g) == 1), np.int64)
-        index = {w: i for i, w in enumerate(self.words.tolist())}
-        states = {(): 0}
-        for gram in sorted((g for g in counts if len(g) < order), key=len):
-            states[gram] = len(states)
-        self.fail = np.array([states[g[1:]] for g in states], np.int64)
-        self.start = states.get((int(END.view(np.int64)),), 0)
-        self.of_word = np.array([states.get((w,), 0) for w in self.words.tolist()], np.int64)
-
-        weight = np.zeros(len(states))
-        found: dict[tuple[int, ...], float] = {}
-
-        def probability(history: tuple[int, ...], word: int) -> float:
-            if not history:
-                return float(self.word_probability(counts[(word,)]))
-            if (*history, word) in found:
-                return found[(*history, word)]
-            return 10 ** weight[states[history]] * probability(history[1:], word)
-
-        for size in range(2, order + 1):
-            following: dict[tuple[int, ...], list[int]] = {}
-            for gram in counts:
-                if len(gram) == size:
-                    following.setdefault(gram[:-1], []).append(gram[-1])
-            for history, after in following.items():
-                lower = sum(probability(history[1:], w) for w in after)
-                for w in after:
-                    found[(*history, w)] = (counts[(*history, w)] - DISCOUNT) / counts[history]
-                left = 1 - sum(found[(*history, w)] for w in after)
-                weight[states[history]] = np.log10(left / (1 - lower))
-        self.weight = weight
-
-        arcs = []
-        for gram, p in found.items():
-            to = gram[-(order - 1):]
-            while to not in states:
-                to = to[1:]
-            arcs.append(((states[gram[:-1]] << 32) | index[gram[-1]], np.log10(p), states[to]))
-        arcs.sort()
-        self.arcs = np.array([a[0] for a in arcs] + [np.iinfo(np.int64).max], np.int64)
-        self.arc_weight = np.array([a[1] for a in arcs] + [0.0])
-        self.arc_to = np.array([a[2] for a in arcs] + [0], np.int64)
-
-    def word_probability(self, count: np.ndarray | int) -> np.ndarray | float:
-        """The smoothed probability of a word seen ``count`` times in training."""
+def _joined(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys' number for every key of a part's lists, where each list begins, and the keys' first places."""
+    lists = [_unpacked_keys(k) for k in group["keys"].to_pylist()]
+    keys, at = np.unique(np.concatenate(lists), return_inverse=True)
+    one = np.zeros(len(keys), np.int64)
+    one[at] = np.arange(len(at))
+    return at, np.cumsum([0, *map(len, lists)]), one
+
+
+def _sum_part(least: int):
+    """Answer each block's list with counts over all blocks; 0 for a longer n-gram that is too rare.
+
+    ``own`` marks every n-gram in one of the lists that have it.
+    """
+    def total(group: pa.Table) -> pa.Table:
+        at, cuts, one = _joined(group)
+        n = np.concatenate([_unpacked(x, np.int64) for x in group["n"].to_pylist()])
+        sums = np.zeros(len(one), np.int64)
+        np.add.at(sums, at, n)
+        size = group["part"][0].as_py() >> SIZE_SHIFT
+        if size > 1:
+            sums[sums < least] = 0
+        seen, own = sums[at], np.zeros(len(at), bool)
+        own[one] = sums > 0
+        return _rows([(part, block, _packed(seen[a:b]), np.packbits(own[a:b]).tobytes(),
+                       int(seen[a:b][own[a:b]].sum()) if size == 1 else 0, int(own[a:b].sum()) if size == 1 else 0)
+                      for part, block, a, b in zip(group["part"].to_pylist(), group["block"].to_pylist(),
+                                                   cuts[:-1], cuts[1:], strict=True)], SEEN)
+
+    return total
+
+
+def _weigh_part(group: pa.Table) -> pa.Table:
+    """Answer each block's list of runs with their backoff weights, as log10."""
+    at, cuts, one = _joined(group)
+    found, lower = (np.bincount(at, np.concatenate([_unpacked(x, np.float64) for x in group[c].to_pylist()]), len(one))
+                    for c in ("found", "lower"))
+    weight = np.log10((1 - found) / (1 - lower)).astype(np.float32)[at]
+    return _rows([(part, block, _packed(weight[a:b])) for part, block, a, b in
+                  zip(group["part"].to_pylist(), group["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True)], WEIGHTS)
+
+
+def _answers(rows: pa.Table, column: str, kind: type, sizes: list[int]) -> list[np.ndarray]:
+    """The answers to a block's lists, one array for each length of n-gram."""
+    rows = rows.filter(rows[column].is_valid()).sort_by("part")
+    parts = [_unpacked(x, kind) for x in rows[column].to_pylist()]
+    return np.split(np.concatenate([np.zeros(0, kind), *parts]), np.cumsum(sizes)[:-1])
+
+
+class Model(NamedTuple):
+    """What all blocks need to know of the training texts."""
+
+    total: int
+    distinct: int
+    order: int
+    least: int
+
+    def word_probability(self, count: np.ndarray) -> np.ndarray:
+        """The smoothed probability of words seen ``count`` times in training."""
         return (count + PRIOR) / (self.total + PRIOR * (self.distinct + 1))
 
-    def step(self, state: np.ndarray, word: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one word in each state: the weights of the arcs taken and the states reached.
+    def follow(self, bits: int):
+        """Add up, for each run of words in a block, the probabilities of what is known to follow it.
 
-        ``word`` is the word's place among the frequent ones, or -1; ``base`` its own log-probability.
+        ``lower`` has the same words' probabilities after the run without its first word. Each
+        n-gram counts in the one block that owns it.
         """
-        weights = np.zeros(len(state))
-        reached = np.where(word >= 0, self.of_word[word] if len(self.words) else 0, 0)
-        open_ = np.flatnonzero(state > 0)
-        root = state == 0
-        while len(open_):
-            key = np.where(word[open_] >= 0, (state[open_] << 32) | np.maximum(word[open_], 0), -1)
-            at = np.searchsorted(self.arcs, key)
-            hit = self.arcs[at] == key
-            taken = open_[hit]
-            weights[taken] += self.arc_weight[at[hit]]
-            reached[taken] = self.arc_to[at[hit]]
-            open_ = open_[~hit]
-            weights[open_] += self.weight[state[open_]]
-            state[open_] = self.fail[state[open_]]
-            root[open_[state[open_] == 0]] = True
-            open_ = open_[state[open_] > 0]
-        weights[root] += base[root]
-        return weights, reached
-
-    def read(self, words: np.ndarray, base: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
-        """The log-probability of each text.
-
-        A state depends on the last ``order - 1`` words alone. So a long text is read in
-        stretches side by side, each after the few words before it.
-        """
-        sizes = np.diff(first)
-        stretches = -(-sizes // STRETCH)
-        text = np.repeat(np.arange(len(sizes)), stretches)
-        number = np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-        begin = first[text] + number * STRETCH
-        end = np.minimum(begin + STRETCH, first[text + 1])
-        longest = np.argsort(begin - end, kind="stable")
-        text, number, begin, end = text[longest], number[longest], begin[longest], end[longest]
-        state = np.full(len(text), self.start)
-        for back in range(order - 1, 0, -1):
-            later = np.flatnonzero(number > 0)
-            if back == order - 1:
-                state[later] = 0
-            state[later] = self.step(state[later], words[begin[later] - back], base[begin[later] - back])[1]
-        scores = np.zeros(len(text))
-        lengths = end - begin
-        for step in range(int(lengths.max(initial=0))):
-            n = int(np.searchsorted(-lengths, -step, "left"))
-            at = begin[:n] + step
-            weights, state = self.step(state[:n], words[at], base[at])
-            scores[:n] += weights
-        return np.bincount(text, scores, len(sizes))
-
-
-def _learn(texts: DataFrame, words: DataFrame, order: int, share: float) -> Automaton:
-    """Count the frequent n-grams, each length among runs whose parts are frequent."""
-    size = words.agg(F.sum("n"), F.count_if("first")).first()
-    total, distinct = size[0] or 0, size[1]
-    least = max(2, share * total)
-    counts = {(r.word,): r.seen for r in
-              words.filter(F.col("first") & (F.col("seen") >= least)).select("word", "seen").collect()}
-    known = np.sort(np.array([g[0] for g in counts], np.int64).view(np.uint64))
-    for length in range(2, order + 1):
-        if not len(known):
-            break
-        rows = (texts.filter("train").select("text")
-                .mapInArrow(_count_grams(known, length), "gram long, n long, words array<long>")
-                .groupBy("gram").agg(F.sum("n").alias("n"), F.min("words").alias("words"))
-                .filter(F.col("n") >= least).collect())
-        counts |= {tuple(r.words): r.n for r in rows}
-        known = np.sort(np.array([r.gram for r in rows], np.int64).view(np.uint64))
-    return Automaton(counts, total, distinct, order)
+        def follow(part: pa.Table, answers: pa.Table) -> pa.Table:
+            grams, _ = _grams(part["text"].combine_chunks(), self.order)
+            seen = _answers(answers, "seen", np.int64, [len(g.keys) for g in grams])
+            answers, own = answers.sort_by("part"), []
+            for bits_, data in zip(answers["own"].to_pylist(), answers["seen"].to_pylist(), strict=True):
+                own.append(np.unpackbits(np.frombuffer(bits_, np.uint8), count=len(data) // 8).astype(bool))
+            own = np.split(np.concatenate(own), np.cumsum([len(g.keys) for g in grams])[:-1])
+            count = [s[g.at] for s, g in zip(seen, grams, strict=True)]
+            rows, block = [], part["block"][0].as_py()
+            for size in range(1, self.order):
+                history, longer = grams[size - 1], grams[size]
+                last = np.zeros(len(longer.keys), np.int64)
+                last[longer.at] = np.arange(len(longer.at))
+                at = last[own[size]]
+                found = (count[size][at] - DISCOUNT) / _before(count[size - 1])[at]
+                lower = (self.word_probability(count[0][at]) if size == 1 else
+                         (count[size - 1][at] - DISCOUNT) / _before(count[size - 2])[at])
+                run = _before(history.at)[at]
+                kept = seen[size - 1] >= self.least
+                keys = history.keys[kept]
+                found, lower = (np.bincount(run, p, len(kept))[kept] for p in (found, lower))
+                rows += [(p, block, _packed_keys(keys[s]), _packed(found[s]), _packed(lower[s]))
+                         for p, s in _slices(size, keys, bits)]
+            return _rows(rows, FOLLOWED)
+
+        return follow
+
+    def score(self, part: pa.Table, answers: pa.Table) -> pa.Table:
+        """Score a block's texts."""
+        grams, first = _grams(part["text"].combine_chunks(), self.order)
+        seen = _answers(answers, "seen", np.int64, [len(g.keys) for g in grams])
+        kept = [s >= self.least for s in seen[:-1]]
+        weights = _answers(answers, "weight", np.float32, [int(k.sum()) for k in kept])
+        count = [s[g.at] for s, g in zip(seen, grams, strict=True)]
+        base = np.log10(self.word_probability(count[0]))
+        scores, open_ = np.zeros(len(base)), np.ones(len(base), bool)
+        for size in range(self.order, 1, -1):
+            known = open_ & (count[size - 1] > 0)
+            scores[known] += np.log10((count[size - 1][known] - DISCOUNT) / _before(count[size - 2])[known])
+            open_ &= ~known
+            weight = np.zeros(len(kept[size - 2]))
+            weight[kept[size - 2]] = weights[size - 2]
+            back = open_ & grams[size - 1].whole
+            scores[back] += _before(weight[grams[size - 2].at])[back]
+        scores[open_] += base[open_]
+        return pa.Table.from_arrays([
+            part["doc_id"], pa.array(~part["train"].to_numpy()), pa.array(np.diff(first)),
+            pa.array(np.add.reduceat(count[0] > 0, first[:-1], dtype=np.int64)),
+            pa.array(np.full(len(first) - 1, self.total)), pa.array(np.add.reduceat(base, first[:-1])),
+            pa.array(np.add.reduceat(scores, first[:-1]))],
+            names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text",
-                order: int = ORDER, share: float = SHARE) -> DataFrame:
+                order: int = ORDER, least: int = LEAST) -> DataFrame:
     """Score every text of the stored table ``docs``; learn from the rows that are not ``held_out``.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``. Tokens
     are the words and one end. ``base_score`` adds up the words' own smoothed log10
-    probabilities, ``score`` is the model's. A null text is empty: its end is its only token.
-    A row whose ``held_out`` is null is learned from. Repeated rows count and are scored each.
+    probabilities, ``score`` is the model's, which knows n-grams of up to ``order`` words seen
+    ``least`` times or more. A null text is empty: its end is its only token. A row whose
+    ``held_out`` is null is learned from. Repeated rows count and are scored each.
     """
+    spark = docs.sparkSession
     texts = (number_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                                      F.coalesce(~held_out, F.lit(True)).alias("train")), "row")
              .select("doc_id", "text", "train", F.shiftright("row", BLOCK_BITS).alias("block")))
-    same = Window.partitionBy("word")
-    path = work_dir(docs.sparkSession, "word-counts")
-    (texts.select("block", "text", "train").mapInArrow(_count_words, "block long, word long, n long")
-     .select("*", F.sum("n").over(same).alias("seen"), F.row_number().over(same.orderBy("block")).alias("place"))
-     .select("block", "word", "n", "seen", ((F.col("place") == 1) & (F.col("seen") > 0)).alias("first"))
-     .write.parquet(path))
-    words = docs.sparkSession.read.parquet(path)
-    model = _learn(texts, words, order, share)
-    schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                        ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
-                        ("score", pa.float64())])
-
-    def score(part: pa.Table, counted: pa.Table) -> pa.Table:
-        tokens, first = _with_ends(hash_words(*text_bytes(part["text"].combine_chunks())))
-        keys = counted["word"].to_numpy()
-        sort = np.argsort(keys)
-        keys, counts = keys[sort], counted["seen"].to_numpy()[sort]
-        at = np.searchsorted(keys, tokens.view(np.int64))
-        frequent = np.searchsorted(model.words, keys)
-        frequent[~_kept(keys, model.words)] = -1
-        base = np.log10(model.word_probability(counts))[at]
-        return pa.Table.from_arrays([
-            part["doc_id"], pa.array(~part["train"].to_numpy()), pa.array(np.diff(first)),
-            pa.array(np.add.reduceat(counts[at] > 0, first[:-1], dtype=np.int64)),
-            pa.array(np.full(len(first) - 1, model.total)), pa.array(np.add.reduceat(base, first[:-1])),
-            pa.array(model.read(frequent[at], base, first, order))], schema=schema)
+    bits = ((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES).bit_length()
 
-    return (texts.groupBy("block").cogroup(words.select("block", "word", "seen").groupBy("block"))
-            .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                 "train_tokens long, base_score double, score double"))
+    path = work_dir(spark, "gram-counts")
+    (texts.select("block", "text", "train")
+     .mapInArrow(_count(order, bits), "part long, block long, keys binary, n binary")
+     .groupBy("part").applyInArrow(_sum_part(least), "part long, block long, seen binary, own binary, tokens long, words long")
+     .write.parquet(path))
+    seen = spark.read.parquet(path)
+    size = seen.agg(F.sum("tokens"), F.sum("words")).first()
+    model = Model(size[0] or 0, size[1] or 0, order, least)
+
+    weights = (texts.select("block", "text").groupBy("block")
+               .cogroup(seen.select("part", "block", "seen", "own").groupBy("block"))
+               .applyInArrow(model.follow(bits), "part long, block long, keys binary, found binary, lower binary")
+               .groupBy("part").applyInArrow(_weigh_part, "part long, block long, weight binary"))
+    answers = seen.select("part", "block", "seen").unionByName(weights, allowMissingColumns=True)
+    return (texts.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(lambda part, found: model.score(part, found), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                       "train_tokens long, base_score double, score double"))

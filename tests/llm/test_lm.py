@@ -1,4 +1,4 @@
-"""The automaton against a plain recursive backoff model that reads one word at a time."""
+"""Scores against a plain recursive backoff model that reads one word at a time."""
 
 from __future__ import annotations
 
@@ -25,9 +25,9 @@ def tokens(text: str | None) -> list[str]:
 
 
 class SlowModel:
-    """Backoff with absolute discounting over the n-grams that are frequent enough."""
+    """Backoff with absolute discounting over the n-grams seen at least ``least`` times."""
 
-    def __init__(self, texts: list, order: int, share: float) -> None:
+    def __init__(self, texts: list, order: int, least: int = 2) -> None:
         self.order = order
         self.count = Counter()
         for text in texts:
@@ -37,7 +37,6 @@ class SlowModel:
                 self.count.update(tuple(line[i:i + k]) for i in range(len(line) - k + 1))
         self.total = sum(n for g, n in self.count.items() if len(g) == 1)
         self.distinct = sum(len(g) == 1 for g in self.count)
-        least = max(2, share * self.total)
         self.kept = {g for g, n in self.count.items() if len(g) == 1 and n >= least}
         for k in range(2, order + 1):
             self.kept |= {g for g, n in self.count.items()
@@ -63,15 +62,16 @@ class SlowModel:
                    for i in range(1, len(line)))
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_scores_match_the_plain_model(spark, scratch, monkeypatch, order):
-    monkeypatch.setattr(lm, "STRETCH", 7)
+@pytest.mark.parametrize(("order", "least"), [(2, 2), (3, 2), (3, 6), (4, 3)])
+def test_scores_match_the_plain_model(spark, scratch, monkeypatch, order, least):
+    monkeypatch.setattr(lm, "BLOCK_BITS", 3)
+    monkeypatch.setattr(lm, "PART_BYTES", 300)
     rng = random.Random(order)
     rows = [(i, " ".join(rng.choices(["a", "B", "c c", "d e f", "é", f"x{i}"], k=rng.randint(0, 25)))) for i in range(60)]
     rows.append((60, None))
-    got = lm.score_texts(stored(spark, scratch, rows, "doc_id long, text string"), held_out(), order=order, share=0.01)
+    got = lm.score_texts(stored(spark, scratch, rows, "doc_id long, text string"), held_out(), order=order, least=least)
     training = [t for i, t in rows if zlib.crc32(str(i).encode()) % 10]
-    model = SlowModel(training, order, 0.01)
+    model = SlowModel(training, order, least)
     assert any(len(g) == order for g in model.kept)
     texts = dict(rows)
     found = got.collect()
@@ -85,6 +85,14 @@ def test_scores_match_the_plain_model(spark, scratch, monkeypatch, order):
         assert r.score == pytest.approx(model.score(texts[r.doc_id]))
 
 
+def test_a_rare_pair_counts_in_a_large_corpus(spark, scratch):
+    rows = [(i, "much the same " * 3000) for i in range(30)] + [(i, "seldom met") for i in range(100, 104)]
+    got = lm.score_texts(stored(spark, scratch, rows, "doc_id long, text string"), F.lit(False)).collect()
+    model = SlowModel([t for _, t in rows], 3)
+    assert model.total > 250_000
+    assert [r.score for r in got if r.doc_id >= 100] == pytest.approx([model.score("seldom met")] * 4)
+
+
 def test_odd_rows(spark, scratch):
     docs = odd_documents(spark, scratch)
     got = lm.score_texts(docs, held_out()).collect()
