@@ -74,14 +74,17 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with those of its lines that an earlier line matches, and how many lines they match."""
+    """Every document with those of its lines that another line matches, their classes and links.
+
+    ``links`` adds up the lines' links; ``removed_lines`` counts those that an earlier line matches.
+    """
     docs = read_documents(spark, tables_dir)
-    found = (lines.repeated_lines(docs).groupBy("row")
-             .agg(F.array_sort(F.collect_list(F.struct("number", "match_id", "match_number", "links"))).alias("removed")))
+    found = (lines.linked_lines(docs).groupBy("row")
+             .agg(F.count("match_number").alias("removed_lines"), F.sum("links").alias("links"),
+                  F.array_sort(F.collect_list(F.struct("number", "class_id", "links", "match_id", "match_number"))).alias("lines")))
     return (number_rows(docs.select("doc_id"), "row").join(found, "row", "left")
-            .select("doc_id", F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"),
-                    F.coalesce(F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.links), F.lit(0)).alias("links"),
-                    "removed"))
+            .select("doc_id", F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"),
+                    F.coalesce("links", F.lit(0)).alias("links"), "lines"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

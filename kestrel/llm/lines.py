@@ -230,16 +230,17 @@ def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: f
             .select("a", "b"))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN,
-                   similarity: float = SIMILARITY) -> DataFrame:
-    """``(row, number, match_id, match_number, links)``: the lines of ``docs`` that an earlier line matches.
-
-    ``docs`` is a stored table. Lines end at ``\\n``; ``number`` counts them from 0. Earlier
-    means a smaller doc_id (null after all others), then the table's order, then the line's
-    number. The match is the earliest one; ``links`` counts the different lines the line is
-    similar to. Letter case (A-Z) and the kind and amount of white space don't count, and a
-    line without words matches nothing. ``row`` is as :func:`kestrel.llm.frames.number_rows`
-    gives it. Other columns are not read.
+def linked_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN,
+                 similarity: float = SIMILARITY) -> DataFrame:
+    """``(row, number, class_id, links, match_id, match_number)``: the lines of ``docs`` that another line matches.
+
+    ``docs`` is a stored table. Lines end at ``\\n``; ``number`` counts them from 0. Equal lines
+    share a ``class_id``, and ``links`` counts the other classes that theirs is similar to, so a
+    line not returned is alone in its class and has no links. The match is the earliest line
+    that matches, null where none is earlier. Earlier means a smaller doc_id (null after all
+    others), then the table's order, then the line's number. Letter case (A-Z) and the kind and
+    amount of white space don't count, and a line without words matches nothing. ``row`` is as
+    :func:`kestrel.llm.frames.number_rows` gives it. Other columns are not read.
     """
     texts = number_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "row")
     path = work_dir(docs.sparkSession, "lines")
@@ -254,12 +255,20 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked = (both.join(one.select(F.col("line").alias("b"), "first"), "b")
               .groupBy(F.col("a").alias("line")).agg(F.min("first").alias("other"), F.count(F.lit(1)).alias("links")))
     matched = (one.join(linked, "line", "left")
-               .filter((F.col("copies") > 1) | (F.col("other") < F.col("first")))
+               .filter((F.col("copies") > 1) | F.col("other").isNotNull())
                .select("line", F.least("first", "other").alias("earliest"),
                        F.coalesce("links", F.lit(0)).alias("links")))
-    return (lines.select("line", "at").join(matched, "line").filter(F.col("at") > F.col("earliest"))
-            .select("at.row", "at.number", F.col("earliest.doc_id").alias("match_id"),
-                    F.col("earliest.number").alias("match_number"), "links"))
+    later = F.col("at") > F.col("earliest")
+    return (lines.select("line", "at").join(matched, "line")
+            .select("at.row", "at.number", F.col("line").alias("class_id"), "links",
+                    F.when(later, F.col("earliest.doc_id")).alias("match_id"),
+                    F.when(later, F.col("earliest.number")).alias("match_number")))
+
+
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN,
+                   similarity: float = SIMILARITY) -> DataFrame:
+    """Those of :func:`linked_lines` that an earlier line matches."""
+    return linked_lines(docs, doc_id, text, run, similarity).filter(F.col("match_number").isNotNull())
 
 
 def _without(text: str | None, numbers: np.ndarray | None) -> str | None:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from kestrel.llm import jobs
 from kestrel.llm.frames import number_rows
-from kestrel.llm.lines import repeated_lines, without_repeated_lines
+from kestrel.llm.lines import linked_lines, repeated_lines, without_repeated_lines
 from tests.llm.cases import odd_documents, stored
 
 
@@ -62,6 +64,30 @@ def test_matches_equal_all_pairs(spark, scratch, seed):
         assert r.text == "\n".join(kept)
 
 
+def test_classes_and_links_equal_all_pairs(spark, scratch):
+    rows = near_lines(3)
+    docs = stored(spark, scratch, rows, "doc_id long, text string")
+    ids = {r.row: r.doc_id for r in number_rows(docs, "row").collect()}
+    texts = {(d, n): " ".join(line.lower().split()) for d, t in rows for n, line in enumerate(t.split("\n")) if line}
+    sets = {line: runs(line) for line in texts.values()}
+    links = {a: sum(a != b and len(x & y) >= 0.8 * len(x | y) - 1e-9 for b, y in sets.items()) for a, x in sets.items()}
+    copies = Counter(texts.values())
+    got = {(ids[r.row], r.number): r for r in linked_lines(docs).collect()}
+    assert {at: r.links for at, r in got.items()} == {
+        at: links[line] for at, line in texts.items() if links[line] or copies[line] > 1}
+    classes = {(texts[at], r.class_id) for at, r in got.items()}
+    assert len(classes) == len({line for line, _ in classes}) == len({c for _, c in classes})
+
+
+def test_kept_lines_show_their_links(spark, scratch):
+    words = [f"w{i}" for i in range(25)]
+    rows = [(1, " ".join(["new", "start", *words[2:]])), (2, " ".join([*words[:-2], "new", "end"])), (3, " ".join(words)), (4, "alone")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.repeated_lines(spark, scratch).collect()}
+    assert {i: (r.removed_lines, r.links) for i, r in got.items()} == {1: (0, 1), 2: (0, 1), 3: (1, 2), 4: (0, 0)}
+    assert len({got[i].lines[0].class_id for i in (1, 2, 3)}) == 3
+
+
 def test_odd_rows(spark, scratch):
     docs = odd_documents(spark, scratch)
     cleaned = without_repeated_lines(docs)
