@@ -37,17 +37,18 @@ def encoder(path: str) -> tiktoken.Encoding:
     """A fast encoder for a byte-level BPE file of the ``tokenizers`` library; its ids are the same.
 
     The file writes each byte as one printable character: itself, or the next free one from
-    256 on. Ids rise in the order of the merges. Strings of special tokens are ordinary text.
+    256 on. Ids rise in the order of the merges. The file's added tokens have
+    their own ids where a text holds them, if they are allowed when encoding.
     """
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in stored["added_tokens"]}
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i
              for token, i in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class OpenSequences:
@@ -101,12 +102,12 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer:
                         ("sequence", pa.int64()), ("offset", pa.int64())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequences = encoder(path).encode_ordinary, OpenSequences(size, most_open)
+        encode, sequences = encoder(path).encode, OpenSequences(size, most_open)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part, rows = batch.slice(at, ROWS), []
                 for name, value, task in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    ids = np.array([*encode(value or ""), end], "<u4")
+                    ids = np.array([*encode(value or "", allowed_special="all"), end], "<u4")
                     cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                     rows += [(name, piece, a, b - a, ids[a:b].tobytes(), task)
                              for piece, (a, b) in enumerate(pairwise(cuts))]

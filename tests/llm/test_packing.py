@@ -14,9 +14,7 @@ from tests.llm.cases import odd_documents, stored
 
 @cache
 def library() -> Tokenizer:
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def library_ids(text: str | None) -> list[int]:
@@ -50,6 +48,7 @@ def test_round_trip(spark, scratch):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(["one", "Two's", "три", "4567", "\n\n", "five!"], k=rng.randint(0, 300))))
             for i in range(80)]
+    rows.append((80, "a<|endoftext|>b"))
     docs = stored(spark, scratch, rows, "doc_id long, text string")
     got = pack(docs, size=64, most_open=10).collect()
     check(docs, got, 64)
@@ -68,7 +67,7 @@ def test_ids_equal_the_library(spark):
     parts = [" ", "  ", "\n", "\x1c", "\x85", " ", "'ll", "'S", "a", "Ж", "中", "٣", "1", "\U0001f600", "<|endoftext|>", "_"]
     for _ in range(500):
         text = "".join(rng.choices(parts, k=12))
-        assert [*encoder(default_tokenizer()).encode_ordinary(text), 0] == library_ids(text)
+        assert [*encoder(default_tokenizer()).encode(text, allowed_special="all"), 0] == library_ids(text)
 
 
 def test_the_fullest_fitting_sequence_takes_a_piece():
