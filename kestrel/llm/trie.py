@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.turns import content_digest, in_batches, rows_of
+from kestrel.llm.turns import content_digest, in_batches, joined_digests, rows_of
 from kestrel.session import cut_lineage
 
 ROOT = bytes(16)
@@ -121,19 +121,6 @@ def maybe_shared(nodes: DataFrame, most: int = MOST_COUNTERS) -> partial:
     return shared
 
 
-def _join_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest of each node's list of ids, from pieces of the list in order."""
-    def digests() -> Iterator[tuple]:
-        for node, pieces in groupby(rows_of(batches), key=itemgetter(0)):
-            found, comma = hashlib.sha256(), ""
-            for _, _, ids in pieces:
-                found.update((comma + ids).encode())
-                comma = ","
-            yield node, found.hexdigest()
-
-    yield from in_batches(digests(), pa.schema([("node", pa.binary()), ("ends_sha256", pa.string())]))
-
-
 def _ends(rows: DataFrame) -> DataFrame:
     """``(node, ends_sha256)`` of all nodes where conversations end.
 
@@ -141,8 +128,7 @@ def _ends(rows: DataFrame) -> DataFrame:
     """
     pieces = (rows.filter("last").groupBy("node", F.shiftright("conv_id", IDS_BITS).alias("piece"))
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string")), ",").alias("ids")))
-    return (pieces.repartition("node").sortWithinPartitions("node", "piece")
-            .mapInArrow(_join_ids, "node binary, ends_sha256 string"))
+    return joined_digests(pieces.repartition("node").sortWithinPartitions("node", "piece"), "node", "ids", ",", "ends_sha256")
 
 
 def _digest(text: Column) -> Column:
