@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import dedup, language, lines, lm, packing, shards, simhash, tiling, warc
+from kestrel.llm import dedup, language, licences, lines, lm, packing, shards, simhash, tiling, warc
 from kestrel.llm.frames import number_rows, read_documents
 from kestrel.session import work_dir
 from kestrel.sources.tables import table_path
@@ -96,3 +96,20 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of every document under a model learned from nine tenths of them."""
     docs = read_documents(spark, tables_dir)
     return lm.score_texts(docs, id_remainder(F.col("doc_id"), 10) == 0)
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licences that it names, where their plain names stand, and all labels.
+
+    ``score`` tells how much there is of the notice that is most complete; 0 if there is none.
+    """
+    names = F.filter("found", lambda n: n.notice < len(licences.NAMES))
+    starts = F.transform(names, lambda n: n.start)
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n.label))), ",")
+
+    return licences.find_licences(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda n: n.share)), F.lit(0.0)).alias("score"))
