@@ -220,6 +220,24 @@ def tag_mean_rating(t: RatingTables) -> DataFrame:
     return per_tag.select("tag", "num_ratings", (F.col("rating_sum") / F.col("num_ratings")).alias("avg_rating"))
 
 
+def tag_ratings_by_audience(t: RatingTables) -> DataFrame:
+    """``(attribute, value, tag, num_ratings, avg_rating)``: how each part of the audience rates every tag.
+
+    ``attribute`` is ``gender``, ``age`` or ``occupation`` and ``value`` the raters' value of it as text. A
+    fact counts once per element of its tag array, so for every attribute the counts of a tag
+    add up to those of :func:`tag_mean_rating`. Ratings are read once and summed per movie and kind
+    of rater, then per tag; what the three attributes share out is that small table.
+    """
+    kind = ["gender", "age", "occupation"]
+    per_item = (t.ratings.select("user_id", "item_id", "rating").join(t.raters.select("user_id", *kind), "user_id")
+                .groupBy("item_id", *kind).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    per_tag = per_item.join(_item_tag_elements(t.movies), "item_id").groupBy("tag", *kind).agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"))
+    parts = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in kind])
+    return (per_tag.select("tag", "n", "s", F.inline(parts)).groupBy("attribute", "value", "tag")
+            .agg(F.sum("n").alias("num_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")))
+
+
 def top_tags(t: RatingTables, k: int | None = 10) -> DataFrame:
     """The ``k`` tags with the highest plain mean over all their ratings, ties by tag."""
     order = [F.col("avg_rating").desc(), F.col("tag").asc()]

@@ -8,8 +8,14 @@ over tables of the same names; the tests run them on DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.functions import parse_bound
+from kestrel.operators import audiences, prediction
 from kestrel.operators import ratings as ops
 from kestrel.session import work_dir
 from kestrel.sources import read_table
@@ -28,6 +34,9 @@ def load_raw(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") ->
     return ops.RatingTables(files["movies"], files["raters"], files["ratings"])
 
 
+log = logging.getLogger(__name__)
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -166,6 +175,31 @@ def tag_monthly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tag_monthly_ratings(load(spark, tables_dir))
 
 
+def tag_ratings_by_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each gender, age band and occupation rates every genre."""
+    return ops.tag_ratings_by_audience(load(spark, tables_dir))
+
+
+def similar_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every movie, the movies liked by the most similar audience."""
+    return audiences.similar_items(load(spark, tables_dir), k)
+
+
+def rating_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Learn from the ratings before ``cutoff`` (UTC) and predict every pair rated from then on.
+
+    Writes the tables ``predictions``, which is returned, and ``errors``, which holds the error of the
+    model beside that of the movie means; both errors are also logged.
+    """
+    out = out_dir or work_dir(spark, "rating_backtest")
+    since = int(parse_bound(cutoff).replace(tzinfo=dt.timezone.utc).timestamp())
+    predictions, errors = prediction.backtest(ops.rating_facts(load(spark, tables_dir)), F.timestamp_seconds(F.lit(since)))
+    for r in _written(errors, f"{out}/errors").collect():
+        log.info("%s: error %.4f over %d later ratings", r.method, r.rmse or 0.0, r.ratings)
+    return _written(predictions, f"{out}/predictions")
+
+
 # --- the same results in SQL ----------------------------------------------------------------------
 
 FACTS_SQL = """
@@ -320,3 +354,24 @@ SELECT tag, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch(rated_
        count(*) AS num_ratings, avg(rating) AS avg_rating
 FROM (SELECT unnest(tags) AS tag, rating, rated_at FROM ({FACTS_SQL}) f) e GROUP BY 1, 2
 """
+
+TAG_RATINGS_BY_AUDIENCE_SQL = f"""
+WITH elements AS (SELECT unnest(tags) AS tag, rating, gender, age, occupation FROM ({FACTS_SQL}) f),
+parts AS (SELECT 'gender' AS attribute, gender AS value, tag, rating FROM elements
+          UNION ALL SELECT 'age', CAST(age AS VARCHAR), tag, rating FROM elements
+          UNION ALL SELECT 'occupation', CAST(occupation AS VARCHAR), tag, rating FROM elements)
+SELECT attribute, value, tag, count(*) AS num_ratings, avg(rating) AS avg_rating FROM parts GROUP BY ALL
+"""
+
+SIMILAR_ITEMS_SQL = f"""
+WITH facts AS ({FACTS_SQL}),
+likes AS (SELECT DISTINCT user_id, item_id FROM facts
+          JOIN (SELECT user_id, avg(rating) AS mean FROM facts GROUP BY user_id) m USING (user_id) WHERE rating >= mean),
+fans AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
+pairs AS (SELECT a.item_id, b.item_id AS similar_id, count(*) AS common_users
+          FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+scored AS (SELECT p.*, common_users / (x.n + y.n - common_users) AS similarity
+           FROM pairs p JOIN fans x ON x.item_id = p.item_id JOIN fans y ON y.item_id = p.similar_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS rank FROM scored)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, similar_id, common_users, similarity FROM ranked WHERE rank <= 10
+"""
