@@ -12,6 +12,7 @@ from kestrel.functions.text import (
 )
 from kestrel.functions.times import (
     epoch_seconds_to_timestamp,
+    instant_millis,
     millis_to_ntz,
     parse_bound,
     to_epoch_millis,
@@ -23,6 +24,6 @@ from kestrel.functions.times import (
 __all__ = [
     "EARTH_RADIUS_KM", "haversine_km", "bayesian_average", "match_score", "placement_points",
     "split_tags", "escape_backslashes", "normalize_quotes", "quote_bare_field",
-    "repair_line", "repair_text_field", "epoch_seconds_to_timestamp",
+    "repair_line", "repair_text_field", "epoch_seconds_to_timestamp", "instant_millis",
     "millis_to_ntz", "parse_bound", "to_epoch_millis", "trip_duration_ms", "wall_clock_millis", "wall_clock_ntz",
 ]

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 WALL_CLOCK_PATTERN = "yyyy-M-d H:m:s"
 DAY_FIRST_PATTERN = "d-M-yyyy"
 
+# Match times carry their offset from UTC.
+INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ssxx"
+
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
@@ -51,6 +54,12 @@ def to_epoch_millis(col: Column | str) -> Column:
     )
 
 
+def instant_millis(col: Column | str) -> Column:
+    """Milliseconds since the epoch of text like ``2025-01-31T18:05:00+0000``; NULL unless it names a real time."""
+    text = F.col(col) if isinstance(col, str) else col
+    return F.unix_millis(F.try_to_timestamp(text, F.lit(INSTANT_PATTERN)))
+
+
 def trip_duration_ms(start: Column | str, end: Column | str) -> Column:
     """End minus start of two zoneless timestamps, in milliseconds, signed; NULL if either is NULL.
 

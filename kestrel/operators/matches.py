@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions import match_score
+from kestrel.functions import instant_millis, match_score
 from kestrel.operators.frames import top_k
 
 
@@ -90,3 +90,20 @@ def match_score_ranks(matches: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("match_id").orderBy(F.col("score").desc_nulls_last())
     return match_row_scores(matches).withColumn("score_rank", F.rank().over(w).cast("int"))
+
+
+def player_form(matches: DataFrame, days: int = 7) -> DataFrame:
+    """``(player_name, day, games, day_mean_score, week_mean_score)`` for every day on which a player played.
+
+    Days are those of UTC. The second mean is over all rows of the ``days`` calendar days up to and
+    including this one. Rows are summed per player and day first, so a player's window holds one row
+    per day however many matches they play. Rows whose ``date`` names no real time are left out.
+    """
+    day = F.floor(instant_millis("date") / 86_400_000)
+    daily = (row_score(matches).withColumn("day", day).filter(F.col("day").isNotNull()).groupBy("player_name", "day")
+             .agg(F.count(F.lit(1)).alias("games"), F.sum("score").alias("s"), F.count("score").alias("n")))
+    week = Window.partitionBy("player_name").orderBy("day").rangeBetween(1 - days, 0)
+    return daily.select(
+        "player_name", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "games",
+        F.try_divide("s", "n").alias("day_mean_score"),
+        F.try_divide(F.sum("s").over(week), F.sum("n").over(week)).alias("week_mean_score"))

@@ -20,6 +20,7 @@ from kestrel.functions import (haversine_km, millis_to_ntz, parse_bound, trip_du
                                wall_clock_ntz)
 from kestrel.operators.components import connected_components
 from kestrel.operators.frames import top_k, top_k_per_group
+from kestrel.operators.journeys import earliest_arrivals
 from kestrel.operators.nearest import nearest_neighbours
 from kestrel.operators.pagerank import pagerank
 from kestrel.operators.paths import shortest_paths
@@ -243,6 +244,16 @@ def station_shortest_travel_time(g: Graph, source: str) -> DataFrame:
     return shortest_paths(weighted, source).select("id", F.col("total").alias("total_ms"), "hops")
 
 
+def station_earliest_arrival(g: Graph, source: str, start: str) -> DataFrame:
+    """``(id, arrived_at)``: the first moment a bike at ``source`` from ``start`` on could be at each station.
+
+    It may wait, and go on with any trip that leaves where it stands. ``source`` itself has ``start``;
+    one that no trip touches gives no rows.
+    """
+    found = earliest_arrivals(g.edges, source, F.lit(parse_bound(start).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    return found.limit(0) if incident_edges(g, source).isEmpty() else found
+
+
 # --- distance ------------------------------------------------------------------------------------------
 
 def _located(g: Graph) -> DataFrame:

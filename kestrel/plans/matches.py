@@ -85,6 +85,11 @@ def match_score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.match_score_ranks(load(spark, tables_dir))
 
 
+def player_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's mean score per day beside that of the week up to it."""
+    return ops.player_form(load(spark, tables_dir))
+
+
 def repeated_queries(spark: SparkSession, tables_dir: str, rounds: int = 3, cached: bool = True) -> DataFrame:
     """Ask one loaded log the same questions ``rounds`` times: the best ten, and how many kill pairs.
 
@@ -98,7 +103,7 @@ def repeated_queries(spark: SparkSession, tables_dir: str, rounds: int = 3, cach
         for number in range(1, rounds + 1):
             pairs = ops.player_kill_pairs(kept).count()
             answers.append(cut_lineage(ops.top_players(kept).select(
-                F.lit(number).alias("round"), "rank", "player_name", "mean_kills", F.lit(pairs).alias("kill_pairs"))))
+                F.lit(number).alias("round"), "rank", "player_name", "mean_kills", F.lit(pairs).cast("long").alias("kill_pairs"))))
     return reduce(DataFrame.unionByName, answers)
 
 
@@ -152,3 +157,12 @@ SELECT match_id, player_name, team_placement, score,
        CAST(rank() OVER (PARTITION BY match_id ORDER BY score DESC NULLS LAST) AS INTEGER) AS score_rank
 FROM ({MATCH_ROW_SCORES_SQL}) s
 """
+
+PLAYER_FORM_SQL = f"""
+WITH scored AS (SELECT player_name, {_SCORE} AS score,
+                       CAST(try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC' AS DATE) AS day FROM match_stats),
+days AS (SELECT player_name, day, count(*) AS games, avg(score) AS day_mean_score FROM scored WHERE day IS NOT NULL GROUP BY ALL)
+SELECT d.player_name, d.day, games, day_mean_score, avg(s.score) AS week_mean_score
+FROM days d JOIN scored s ON s.player_name IS NOT DISTINCT FROM d.player_name AND s.day BETWEEN d.day - 6 AND d.day
+GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.operators import journeys
 from kestrel.operators import trips as ops
 from kestrel.session import work_dir
 from kestrel.operators.frames import cast_columns
@@ -169,6 +170,17 @@ def station_hourly_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_hourly_flow(load(spark, tables_dir))
 
 
+def peak_bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest number of bikes under way at once in every clock hour."""
+    return journeys.peak_bikes_in_use(load(spark, tables_dir))
+
+
+def station_earliest_arrival(spark: SparkSession, tables_dir: str, source: str = DEFAULT_STATION,
+                             start: str = DEFAULT_START) -> DataFrame:
+    """When a bike that stands at ``source`` from ``start`` on could have reached every other station."""
+    return ops.station_earliest_arrival(graph(spark, tables_dir), source, start)
+
+
 # --- the same results in SQL ----------------------------------------------------------------------
 
 _TS = "try_strptime({}, '%Y-%m-%d %H:%M:%S')"
@@ -329,3 +341,12 @@ SELECT start_station_id AS src, end_station_id AS dst, count(*) AS trips,
        count(*) FILTER (WHERE member_casual = 'member') / count(*) AS member_share
 FROM trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL
 """
+
+PEAK_BIKES_IN_USE_SQL = """
+WITH rides AS (SELECT DISTINCT ride_id, try_strptime(started_at, '%Y-%m-%d %H:%M:%S') AS s, try_strptime(ended_at, '%Y-%m-%d %H:%M:%S') AS e
+               FROM trips WHERE e > s),
+hours AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS hour_start FROM rides),
+moments AS (SELECT hour_start, hour_start AS t FROM hours UNION SELECT date_trunc('hour', s), s FROM rides)
+SELECT hour_start, max(n) AS peak_rides
+FROM (SELECT hour_start, t, count(*) AS n FROM moments JOIN rides ON s <= t AND t < e GROUP BY ALL) m GROUP BY hour_start
+"""

@@ -5,10 +5,16 @@ All titles, users and ratings are made up for the test.
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
+
 from kestrel import schemas
 from kestrel.functions import bayesian_average, split_tags
 from kestrel.operators import ratings as R
+from kestrel.operators.audiences import similar_items
+from kestrel.operators.prediction import backtest
 from tests.conftest import as_bag
 
 
@@ -126,3 +132,39 @@ def test_title_lookup_returns_every_movie_with_that_title(spark):
     ratings = spark.createDataFrame([(1, 1, 3, 0), (1, 2, 4, 0), (1, 3, 5, 0), (1, 2, 4, 0)], schemas.RATINGS)
     rows = R.title_ratings_lookup(R.RatingTables(movies, raters, ratings)).collect()
     assert sorted(r.item_id for r in rows) == [1, 2, 2]
+
+
+def test_similar_items_do_not_depend_on_how_they_are_searched(spark):
+    rng = random.Random(9)
+    movies = spark.createDataFrame([(i, f"m{i}", "Drama") for i in range(40)], "item_id long, title string, genres string")
+    raters = spark.createDataFrame([(u, "F", 25, 1, "0") for u in range(120)],
+                                   "user_id long, gender string, age int, occupation int, zip_code string")
+    rows = [(u, i, rng.randint(1, 5), 0) for u in range(120) for i in range(40)
+            if u < 3 or rng.random() < (0.5 if i % 4 == u % 4 else 0.05)]
+    tables = R.RatingTables(movies, raters, spark.createDataFrame(rows, "user_id long, item_id long, rating int, rated_at long"))
+    mean = {u: sum(r for v, _, r, _ in rows if v == u) / sum(v == u for v, *_ in rows) for u, *_ in rows}
+    fans = {i: {u for u, j, r, _ in rows if i == j and r >= mean[u]} for i in range(40)}
+    expected = set()
+    for i, mine in fans.items():
+        others = sorted((-len(mine & theirs) / len(mine | theirs), j) for j, theirs in fans.items() if j != i and mine & theirs)
+        expected |= {(i, rank, j, len(mine & fans[j]), -s) for rank, (s, j) in enumerate(others[:5], 1)}
+    for popular in (1, 8, 100):
+        assert {tuple(r) for r in similar_items(tables, 5, popular).collect()} == expected
+
+
+def test_backtest_beats_movie_means_and_covers_new_users_and_movies(spark):
+    rows = [(u, i, float(3 + u % 3 - 1 + i % 2), 10 + (u + i) % 10) for u in range(30) for i in range(20)]
+    rows += [(100, 1, 4.0, 19), (1, 100, 4.0, 19), (100, 100, 3.0, 19), (100, 100, 5.0, 19)]
+    facts = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at long")
+    predictions, errors = backtest(facts, F.lit(17))
+    got = {(r.user_id, r.item_id): r.predicted_rating for r in predictions.collect()}
+    assert got.keys() == {(u, i) for u, i, _, at in rows if at >= 17}
+    assert all(0 < p < 7 for p in got.values())
+    found = {r.method: r for r in errors.collect()}
+    assert found["model"].ratings == found["movie means"].ratings == sum(at >= 17 for *_, at in rows)
+    assert found["model"].rmse < 0.6 * found["movie means"].rmse
+    later = facts.filter("rated_at < 17").unionByName(facts.filter("rated_at >= 17").withColumn("rating", F.lit(1.0)))
+    again, _ = backtest(later, F.lit(17))
+    assert {(r.user_id, r.item_id): r.predicted_rating for r in again.collect()} == got
+    alone, _ = backtest(facts, F.lit(0))
+    assert {r.predicted_rating for r in alone.collect()} == {3.0}
