@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.closeness import harmonic_closeness
 from kestrel.operators.nearest import nearest_neighbours
 from kestrel.operators.paths import shortest_paths
 
@@ -39,3 +40,13 @@ def place_nearest_by_distance(places: DataFrame) -> DataFrame:
     pts = places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "id", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
     return nearest_neighbours(pts)
+
+
+def graph_nodes(places: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id)``: every id of a place or at either end of a link, once."""
+    return (places.select("id").unionByName(links.select(F.explode(F.array("src", "dst")).alias("id"))).distinct())
+
+
+def place_closeness(places: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, closeness)``: how near each node is to all that it can reach, counted in links."""
+    return harmonic_closeness(graph_nodes(places, links), links)

@@ -40,6 +40,11 @@ def place_nearest_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.place_nearest_by_distance(read_table(spark, tables_dir, "places"))
 
 
+def place_closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How near every place is to all places it can reach."""
+    return ops.place_closeness(read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "links"))
+
+
 PLACE_GRAPH_LOAD_SQL = """
 SELECT l.src, l.dst, l.relationship, l.cost,
        EXISTS (SELECT 1 FROM places p WHERE p.id = l.src) AS src_known,
