@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import (haversine_km, millis_to_ntz, parse_bound, trip_duration_ms, wall_clock_millis,
                                wall_clock_ntz)
+from kestrel.operators.communities import communities
 from kestrel.operators.components import connected_components
 from kestrel.operators.frames import top_k, top_k_per_group
 from kestrel.operators.journeys import earliest_arrivals
@@ -295,6 +296,12 @@ def station_components(g: Graph) -> DataFrame:
     return connected_components(nodes, g.edges)
 
 
+def station_communities(g: Graph) -> DataFrame:
+    """``(id, community)``: stations that trade more trips among themselves than chance would give."""
+    ends = g.edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    return communities(ends, g.edges.select("src", "dst", F.lit(1).alias("weight")))
+
+
 def station_pagerank(g: Graph, damping: float = 0.85) -> DataFrame:
     """``(id, pagerank)`` over edge endpoints, each edge counted with its multiplicity."""
     nodes = g.edges.select(F.col("src").alias("id")).unionByName(g.edges.select(F.col("dst").alias("id")))

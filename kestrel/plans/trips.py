@@ -155,6 +155,11 @@ def station_shortest_travel_time(spark: SparkSession, tables_dir: str, source: s
     return ops.station_shortest_travel_time(graph(spark, tables_dir), source)
 
 
+def station_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of stations that trade more trips among themselves than chance would give."""
+    return ops.station_communities(graph(spark, tables_dir))
+
+
 def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of stations over the trip multigraph."""
     return ops.station_pagerank(graph(spark, tables_dir))
