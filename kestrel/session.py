@@ -51,3 +51,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table below the checkpoint folder and return it read back.
+
+    For loops whose rounds join what earlier rounds left. A checkpoint keeps Spark's guess at the
+    size of the frame it came from; guesses multiply at every join, so after some ten rounds they
+    are numbers with millions of digits and planning takes longer than the work. A table has the size
+    of its files, which also lets Spark broadcast it when it is small.
+    """
+    path = work_dir(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
