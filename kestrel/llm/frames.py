@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.tables import table_path
 
+#: A file's rows are numbered from its own number times two to this power.
+FILE_BITS = 40
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table of a table folder."""
@@ -24,10 +27,18 @@ def fresh_name(df: DataFrame, name: str) -> str:
 def number_rows(df: DataFrame, name: str) -> DataFrame:
     """Add a unique ``name`` to every row, also to repeated ones.
 
-    A stored table gets the same numbers on every reading, so two readings can be joined
-    on them. A frame that shuffles must be stored first.
+    ``df`` reads a stored table. A row's number comes from its file and its place in it, so two
+    readings can be joined on it, however Spark deals out the files and whether or not executors
+    come or go in between. Rows of a frame without files get numbers that hold for one reading.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    if not df.inputFiles():
+        return df.withColumn(name, F.monotonically_increasing_id())
+    files = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
+    path, place, first = (fresh_name(df, f"{name}_{part}") for part in ("file", "place", "first"))
+    firsts = df.sparkSession.createDataFrame([(file, i << FILE_BITS) for i, file in enumerate(files)], f"`{path}` string, `{first}` long")
+    placed = df.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(place))
+    return (placed.join(F.broadcast(firsts), path)
+            .select(*[F.col(f"`{c}`") for c in df.columns], (F.col(first) + F.col(place)).alias(name)))
 
 
 def slot_bits(df: DataFrame, slot: Column, bits: int) -> bytes:

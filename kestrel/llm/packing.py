@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 OPEN = 8192
 ROWS = 1024
@@ -51,6 +52,20 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(path: str, text: str) -> list[int]:
+    """The ids of a text. The fast encoder gives up on very long white space; the slower one takes over."""
+    try:
+        return encoder(path).encode(text, allowed_special="all")
+    except ValueError:
+        return slow_encoder(path).encode(text, add_special_tokens=False).ids
+
+
+@cache
+def slow_encoder(path: str) -> Tokenizer:
+    """The file's own tokenizer."""
+    return Tokenizer.from_file(path)
+
+
 class OpenSequences:
     """Unfinished sequences of ``size`` tokens, at most ``most`` of them."""
 
@@ -102,12 +117,12 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer:
                         ("sequence", pa.int64()), ("offset", pa.int64())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequences = encoder(path).encode, OpenSequences(size, most_open)
+        sequences = OpenSequences(size, most_open)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part, rows = batch.slice(at, ROWS), []
                 for name, value, task in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    ids = np.array([*encode(value or "", allowed_special="all"), end], "<u4")
+                    ids = np.array([*token_ids(path, value or ""), end], "<u4")
                     cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                     rows += [(name, piece, a, b - a, ids[a:b].tobytes(), task)
                              for piece, (a, b) in enumerate(pairwise(cuts))]

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.frames import number_rows
 from kestrel.session import cut_lineage
 
 SLICES = 1024
@@ -125,10 +124,10 @@ def shard_rows(docs: DataFrame, along: list[str], shards: int | None = None, tar
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     kinds = dict(docs.dtypes)
-    rows = cut_lineage(number_rows(docs.select(
+    rows = cut_lineage(docs.select(
         F.col(f"`{doc_id}`").alias("doc_id"), (F.octet_length(content) + 1).cast("long").alias("size"),
         F.crc32(content).alias("text_crc32"), F.xxhash64(content).alias("copy"),
-        F.array(*[coordinate(c, kinds[c]) for c in along]).alias("along")), "row"))
+        F.array(*[coordinate(c, kinds[c]) for c in along]).alias("along"), F.monotonically_increasing_id().alias("row")))
     ends = rows.agg(F.sum("size").alias("total"), *[
         f(F.get("along", F.lit(i))).alias(f"{name}{i}")
         for i in range(len(along)) for name, f in (("low", F.min), ("high", F.max))]).first()

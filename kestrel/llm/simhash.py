@@ -6,14 +6,15 @@ are linked when their fingerprints differ in few bits, and linked texts form gro
 Links are found by the pigeonhole principle: with the 64 bits cut into ``b`` blocks, two
 fingerprints that differ in at most ``d`` bits agree on at least ``b - d`` whole blocks. Each
 distinct fingerprint is therefore filed under every choice of ``b - d`` blocks, and only
-fingerprints filed together are compared. More blocks give longer keys, so ``b`` follows the
-number of fingerprints and a drawer stays short; no choice of ``b`` loses a link.
+fingerprints filed together are compared. A drawer that gets crowded is filed again in the same
+way by the bits that its fingerprints don't yet have in common, so the work stays in proportion
+to the number of fingerprints however close together they lie.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -29,6 +30,9 @@ from kestrel.session import cut_lineage
 SEED = 42
 PIECE = 1 << 20
 DRAWER = 4096
+#: Fingerprints are filed under so many blocks at once, of three more than may differ. Two of five
+#: blocks are 25 bits, so a billion fingerprints are some thirty to a drawer.
+SHARED_BLOCKS = 2
 
 
 def _pieces(data: bytes) -> Iterator[bytes]:
@@ -69,17 +73,13 @@ def with_fingerprints(docs: DataFrame, text: str, name: str, shingle: int = 3) -
     return docs.withColumn(name, signed(F.col(text)))
 
 
-def block_masks(count: int, distance: int) -> list[int]:
-    """Bit masks such that any two values within ``distance`` bits agree under one of them.
-
-    Blocks are added until ``count`` random values would rarely meet under a mask.
-    """
-    blocks = distance + 1
-    while 64 * (blocks - distance) / blocks < math.log2(max(count, 2)) and blocks < 12:
-        blocks += 1
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << edges[i + 1]) - (1 << edges[i]) for i in range(blocks)]
-    return [sum(chosen) for chosen in combinations(parts, blocks - distance)]
+def block_masks(held: int, distance: int) -> list[int]:
+    """Bit masks, each holding more than ``held``, such that any two values that agree on ``held`` and are
+    within ``distance`` bits agree under one of them."""
+    free = [bit for bit in range(64) if not held >> bit & 1]
+    blocks = distance + SHARED_BLOCKS
+    parts = [sum(1 << bit for bit in free[len(free) * i // blocks: len(free) * (i + 1) // blocks]) for i in range(blocks)]
+    return [held | sum(chosen) for chosen in combinations(parts, SHARED_BLOCKS)]
 
 
 def _signed(value: int) -> int:
@@ -105,30 +105,31 @@ def spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int
 def links(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
     """``(src, dst)`` links that connect every two of the distinct ``fp`` within ``distance`` bits.
 
-    A drawer with more than ``DRAWER`` values is cut into chunks, and every pair of chunks is
-    compared on its own, so no task holds a whole crowded drawer.
+    Drawers of up to ``DRAWER`` values are each compared in one task. The values of a larger one are
+    filed again under more bits; with few bits left to differ in, no drawer can be larger.
     """
-    masks = block_masks(fingerprints.count(), distance)
-    filed = fingerprints.select("fp", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("key"))
-        for i, m in enumerate(masks)])).alias("at")).select("fp", "at.mask", "at.key")
-    crowded = (filed.groupBy("mask", "key").count().filter(F.col("count") > DRAWER)
-               .select("mask", "key", F.ceil(F.col("count") / DRAWER).cast("int").alias("chunks")))
-    spread = (filed.join(crowded, ["mask", "key"], "left")
-              .withColumn("chunks", F.coalesce("chunks", F.lit(1)))
-              .withColumn("own", F.pmod(F.xxhash64("fp"), F.col("chunks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .groupBy("mask", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-              .agg(F.collect_list("fp").alias("values"))
-              .filter(F.size("values") > 1).select("values"))
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [pair for values in batch["values"]
                      for pair in spanning_links(np.asarray(values, np.int64), distance)]
             yield pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
-    return spread.mapInPandas(compare, "src long, dst long").distinct()
+    spark, found = fingerprints.sparkSession, []
+    rest, held = fingerprints.select("fp", F.lit(0).cast("long").alias("held")), [0]
+    while held:
+        masks = spark.createDataFrame([(h, _signed(m)) for h in held for m in block_masks(h % (1 << 64), distance)], "held long, mask long")
+        filed = (rest.join(F.broadcast(masks), "held")
+                 .select("fp", "mask", F.col("fp").bitwiseAND(F.col("mask")).alias("key")))
+        if found:  # several ways may have led to the same drawer
+            filed = filed.distinct()
+        crowded = cut_lineage(filed.groupBy("mask", "key").count().filter(F.col("count") > DRAWER).select("mask", "key"))
+        held = [r.mask for r in crowded.select("mask").distinct().collect()]
+        short = filed.join(crowded, ["mask", "key"], "left_anti") if held else filed
+        drawers = short.groupBy("mask", "key").agg(F.collect_list("fp").alias("values")).filter(F.size("values") > 1)
+        found.append(drawers.select("values").mapInPandas(compare, "src long, dst long"))
+        if held:
+            rest = cut_lineage(filed.join(crowded, ["mask", "key"], "left_semi").select("fp", F.col("mask").alias("held")))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,

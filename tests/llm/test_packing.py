@@ -78,3 +78,11 @@ def test_the_fullest_fitting_sequence_takes_a_piece():
     assert open_.place(5) == (2, 0)
     assert open_.place(9) == (3, 0)
     assert open_.place(1) == (0, 6)
+
+
+def test_very_long_white_space_and_few_sequences(spark, scratch):
+    rows = [(1, " " * 2_000_000 + "a"), *[(i, "word " * (i * 37 % 900)) for i in range(2, 300)]]
+    docs = stored(spark, scratch, rows, "doc_id long, text string").coalesce(1)
+    got = pack(docs).collect()
+    check(docs, got, 2048)
+    assert len({r.sequence_id for r in got}) <= 1.05 * sum(r.length for r in got) / 2048 + 1

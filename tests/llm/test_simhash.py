@@ -71,26 +71,28 @@ def test_groups_match_all_pairs(spark, scratch):
 
 def test_masks_cover_every_close_pair():
     rng = random.Random(1)
-    for count in (10, 10**6, 10**9, 10**12):
-        masks = simhash.block_masks(count, 3)
+    for held in (0, 0xFFFF, rng.getrandbits(64) | 1 << 63, (1 << 58) - 1):
+        masks = simhash.block_masks(held, 3)
+        assert all(m & held == held and m != held for m in masks)
         for _ in range(200):
             a = rng.getrandbits(64)
+            free = [bit for bit in range(64) if not held >> bit & 1]
             b = a
-            for bit in rng.sample(range(64), 3):
+            for bit in rng.sample(free, min(3, len(free))):
                 b ^= 1 << bit
             assert any(a & m == b & m for m in masks)
 
 
-def test_crowded_drawers_are_cut_without_losing_links(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "DRAWER", 4)
+def test_crowded_drawers_are_filed_again_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "DRAWER", 64)
     rng = random.Random(3)
-    values = sorted({(1 << 50) ^ sum(1 << b for b in rng.sample(range(12), rng.randint(0, 4))) for _ in range(60)})
+    values = sorted({-(1 << 50) ^ sum(1 << b for b in rng.sample(range(12), rng.randint(0, 4))) for _ in range(300)})
     found = simhash.links(spark.createDataFrame([(v,) for v in values], "fp long")).collect()
     component = slow_components(values, values)
     joined = {v: v for v in values}
-    for _ in values:
+    for _ in range(20):
         for r in found:
-            assert (r.src ^ r.dst).bit_count() <= 3
+            assert ((r.src ^ r.dst) % (1 << 64)).bit_count() <= 3
             joined[r.src] = joined[r.dst] = min(joined[r.src], joined[r.dst])
     assert joined == component
 
