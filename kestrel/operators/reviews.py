@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import repair_line
+from kestrel.operators.frames import top_k_per_group
 
 # A Python string literal, and a review and a user record made of them. Possessive
 # quantifiers keep the matcher from going back, and from recursing once per review.
-_TEXT = r"""(?:'[^'\\\x01\x02]*+(?:\\.[^'\\\x01\x02]*+)*+'|"[^"\\\x01\x02]*+(?:\\.[^"\\\x01\x02]*+)*+")"""
+# Escapes by number need all their digits.
+_ESCAPE = (r"\\(?!x(?![0-9A-Fa-f]{2})|u(?![0-9A-Fa-f]{4})|U(?!00(?:0[0-9A-Fa-f]|10)[0-9A-Fa-f]{4}))[^\x01\x02]")
+_TEXT = rf"""(?:'[^'\\\x01\x02]*+(?:{_ESCAPE}[^'\\\x01\x02]*+)*+'|"[^"\\\x01\x02]*+(?:{_ESCAPE}[^"\\\x01\x02]*+)*+")"""
 _FLAG = "(?:True|False|'True'|'False')"
 _FIELDS = ["funny", "posted", "last_edited", "item_id", "helpful", "recommend", "review"]
 _REVIEW = r"\{" + ", ".join(f"'{f}': ({_FLAG if f == 'recommend' else _TEXT})" for f in _FIELDS) + r"\}"
@@ -22,21 +25,51 @@ _HEAD = rf"^\{{'user_id': ({_TEXT}), 'user_url': ({_TEXT}), 'reviews': \["
 _RECORD = _HEAD + rf"(?:{_REVIEW}(?:, {_REVIEW})*+)?+\]\}}$"
 
 
+# The marks below stand between reviews and fields. Where a line holds such characters itself, they
+# are written as two others until the fields are cut out.
+_OWN = {"\x03": "\x03c", "\x01": "\x03a", "\x02": "\x03b"}
+
+# A piece of text without escapes, or one escape.
+_PIECE = r"[^\\]++|\\(?:[0-7]{1,3}|x..|u.{4}|U.{8}|(?s:.))"
+_LETTERS = {"\\": "\\", "'": "'", '"': '"', "a": "\a", "b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
+
+
+def _hidden(line: Column) -> Column:
+    """``line`` without the characters that serve as marks."""
+    for own, written in _OWN.items():
+        line = F.replace(line, F.lit(own), F.lit(written))
+    return line
+
+
+def _shown(text: Column) -> Column:
+    """The text that :func:`_hidden` was given."""
+    for own, written in reversed(_OWN.items()):
+        text = F.replace(text, F.lit(written), F.lit(own))
+    return text
+
+
+def _character(piece: Column) -> Column:
+    """What one escape stands for; an unknown one stands for itself."""
+    kind, digits = F.substring(piece, 2, 1), F.substring(piece, F.lit(2), F.length(piece))
+    number = F.when(kind.isin("x", "u", "U"), F.substring(piece, F.lit(3), F.length(piece))).when(
+        digits.rlike("^[0-7]+$"), F.conv(digits, 8, 16))
+    named = F.element_at(F.create_map(*[F.lit(x) for pair in _LETTERS.items() for x in pair]), kind)
+    return F.coalesce(F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32"), named, piece)
+
+
 def _decoded(literal: Column) -> Column:
-    """The value of a Python string literal, without its quotes and with its escapes resolved."""
+    """The value of a Python string literal: without its quotes and with its escapes resolved."""
     text = F.substring(literal, F.lit(2), F.length(literal) - 2)
-    json = F.replace(text, F.lit("\\\\"), F.lit("\x01"))
-    for old, new in (("\\'", "'"), ('\\"', '"'), ('"', '\\"'), ("\\x", "\\u00"), ("\x01", "\\\\")):
-        json = F.replace(json, F.lit(old), F.lit(new))
-    parsed = F.from_json(F.concat(F.lit('["'), json, F.lit('"]')), "array<string>", {"allowUnquotedControlChars": "true"})
-    return F.when(text.contains("\\"), F.get(parsed, F.lit(0))).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    value = F.array_join(F.transform(pieces, lambda p: F.when(p.startswith("\\"), _character(p)).otherwise(p)), "")
+    return _shown(F.when(text.contains("\\"), value).otherwise(text))
 
 
 def _review(marked: Column) -> Column:
     """A review struct from its literals, which a control character separates."""
     values = F.split(marked, "\x01")
     written = values[6]
-    text = F.translate(F.substring(written, F.lit(2), F.length(written) - 2), '"', "'")
+    text = _shown(F.translate(F.substring(written, F.lit(2), F.length(written) - 2), '"', "'"))
     return F.struct(*[_decoded(values[i]).alias(f) for i, f in enumerate(_FIELDS[:5])],
                     F.translate(values[5], "'", "").alias("recommend"), text.alias("review"))
 
@@ -52,15 +85,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     One replacement marks the ends of all reviews and of their fields in the raw line.
     """
     groups = "\x01".join(f"${i + 1}" for i in range(len(_FIELDS)))
-    marked = lines.select("line_no", "value", F.coalesce(F.col("value").rlike(_RECORD), F.lit(False)).alias("_form"),
-                          F.regexp_replace("value", _REVIEW, f"\x02{groups}\x02").alias("_marked"))
+    marked = lines.select("line_no", "value", _hidden(F.col("value")).alias("_line")).select(
+        "line_no", "value", "_line", F.coalesce(F.col("_line").rlike(_RECORD), F.lit(False)).alias("_form"),
+        F.regexp_replace("_line", _REVIEW, f"\x02{groups}\x02").alias("_marked"))
     # Reviews stand at the odd places between marks; the text between them is punctuation.
     reviews = F.transform(F.filter(F.split("_marked", "\x02"), lambda _, i: i % 2 == 1), _review)
     cut_text = F.exists(F.filter(F.split("_marked", "\x02"), lambda _, i: i % 2 == 1),
                         lambda r: F.split(r, "\x01")[6].substr(F.lit(2), F.length(F.split(r, "\x01")[6]) - 2).contains('"}'))
     ok = F.col("_form") & ~cut_text
-    record = F.struct(_decoded(F.regexp_extract("value", _HEAD, 1)).alias("user_id"),
-                      _decoded(F.regexp_extract("value", _HEAD, 2)).alias("user_url"), reviews.alias("reviews"))
+    record = F.struct(_decoded(F.regexp_extract("_line", _HEAD, 1)).alias("user_id"),
+                      _decoded(F.regexp_extract("_line", _HEAD, 2)).alias("user_url"), reviews.alias("reviews"))
     return marked.select("line_no", "value", F.when(ok, record).alias("r"), ok.alias("ok"))
 
 
@@ -135,3 +169,23 @@ def review_text_stats(rows: DataFrame) -> DataFrame:
     return rows.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg(chars).alias("avg_chars"),
         F.max(chars).alias("max_chars"), F.avg(words).alias("avg_words"))
+
+
+_VOTES = r"^(\d{1,3}(?:,\d{3})*|\d+) of (\d{1,3}(?:,\d{3})*|\d+) people \([^()]*%\) found this review helpful$"
+
+
+def most_helpful_reviews(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(item_id, rank, line_no, position, user_id, helpful_votes, total_votes, recommend, review)``.
+
+    The ``k`` reviews of every game that most readers found helpful; ties go to fewer votes in all, then
+    to the earlier line and place in it. Lines with the same text count as the first of them.
+    Reviews without votes, or that nobody found helpful, are left out.
+    """
+    records, _ = repair_records(lines)
+    votes = [F.regexp_replace(F.regexp_extract("helpful", _VOTES, i), ",", "").try_cast("long") for i in (1, 2)]
+    voted = (review_rows(records).withColumns({"helpful_votes": votes[0], "total_votes": votes[1]})
+             .filter(F.col("helpful_votes") > 0))
+    first = lines.groupBy(F.sha2(F.col("value").cast("binary"), 256).alias("text")).agg(F.min("line_no").alias("line_no"))
+    order = [F.col("helpful_votes").desc(), F.col("total_votes").asc(), F.col("line_no").asc(), F.col("position").asc()]
+    best = top_k_per_group(voted.join(first, "line_no", "left_semi"), ["item_id"], order, k)
+    return best.select("item_id", "rank", "line_no", "position", "user_id", "helpful_votes", "total_votes", "recommend", "review")

@@ -79,4 +79,9 @@ def review_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.review_text_stats(ops.review_rows(records))
 
 
+def most_helpful_reviews(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The reviews of every game that most readers found helpful."""
+    return ops.most_helpful_reviews(load(spark, tables_dir), k)
+
+
 FIRST_REVIEW_LINE_SQL = "SELECT line_no, value FROM review_lines ORDER BY line_no LIMIT 1"

@@ -194,3 +194,38 @@ def test_review_text_stats_match_scan(spark):
     want = {k: (len(v), round(sum(len(t) for t in v) / len(v), 9), max(len(t) for t in v),
                 round(sum(len([w for w in re.split(r'[ \t\n\x0b\f\r]+', t) if w]) for t in v) / len(v), 9)) for k, v in per.items()}
     assert got == want
+
+
+def test_every_escape_gives_the_literals_value(spark):
+    # Made-up lines: each escape, also malformed, and raw control characters in a field.
+    escapes = [r"\a", r"\b", r"\f", r"\n", r"\r", r"\t", r"\v", r"\0", r"\01", r"\101", r"\1011", r"\377", r"\x41", r"\xe9", r"\u20ac",
+               r"\U0001f600", r"\\\\", r"\'", r'\"', r"\/", r"\q", r"\8", r"\\n", r"\\x41", "\x01", "\x02", "\x03a", "\x03", "\x7f", "é",
+               r"\x4", r"\xzz", r"\u12", r"\U00110000", r"\U0001f60"]
+    lines = [(i, "{'user_id': 'u%s', 'user_url': '', 'reviews': [{'funny': '<%s>', 'posted': 'a%sb%s', 'last_edited': '', "
+                 "'item_id': '1', 'helpful': '', 'recommend': True, 'review': 'x'}]}" % (e, e, e, e)) for i, e in enumerate(escapes)]
+    records, rejects = V.repair_records(spark.createDataFrame(lines, schemas.REVIEW_LINES))
+    got = {r.line_no: (r.user_id, r.reviews[0].funny, r.reviews[0].posted) for r in records.collect()}
+    expected = {}
+    for i, line in lines:
+        try:
+            value = ast.literal_eval(line)
+        except (SyntaxError, ValueError):
+            continue
+        expected[i] = (value["user_id"], value["reviews"][0]["funny"], value["reviews"][0]["posted"])
+    assert got == expected
+    assert {r.line_no for r in rejects.collect()} == set(range(len(escapes))) - expected.keys() != set()
+
+
+def test_most_helpful_reviews(spark):
+    def line(user: str, *reviews: tuple) -> str:
+        said = [{"funny": "", "posted": "", "last_edited": "", "item_id": item, "helpful": helpful, "recommend": True, "review": "ok"}
+                for item, helpful in reviews]
+        return repr({"user_id": user, "user_url": "", "reviews": said})
+
+    votes = "{} of {} people (50%) found this review helpful"
+    rows = [(1, line("a", ("7", votes.format("1,204", "2,000")), ("7", votes.format(3, 9)))), (2, line("b", ("7", votes.format(3, 4)))),
+            (3, line("b", ("7", votes.format(3, 4)))), (4, line("c", ("7", "No ratings yet"), ("8", votes.format(0, 4)), ("9", votes.format(1, 1)))),
+            (5, None), (6, "{}")]
+    got = V.most_helpful_reviews(spark.createDataFrame(rows, schemas.REVIEW_LINES), 3).collect()
+    assert sorted((r.item_id, r.rank, r.line_no, r.position, r.helpful_votes, r.total_votes) for r in got) == [
+        ("7", 1, 1, 1, 1204, 2000), ("7", 2, 2, 1, 3, 4), ("7", 3, 1, 2, 3, 9), ("9", 1, 4, 3, 1, 1)]
