@@ -1,4 +1,4 @@
-"""Streaming match job: each player's total score kept current as match rows arrive."""
+"""Streaming match jobs: players' total scores and playing sessions, kept current as match rows arrive."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.matches import row_score
+from kestrel.operators.sessions import GAP_MINUTES, PLAY_KEYS, plays, sessions
 from kestrel.session import work_dir
 from kestrel.sources import stream_table
 from kestrel.streaming.common import keep_changes, latest_rows, layout, run_available
@@ -22,3 +23,48 @@ def match_stream_player_scores(spark: SparkSession, tables_dir: str, out_dir: st
                   .option("checkpointLocation", paths["checkpoint"])
                   .foreachBatch(keep_changes(paths["table"])))
     return latest_rows(spark, paths["table"], ["player_name"])
+
+
+def player_sessions_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Every player's sessions over all rows seen so far, see :func:`kestrel.operators.sessions.sessions`.
+
+    No watermark: a late row counts however late, and may join two sessions. Each micro-batch
+    stores the plays it changed, then replaces all sessions of the players it names. A batch
+    repeated after a stop writes the same rows to the same folders again. Run a continued
+    ``out_dir`` with the ``gap_minutes`` it began with.
+    """
+    paths = layout(spark, out_dir or work_dir(spark, "player_sessions_stream"))
+    keep_plays, keep_sessions = keep_changes(f"{paths['table']}/plays"), keep_changes(f"{paths['table']}/sessions")
+
+    def update(batch: DataFrame, number: int) -> None:
+        keep_plays(batch, number)
+        played = latest_rows(spark, f"{paths['table']}/plays", PLAY_KEYS)
+        named = spark.read.parquet(f"{paths['table']}/plays/batch={number}").select("player_name").distinct()
+        keep_sessions(sessions(played.join(named, "player_name", "left_semi"), gap_minutes), number)
+
+    run_available(plays(stream_table(spark, tables_dir, "match_stats", max_files_per_trigger), gap_minutes)
+                  .writeStream.outputMode("update").option("checkpointLocation", paths["checkpoint"]).foreachBatch(update))
+    found = spark.read.parquet(f"{paths['table']}/sessions")
+    return found.join(found.groupBy("player_name").agg(F.max("batch").alias("batch")), ["player_name", "batch"]).drop("batch")
+
+
+PLAYER_SESSIONS_SQL = """
+WITH scored AS (
+    SELECT player_name, match_id, epoch_ms(try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AS ms,
+           1000 - 10 * (CAST(team_placement AS BIGINT) - 1) + 50 * CAST(player_assists AS BIGINT)
+           + 100 * CAST(player_kills AS BIGINT) + CAST(player_dmg AS BIGINT) AS score
+    FROM match_stats WHERE player_name <> ''
+),
+breaks AS (
+    SELECT *, coalesce(ms - lag(ms) OVER (PARTITION BY player_name ORDER BY ms) > 3600000, true) AS begins
+    FROM scored WHERE ms IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY player_name ORDER BY ms RANGE UNBOUNDED PRECEDING) AS session
+    FROM breaks
+)
+SELECT player_name, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(ms) * 1000) AS last_match_start,
+       count(DISTINCT match_id) AS matches, CAST(sum(score) AS BIGINT) AS total_score
+FROM numbered GROUP BY player_name, session
+"""

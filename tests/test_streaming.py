@@ -14,6 +14,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from kestrel import schemas
 from kestrel.plans import matches as match_plans
 from kestrel.plans import ratings as rating_plans
 from kestrel.plans import reviews as review_plans
@@ -43,8 +44,8 @@ def _land(staged: list[str], dst_folder: str, table: str) -> None:
         shutil.move(path, f"{dst_folder}/{table}.parquet/{os.path.basename(path)}")
 
 
-def _two_waves(scratch, table, run):
-    src = tables_dir("odd")
+def _two_waves(scratch, table, run, name="odd"):
+    src = tables_dir(name)
     feed = f"{scratch}/feed"
     os.makedirs(feed)
     for t in STATIC:
@@ -75,6 +76,36 @@ def test_player_scores_stream(spark, scratch):
     assert as_bag(got.collect()) == as_bag(match_plans.player_total_score(spark, src).collect())
 
 
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_player_sessions_stream(spark, scratch, name):
+    """Sessions after a restart equal those of the whole log, whatever the order of arrival."""
+    got, src = _two_waves(scratch, "match_stats", lambda f, o: match_stream.player_sessions_stream(
+        spark, f, out_dir=o, max_files_per_trigger=1), name)
+    assert as_bag(got.collect()) == as_bag(duck(src).execute(match_stream.PLAYER_SESSIONS_SQL).fetchall())
+
+
+def test_late_match_joins_two_sessions(spark, scratch):
+    """Rows made up for the test: the last file to arrive closes the break between two sessions."""
+    os.makedirs(f"{scratch}/match_stats.parquet")
+    fixed = {f.name: 1.0 if f.dataType.typeName() == "double" else 1
+             for f in schemas.MATCH_STATS if f.dataType.typeName() != "string"}
+
+    def land(number: int, *times: str) -> None:
+        rows = [{**fixed, "match_id": time, "player_name": "ann", "date": f"2025-01-31T{time}:00+0000"} for time in times]
+        spark.createDataFrame(rows, schemas.MATCH_STATS).coalesce(1).write.parquet(f"{scratch}/{number}")
+        part = next(f for f in os.listdir(f"{scratch}/{number}") if f.endswith(".parquet"))
+        shutil.move(f"{scratch}/{number}/{part}", f"{scratch}/match_stats.parquet/{number}.parquet")
+
+    def found() -> list:
+        rows = match_stream.player_sessions_stream(spark, scratch, out_dir=f"{scratch}/out").collect()
+        return sorted((r.session_start.minute, r.last_match_start.minute, r.matches) for r in rows)
+
+    land(1, "10:00", "10:59", "12:01")
+    assert found() == [(0, 59, 2), (1, 1, 1)]
+    land(2, "11:30")
+    assert found() == [(0, 1, 4)]
+
+
 def test_trip_dedup_stream(spark, scratch):
     got, src = _two_waves(scratch, "trips", lambda f, o: trip_stream.trips_stream_dedup(spark, f, out_dir=o))
     rows = got.collect()
