@@ -109,28 +109,35 @@ def write_archive(pages: DataFrame, folder: str, date: str, page_id: str = "page
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
-                        payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
+                        payload.alias("payload")).withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    # Payloads cross the network once, towards their files. What repeats is found by digest alone, and
+    # a marker row that sorts just before a page tells the writer which page holds its payload.
+    large = rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest", "page_id").agg(F.count(F.lit(1)).alias("copies"))
     order = F.struct(F.col("page_id").isNull().alias("none"), "page_id")
-    shared = (rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-              .select("digest", F.col("first.page_id").alias("first_id"), F.lit(True).alias("shared")))
+    shared = (large.groupBy("digest").agg(F.min(order).alias("first"), F.sum("copies").alias("copies"))
+              .filter(F.col("copies") > 1).select("digest", F.col("first.page_id").alias("first_id")))
+    marks = large.join(shared, "digest").select("page_id", "digest", "first_id")
     ranges = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.asc_nulls_last("page_id"), F.col("digest"), F.asc_nulls_last("url")]
-    ranged = (rows.join(shared, "digest", "left").repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
-              .select("page_id", "url", "payload", "digest", "first_id", "shared", F.spark_partition_id().alias("task")))
+    keys = [F.asc_nulls_last("page_id"), F.asc("digest")]
+    ranged = (rows.unionByName(marks, allowMissingColumns=True).repartitionByRange(ranges, *keys)
+              .sortWithinPartitions(*keys, F.col("payload").isNotNull(), F.asc_nulls_last("url"))
+              .select("page_id", "url", "payload", "digest", "first_id", F.spark_partition_id().alias("task")))
     store, path = pafs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, last = None, None
+        out, last, mark, holder = None, None, None, None
         for batch in batches:
-            for page, link, data, digest, first, is_shared, task in zip(
+            for page, link, data, digest, first, task in zip(
                     *(batch[c].astype(object).where(batch[c].notna(), None) for c in batch.columns), strict=True):
-                out = out or RollingFiles(folder, task, file_bytes)
                 page, first = (None if x is None else int(x) for x in (page, first))
-                revisit = bool(is_shared) and (page != first or last == (page, digest))
+                if data is None:
+                    mark, holder = (page, digest), first
+                    continue
+                out = out or RollingFiles(folder, task, file_bytes)
+                revisit = mark == (page, digest) and (page != holder or last == mark)
                 last = (page, digest)
-                out.write(record(page, link, data, first, revisit, date))
+                out.write(record(page, link, data, holder if revisit else None, revisit, date))
         if out:
             out.close()
             yield pd.DataFrame(out.done, columns=["file", "records", "compressed_bytes", "sha256"])
