@@ -3,8 +3,10 @@
 The tree starts with all rows. Each leaf that is to hold several shards is cut at the weighted
 median (by bytes) of the metadata column it spreads over most. Medians come from histograms:
 every round sums bytes by slice of the range, for all leaves at once, and looks closer at the
-slice that holds the median. Rows with equal metadata are told apart by their text's hash, so
-copies stay together unless a cut must fall between them.
+slice that holds the median. Rows with equal metadata are told apart by their text's hash.
+
+Copies of a text share one place, whatever their own metadata, so no cut parts them. Only groups
+of copies that hold more than ``WHOLE`` of a shard are spread row by row, to keep sizes equal.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from kestrel.session import cut_lineage
 
 SLICES = 1024
 NEAR = 5e-4
+WHOLE = 0.01
 RANGE_BITS = 20
 TIE_BITS = 42
 
@@ -134,15 +137,20 @@ def shard_rows(docs: DataFrame, along: list[str], shards: int | None = None, tar
     total = ends.total or 0
     shards = shards or max(1, -(-total // (target_bytes or 1 << 30)))
 
+    copies = (rows.groupBy("copy").agg(F.min("along").alias("common"), F.sum("size").alias("held"), F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") > 1).drop("n"))
+    rows = (rows.join(copies, "copy", "left").withColumn("along", F.coalesce("common", "along"))
+            .withColumn("spread", F.coalesce(F.col("held") > WHOLE * total / shards, F.lit(False))))
     scaled = []
     for i in range(len(along)):
         low, high = ends[f"low{i}"] or 0.0, ends[f"high{i}"] or 0.0
         scaled.append(F.floor((F.get("along", F.lit(i)) - low) / ((high - low) or 1.0) * ((1 << RANGE_BITS) - 1)))
     half = TIE_BITS // 2
-    tie = (F.shiftleft(F.shiftrightunsigned("copy", 64 - half), half)
-           + F.shiftrightunsigned(F.xxhash64("doc_id", "row"), 64 - half))
-    placed = rows.select("row", "doc_id", "size", "text_crc32", F.array(*scaled).alias("along"), tie.alias("tie"),
-                         F.lit(0).cast("long").alias("node"))
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "row"), 64 - half)
+    whole = F.shiftrightunsigned("copy", 64 - TIE_BITS)
+    tie = F.when(F.col("spread"), F.shiftleft(F.shiftrightunsigned("copy", 64 - half), half) + own).otherwise(whole)
+    placed = cut_lineage(rows.select("row", "doc_id", "size", "text_crc32", F.array(*scaled).alias("along"), tie.alias("tie"),
+                                     F.lit(0).cast("long").alias("node")))
 
     tree = Tree([int(shards)])
     while total and (open_ := [n for n in tree.leaves() if tree.shards[n] > 1]):

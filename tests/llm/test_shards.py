@@ -48,6 +48,16 @@ def test_copies_and_like_rows_stay_together(spark, scratch):
     assert sum(len(p) > 1 for p in places.values()) <= 7
 
 
+def test_copies_with_other_metadata_stay_together(spark, scratch):
+    rows = [(i, f"text {i % 900}", "abc"[i // 900 % 3], i % 7) for i in range(3600)]
+    got = shard_rows(stored(spark, scratch, rows, SCHEMA), ["source", "n_chars"], 6).collect()
+    check(rows, got, 6, 0.02)
+    places = defaultdict(set)
+    for r in got:
+        places[r.doc_id % 900].add(r.shard)
+    assert all(len(p) == 1 for p in places.values())
+
+
 def test_one_repeated_row_is_still_spread(spark, scratch):
     rows = [(1, "same", "a", 4)] * 800
     check(rows, shard_rows(stored(spark, scratch, rows, SCHEMA), ["source", "n_chars"], 4).collect(), 4, 0.1)
