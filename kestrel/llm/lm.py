@@ -5,12 +5,16 @@ with the corpus. No machine ever holds all of it: n-grams are counted in parts b
 and each block of documents receives only the counts and backoff weights of the n-grams it has.
 
 A block and the parts exchange lists. The block sorts its distinct n-grams, so an answer is one
-number per n-gram in the same order and needs no keys. Three rounds make the scores:
+number per n-gram in the same order and needs no keys:
 
 * blocks send their n-grams, and parts answer with the counts over the whole corpus;
-* for each n-gram one block adds its probability to the run of words before it, and parts
-  answer with the backoff weights of these runs;
-* blocks look up each word after the longest run known and add up the logarithms.
+* for each n-gram one block adds its discounted count to the run of words before it, and parts
+  answer with the sums, from which the backoff weights of these runs follow;
+* each block builds the part of the model's automaton that its texts can reach, and reads them.
+
+The automaton's states are the known runs of words. An arc leads on with the next word and has its
+log-probability; where a state has no arc for a word, its failure arc leads to the state of the
+run without its first word and costs the backoff weight.
 """
 
 from __future__ import annotations
@@ -129,9 +133,8 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 COUNTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
 SEEN = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("seen", pa.binary()), ("own", pa.binary()),
                   ("tokens", pa.int64()), ("words", pa.int64())])
-FOLLOWED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("found", pa.binary()),
-                      ("lower", pa.binary())])
-WEIGHTS = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("weight", pa.binary())])
+FOLLOWED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("followed", pa.binary())])
+SUMS = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("followed", pa.binary())])
 
 
 def _count(order: int, bits: int):
@@ -180,14 +183,12 @@ def _sum_part(least: int):
     return total
 
 
-def _weigh_part(group: pa.Table) -> pa.Table:
-    """Answer each block's list of runs with their backoff weights, as log10."""
+def _follow_part(group: pa.Table) -> pa.Table:
+    """Answer each block's list of runs with the discounted counts of all that is known to follow them."""
     at, cuts, one = _joined(group)
-    found, lower = (np.bincount(at, np.concatenate([_unpacked(x, np.float64) for x in group[c].to_pylist()]), len(one))
-                    for c in ("found", "lower"))
-    weight = np.log10((1 - found) / (1 - lower)).astype(np.float32)[at]
-    return _rows([(part, block, _packed(weight[a:b])) for part, block, a, b in
-                  zip(group["part"].to_pylist(), group["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True)], WEIGHTS)
+    followed = np.bincount(at, np.concatenate([_unpacked(x, np.float64) for x in group["followed"].to_pylist()]), len(one))[at]
+    return _rows([(part, block, _packed(followed[a:b])) for part, block, a, b in
+                  zip(group["part"].to_pylist(), group["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True)], SUMS)
 
 
 def _answers(rows: pa.Table, column: str, kind: type, sizes: list[int]) -> list[np.ndarray]:
@@ -197,6 +198,50 @@ def _answers(rows: pa.Table, column: str, kind: type, sizes: list[int]) -> list[
     return np.split(np.concatenate([np.zeros(0, kind), *parts]), np.cumsum(sizes)[:-1])
 
 
+class Automaton(NamedTuple):
+    """States and arcs as arrays; state 0 is the root, which has an arc for every word.
+
+    Arc i leaves state ``arcs[i] // words`` with word ``arcs[i] % words``; arcs are in order.
+    """
+
+    words: int
+    arcs: np.ndarray
+    gain: np.ndarray
+    target: np.ndarray
+    failure: np.ndarray
+    cost: np.ndarray
+
+    def read(self, words: np.ndarray, first: np.ndarray, start: int, order: int) -> np.ndarray:
+        """The log-probability of every word, read from left to right; texts begin in state ``start``.
+
+        The words are cut into equal stretches that are read side by side. A state depends on no
+        more than the last ``order - 1`` words, so each stretch starts that much earlier.
+        """
+        lead, stretches = order - 1, max(1, min(4096, len(words) // 64))
+        length = -(-len(words) // stretches)
+        padded = np.zeros(stretches * length + lead, np.int64)
+        padded[lead: lead + len(words)] = words
+        begins = np.zeros(len(padded), bool)
+        begins[first + lead] = True
+        scores, state, at = np.zeros(len(padded)), np.zeros(stretches, np.int64), np.arange(stretches) * length
+        for step in range(length + lead):
+            place = at + step
+            state[begins[place]] = start
+            word, gained, open_ = padded[place], np.zeros(stretches), np.arange(stretches)
+            while len(open_):
+                wanted = state[open_] * self.words + word[open_]
+                arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+                has = self.arcs[arc] == wanted
+                gained[open_[has]] += self.gain[arc[has]]
+                state[open_[has]] = self.target[arc[has]]
+                open_ = open_[~has]
+                gained[open_] += self.cost[state[open_]]
+                state[open_] = self.failure[state[open_]]
+            if step >= lead:
+                scores[place] = gained
+        return scores[lead: lead + len(words)]
+
+
 class Model(NamedTuple):
     """What all blocks need to know of the training texts."""
 
@@ -210,10 +255,9 @@ class Model(NamedTuple):
         return (count + PRIOR) / (self.total + PRIOR * (self.distinct + 1))
 
     def follow(self, bits: int):
-        """Add up, for each run of words in a block, the probabilities of what is known to follow it.
+        """Add up, for each run of words in a block, the discounted counts of what is known to follow it.
 
-        ``lower`` has the same words' probabilities after the run without its first word. Each
-        n-gram counts in the one block that owns it.
+        Each n-gram counts in the one block that owns it.
         """
         def follow(part: pa.Table, answers: pa.Table) -> pa.Table:
             grams, _ = _grams(part["text"].combine_chunks(), self.order)
@@ -229,40 +273,69 @@ class Model(NamedTuple):
                 last = np.zeros(len(longer.keys), np.int64)
                 last[longer.at] = np.arange(len(longer.at))
                 at = last[own[size]]
-                found = (count[size][at] - DISCOUNT) / _before(count[size - 1])[at]
-                lower = (self.word_probability(count[0][at]) if size == 1 else
-                         (count[size - 1][at] - DISCOUNT) / _before(count[size - 2])[at])
-                run = _before(history.at)[at]
                 kept = seen[size - 1] >= self.least
                 keys = history.keys[kept]
-                found, lower = (np.bincount(run, p, len(kept))[kept] for p in (found, lower))
-                rows += [(p, block, _packed_keys(keys[s]), _packed(found[s]), _packed(lower[s]))
-                         for p, s in _slices(size, keys, bits)]
+                followed = np.bincount(_before(history.at)[at], count[size][at] - DISCOUNT, len(kept))[kept]
+                rows += [(p, block, _packed_keys(keys[s]), _packed(followed[s])) for p, s in _slices(size, keys, bits)]
             return _rows(rows, FOLLOWED)
 
         return follow
 
+    def automaton(self, grams: list[Grams], seen: list[np.ndarray], followed: list[np.ndarray]) -> tuple[Automaton, np.ndarray]:
+        """The states and arcs that a block's n-grams reach, and the state of each of its words.
+
+        ``seen`` has the n-grams' counts and ``followed`` what follows the known ones. A word's
+        probability after a run is its discounted count there, plus the run's backoff weight
+        times its probability after the run without its first word.
+        """
+        words = len(grams[0].keys)
+        chance = self.word_probability(seen[0][grams[0].at])
+        arcs, gain, target = [np.arange(words)], [np.log10(self.word_probability(seen[0]))], []
+        failure, cost, states = [np.zeros(1, np.int64)], [np.zeros(1)], 1
+        shorter = np.zeros(len(chance), np.int64)
+        for size in range(1, self.order + 1):
+            found, last = grams[size - 1], np.zeros(len(grams[size - 1].keys), np.int64)
+            last[found.at] = np.arange(len(found.at))
+            known = seen[size - 1] >= self.least if size == 1 else seen[size - 1] > 0
+            if size > 1:
+                # `state` and `weight` still belong to the runs one word shorter.
+                count, before = seen[size - 1][found.at], _before(seen[size - 2][grams[size - 2].at])
+                has = count > 0
+                chance[has] = (count[has] - DISCOUNT) / before[has] + _before(weight)[has] * chance[has]
+                arcs.append(_before(state)[last[known]] * words + grams[0].at[last[known]])
+                gain.append(np.log10(chance[last[known]]))
+            if size == self.order:
+                target.append(state[last[known]])
+                break
+            own = np.zeros(len(known), np.int64)
+            own[known] = np.arange(states, states + known.sum())
+            states += int(known.sum())
+            target.append(own if size == 1 else own[known])
+            left = np.ones(len(known))
+            left[known] = 1 - followed[size - 1] / seen[size - 1][known]
+            failure.append(shorter[last[known]])
+            cost.append(np.log10(left[known]))
+            state, weight = own[found.at], left[found.at]
+            shorter = state
+            if size == 1:
+                of_word = own
+        arcs = np.concatenate(arcs)
+        order = np.argsort(arcs)
+        return Automaton(words, arcs[order], np.concatenate(gain)[order], np.concatenate(target)[order],
+                         np.concatenate(failure), np.concatenate(cost)), of_word
+
     def score(self, part: pa.Table, answers: pa.Table) -> pa.Table:
         """Score a block's texts."""
         grams, first = _grams(part["text"].combine_chunks(), self.order)
         seen = _answers(answers, "seen", np.int64, [len(g.keys) for g in grams])
-        kept = [s >= self.least for s in seen[:-1]]
-        weights = _answers(answers, "weight", np.float32, [int(k.sum()) for k in kept])
-        count = [s[g.at] for s, g in zip(seen, grams, strict=True)]
-        base = np.log10(self.word_probability(count[0]))
-        scores, open_ = np.zeros(len(base)), np.ones(len(base), bool)
-        for size in range(self.order, 1, -1):
-            known = open_ & (count[size - 1] > 0)
-            scores[known] += np.log10((count[size - 1][known] - DISCOUNT) / _before(count[size - 2])[known])
-            open_ &= ~known
-            weight = np.zeros(len(kept[size - 2]))
-            weight[kept[size - 2]] = weights[size - 2]
-            back = open_ & grams[size - 1].whole
-            scores[back] += _before(weight[grams[size - 2].at])[back]
-        scores[open_] += base[open_]
+        followed = _answers(answers, "followed", np.float64, [int((s >= self.least).sum()) for s in seen[:-1]])
+        automaton, states = self.automaton(grams, seen, followed)
+        words = grams[0].at
+        scores = automaton.read(words, first[:-1], states[words[-1]], self.order)
+        known, base = seen[0][words] > 0, np.log10(self.word_probability(seen[0][words]))
         return pa.Table.from_arrays([
             part["doc_id"], pa.array(~part["train"].to_numpy()), pa.array(np.diff(first)),
-            pa.array(np.add.reduceat(count[0] > 0, first[:-1], dtype=np.int64)),
+            pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),
             pa.array(np.full(len(first) - 1, self.total)), pa.array(np.add.reduceat(base, first[:-1])),
             pa.array(np.add.reduceat(scores, first[:-1]))],
             names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
@@ -293,11 +366,11 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     size = seen.agg(F.sum("tokens"), F.sum("words")).first()
     model = Model(size[0] or 0, size[1] or 0, order, least)
 
-    weights = (texts.select("block", "text").groupBy("block")
+    sums = (texts.select("block", "text").groupBy("block")
                .cogroup(seen.select("part", "block", "seen", "own").groupBy("block"))
-               .applyInArrow(model.follow(bits), "part long, block long, keys binary, found binary, lower binary")
-               .groupBy("part").applyInArrow(_weigh_part, "part long, block long, weight binary"))
-    answers = seen.select("part", "block", "seen").unionByName(weights, allowMissingColumns=True)
+               .applyInArrow(model.follow(bits), "part long, block long, keys binary, followed binary")
+               .groupBy("part").applyInArrow(_follow_part, "part long, block long, followed binary"))
+    answers = seen.select("part", "block", "seen").unionByName(sums, allowMissingColumns=True)
     return (texts.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(lambda part, found: model.score(part, found), "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                        "train_tokens long, base_score double, score double"))

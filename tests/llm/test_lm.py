@@ -25,7 +25,7 @@ def tokens(text: str | None) -> list[str]:
 
 
 class SlowModel:
-    """Backoff with absolute discounting over the n-grams seen at least ``least`` times."""
+    """Interpolated absolute discounting over the n-grams seen at least ``least`` times."""
 
     def __init__(self, texts: list, order: int, least: int = 2) -> None:
         self.order = order
@@ -50,11 +50,10 @@ class SlowModel:
             return self.word(w)
         if history not in self.kept:
             return self.after(history[1:], w)
-        if (*history, w) in self.kept:
-            return (self.count[(*history, w)] - 0.5) / self.count[history]
-        seen = [g[-1] for g in self.kept if g[:-1] == history]
-        left = 1 - sum((self.count[(*history, v)] - 0.5) / self.count[history] for v in seen)
-        return left / (1 - sum(self.after(history[1:], v) for v in seen)) * self.after(history[1:], w)
+        seen = [g for g in self.kept if g[:-1] == history]
+        left = 1 - sum(self.count[g] - 0.5 for g in seen) / self.count[history]
+        own = (self.count[(*history, w)] - 0.5) / self.count[history] if (*history, w) in self.kept else 0
+        return own + left * self.after(history[1:], w)
 
     def score(self, text: str | None) -> float:
         line = ["</end>", *tokens(text)]
@@ -85,6 +84,16 @@ def test_scores_match_the_plain_model(spark, scratch, monkeypatch, order, least)
         assert r.score == pytest.approx(model.score(texts[r.doc_id]))
 
 
+def test_probabilities_after_a_run_add_up_to_one():
+    model = SlowModel(["a b a b c", "a b a", "b c a b", "c c"], 3)
+    words = {g[0] for g in model.count if len(g) == 1}
+    unseen = 0.1 / (model.total + 0.1 * (model.distinct + 1))
+    for history in [(), ("a",), ("a", "b"), ("</end>", "a"), ("new",)]:
+        known = sum(model.after(history, w) for w in words)
+        assert known < 1 and known + model.after(history, "never seen") == pytest.approx(1)
+    assert model.after((), "never seen") == pytest.approx(unseen)
+
+
 def test_a_rare_pair_counts_in_a_large_corpus(spark, scratch):
     rows = [(i, "much the same " * 3000) for i in range(30)] + [(i, "seldom met") for i in range(100, 104)]
     got = lm.score_texts(stored(spark, scratch, rows, "doc_id long, text string"), F.lit(False)).collect()
