@@ -24,10 +24,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.frames import number_rows
 from kestrel.llm.words import Words, hash_words, mix, runs, text_bytes
 from kestrel.session import work_dir
 
@@ -35,7 +36,7 @@ ORDER = 3
 LEAST = 2
 PRIOR = 0.1
 DISCOUNT = 0.5
-BLOCK_BITS = 11
+BLOCK_BYTES = 6 << 20
 PART_BYTES = 1 << 22
 SIZE_SHIFT = 40
 
@@ -107,22 +108,37 @@ def _slices(size: int, keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice
         yield (size << SIZE_SHIFT) + int(part[a]), slice(a, b)
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of a task block by block; a block's rows follow each other."""
-    held, current = [], None
-    for batch in batches:
-        block = batch.column("block").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if a == b:
-                continue
-            if held and block[a] != current:
-                yield pa.Table.from_batches(held)
-                held = []
-            current = block[a]
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
+def _packer(most: int):
+    """Gather a task's texts into blocks of about ``most`` bytes, each one row with a compressed table."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, read, packed = TaskContext.get().partitionId() << 32, [], 0, 0
+
+        def block() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            texts = pa.Table.from_batches(held).combine_chunks()
+            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(texts)
+            return pa.record_batch([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], ["block", "texts"])
+
+        for batch in batches:
+            ends = read + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False) + 1)
+            at = 0
+            while at < len(batch):
+                end = int(np.searchsorted(ends, packed + most)) + 1
+                held.append(batch.slice(at, end - at))
+                if end <= len(batch):
+                    yield block()
+                    number, held, packed = number + 1, [], int(ends[end - 1])
+                at = end
+            read = int(ends[-1]) if len(ends) else read
+        if held:
+            yield block()
+
+    return pack
+
+
+def _texts(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -140,9 +156,10 @@ SUMS = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("followed", pa.b
 def _count(order: int, bits: int):
     """Each block's distinct n-grams, with their number in its training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_blocks(batches):
+        for block, packed in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["texts"], strict=True)):
+            table = _texts(packed.as_py())
             grams, first = _grams(table["text"].combine_chunks(), order)
-            train, block = np.repeat(table["train"].to_numpy(), np.diff(first)), table["block"][0].as_py()
+            train = np.repeat(table["train"].to_numpy(), np.diff(first))
             for size, found in enumerate(grams, 1):
                 n = np.bincount(found.at, train & found.whole, len(found.keys)).astype(np.int64)
                 yield from _rows([(part, block, _packed_keys(found.keys[s]), _packed(n[s]))
@@ -260,7 +277,7 @@ class Model(NamedTuple):
         Each n-gram counts in the one block that owns it.
         """
         def follow(part: pa.Table, answers: pa.Table) -> pa.Table:
-            grams, _ = _grams(part["text"].combine_chunks(), self.order)
+            grams, _ = _grams(_texts(part["texts"][0].as_py())["text"].combine_chunks(), self.order)
             seen = _answers(answers, "seen", np.int64, [len(g.keys) for g in grams])
             answers, own = answers.sort_by("part"), []
             for bits_, data in zip(answers["own"].to_pylist(), answers["seen"].to_pylist(), strict=True):
@@ -326,6 +343,7 @@ class Model(NamedTuple):
 
     def score(self, part: pa.Table, answers: pa.Table) -> pa.Table:
         """Score a block's texts."""
+        part = _texts(part["texts"][0].as_py())
         grams, first = _grams(part["text"].combine_chunks(), self.order)
         seen = _answers(answers, "seen", np.int64, [len(g.keys) for g in grams])
         followed = _answers(answers, "followed", np.float64, [int((s >= self.least).sum()) for s in seen[:-1]])
@@ -343,7 +361,7 @@ class Model(NamedTuple):
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text",
                 order: int = ORDER, least: int = LEAST) -> DataFrame:
-    """Score every text of the stored table ``docs``; learn from the rows that are not ``held_out``.
+    """Score every text of ``docs``; learn from the rows that are not ``held_out``.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``. Tokens
     are the words and one end. ``base_score`` adds up the words' own smoothed log10
@@ -352,25 +370,27 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     ``held_out`` is null is learned from. Repeated rows count and are scored each.
     """
     spark = docs.sparkSession
-    texts = (number_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                                     F.coalesce(~held_out, F.lit(True)).alias("train")), "row")
-             .select("doc_id", "text", "train", F.shiftright("row", BLOCK_BITS).alias("block")))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                        F.coalesce(~held_out, F.lit(True)).alias("train"))
     bits = ((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES).bit_length()
+    # The blocks are stored: lists and answers fit only the very texts that they were made from.
+    path = work_dir(spark, "text-blocks")
+    texts.mapInArrow(_packer(BLOCK_BYTES), "block long, texts binary").write.parquet(path)
+    blocks = spark.read.parquet(path)
 
     path = work_dir(spark, "gram-counts")
-    (texts.select("block", "text", "train")
-     .mapInArrow(_count(order, bits), "part long, block long, keys binary, n binary")
+    (blocks.mapInArrow(_count(order, bits), "part long, block long, keys binary, n binary")
      .groupBy("part").applyInArrow(_sum_part(least), "part long, block long, seen binary, own binary, tokens long, words long")
      .write.parquet(path))
     seen = spark.read.parquet(path)
     size = seen.agg(F.sum("tokens"), F.sum("words")).first()
     model = Model(size[0] or 0, size[1] or 0, order, least)
 
-    sums = (texts.select("block", "text").groupBy("block")
+    sums = (blocks.groupBy("block")
                .cogroup(seen.select("part", "block", "seen", "own").groupBy("block"))
                .applyInArrow(model.follow(bits), "part long, block long, keys binary, followed binary")
                .groupBy("part").applyInArrow(_follow_part, "part long, block long, followed binary"))
     answers = seen.select("part", "block", "seen").unionByName(sums, allowMissingColumns=True)
-    return (texts.groupBy("block").cogroup(answers.groupBy("block"))
+    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(lambda part, found: model.score(part, found), "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                        "train_tokens long, base_score double, score double"))

@@ -63,7 +63,7 @@ class SlowModel:
 
 @pytest.mark.parametrize(("order", "least"), [(2, 2), (3, 2), (3, 6), (4, 3)])
 def test_scores_match_the_plain_model(spark, scratch, monkeypatch, order, least):
-    monkeypatch.setattr(lm, "BLOCK_BITS", 3)
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 150)
     monkeypatch.setattr(lm, "PART_BYTES", 300)
     rng = random.Random(order)
     rows = [(i, " ".join(rng.choices(["a", "B", "c c", "d e f", "é", f"x{i}"], k=rng.randint(0, 25)))) for i in range(60)]
