@@ -36,7 +36,7 @@ ORDER = 3
 LEAST = 2
 PRIOR = 0.1
 DISCOUNT = 0.5
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 PART_BYTES = 1 << 22
 SIZE_SHIFT = 40
 
