@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import bayesian_average, epoch_seconds_to_timestamp, split_tags
 from kestrel.operators.frames import global_rank, index_rows, top_k, top_k_per_group
-from kestrel.session import cut_lineage
+from kestrel.session import stored
 
 FACT_COLUMNS = ["item_id", "title", "tags", "user_id", "age", "gender", "occupation", "rating", "rated_at"]
 
@@ -294,17 +294,10 @@ def recommend_by_threshold(t: RatingTables, user_id: int, distinct: bool = False
     return out.distinct() if distinct else out
 
 
-def _user_item_sums(resolved: DataFrame) -> DataFrame:
-    """``(user_id, item_id, n, s)``: facts and rating sum of every user and movie."""
-    return resolved.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-
-
-def _favourite_tags(resolved: DataFrame, movies: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def _favourite_tags(resolved: DataFrame, movies: DataFrame) -> DataFrame:
     """``(user_id, tag)`` whose per-tag mean (a fact counting once per tag element) is at
-    least the user's overall mean. Means are compared as ``sum / count`` of whole ratings.
-    ``pairs`` may pass in :func:`_user_item_sums` of ``resolved`` when it is already at hand."""
-    if pairs is None:
-        pairs = _user_item_sums(resolved)
+    least the user's overall mean. Means are compared as ``sum / count`` of whole ratings."""
+    pairs = resolved.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     overall = pairs.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("user_mean"))
     per_tag = pairs.join(_item_tag_elements(movies), "item_id").groupBy("user_id", "tag").agg(
         (F.sum("s") / F.sum("n")).alias("tag_mean"))
@@ -330,113 +323,92 @@ def recommend_by_tag_affinity(t: RatingTables, user_id: int, k: int = 10, prior:
     return top_k(candidates, order, k).select("rank", "item_id", "title", "matched_tags", "bayesian_avg")
 
 
-def _tag_pairs(tags: str) -> Column:
-    """All 2-element subsets ``(a, b)`` (in array order) of a sorted, distinct tag array."""
-    arr = F.col(tags)
-    n = F.size(arr)
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.transform(
-        F.sequence(i + 1, n), lambda j: F.struct(F.element_at(arr, i).alias("a"), F.element_at(arr, j).alias("b")))))
-    return F.when(n >= 2, pairs)
+def _by_user(df: DataFrame) -> DataFrame:
+    """``df`` spread over all shuffle partitions by user, however few bytes it has."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+
+
+def _tag_bits(movies: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``(tag, tag_no, bits_0, ...)``: every tag with a bit of its own, and the names of the columns that hold the bits."""
+    numbered = stored(index_rows(tag_vocabulary(movies), "tag_no"))
+    words = [f"bits_{w}" for w in range(max(1, -(-numbered.count() // 64)))]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("tag_no", F.lit(64)).cast("int"))
+    return numbered.withColumns({
+        name: F.when(F.floor((F.col("tag_no") - 1) / 64) == w, bit).otherwise(F.lit(0).cast("long"))
+        for w, name in enumerate(words)}), words
 
 
 def recommendations_all_users(t: RatingTables, k: int = 10, prior: float = 3.0, weight: int = 10) -> DataFrame:
-    """:func:`recommend_by_tag_affinity` for every user with facts, without pairing users with all movies.
-
-    The candidate order of a user depends only on the user's set ``F`` of favourite tags
-    (a movie's rank key is the number of tags it shares with ``F``, then its Bayesian
-    average, then its id). So every distinct favourite set is ranked once, and each user
-    reads a prefix of its set's list:
-
-    1. Movies with the same distinct tag set form a *class*; inside a class the order is
-       the global one, and each movie gets its position in its class.
-    2. For each distinct ``F`` and class: ``matched = |F ∩ class tags|``. A user needs the
-       first ``k + s`` movies of its ``F``'s list, where ``s`` counts the user's rated movies
-       that are on that list (at most ``s`` of the prefix are seen). ``F`` is ranked to the
-       depth its most demanding user needs: whole levels of ``matched`` from the top while
-       they hold fewer movies than that depth, then only the best ``need`` of each class
-       of the last level.
-    3. Each user joins the first ``k + s`` positions of its ``F``'s list, drops seen movies
-       and keeps ``k``. Positions are bucketed so that both cut-offs are equi-joins that
-       emit only the rows they keep.
-
-    The work is linear in users plus ratings; ranking grows with the number of distinct
-    favourite sets, not with the number of users.
-    """
-    resolved = resolved_ratings(t)
-    scores = item_scores(t, prior, weight).select("item_id", "bayesian_avg")
-    tag_sets = catalogue(t.movies).select(
-        "item_id", F.array_sort(F.array_distinct("tags")).alias("tag_set"))
-    items = scores.join(tag_sets, "item_id")
+    """:func:`recommend_by_tag_affinity` for every user with facts, without listing pairs of users and movies.
 
+    A user's favourite tags and a movie's tags are sets of bits, so the number of tags they share
+    takes no join on tags:
+
+    1. Movies with the same tags form a *class*; inside a class the order is the global one,
+       and each movie gets its position in its class.
+    2. Each user meets every class once, which only adds up how many movies share how many tags
+       with the user. Less those already rated, this tells at which *levels* (numbers of shared
+       tags) the user's ``k`` movies lie, and how many of the best of each level must be read.
+    3. Of these levels, the classes with the best first movies are read: the ``r``-th class can
+       give one movie less than the one before. Rated movies are dropped and ``k`` are kept.
+
+    What is shuffled grows with the ratings and with ``k`` movies a user; the classes, which are
+    much fewer than the movies, are sent to every task.
+    """
     # 1. Position of every rated movie in its class, without a per-class task. A class is
     #    identified by the global rank of its first movie.
-    ranked = global_rank(items, [F.col("tag_set").asc(), F.col("bayesian_avg").desc(), F.col("item_id").asc()],
-                         "_g")
-    first = ranked.groupBy("tag_set").agg(F.min("_g").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    class_items = ranked.join(first, "tag_set").select(
-        "class_id", "item_id", "bayesian_avg", (F.col("_g") - F.col("class_id") + 1).alias("pos"))
-    class_items = class_items.withColumn("bucket", F.floor((F.col("pos") - 1) / k))
-    classes = cut_lineage(first)
-    class_tags = classes.select("class_id", F.explode("tag_set").alias("tag"))
-
-    # 2. Favourite sets (numbered), and how deep each user (hence each set) must read.
-    pairs = cut_lineage(_user_item_sums(resolved))
-    favourites = cut_lineage(_favourite_tags(resolved, t.movies, pairs))
-    user_sets = favourites.groupBy("user_id").agg(F.array_sort(F.collect_set("tag")).alias("fav_set"))
-    set_ids = index_rows(user_sets.select("fav_set").distinct(), "set_id")
-    seen_items = pairs.select("user_id", "item_id")
-    seen_on_list = (seen_items.join(_item_tag_set(t.movies), "item_id")
-                    .join(favourites, ["user_id", "tag"]).select("user_id", "item_id").distinct()
-                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("seen")))
-    users = (user_sets.join(set_ids, "fav_set").join(seen_on_list, "user_id", "left")
-             .select("user_id", "set_id", (F.lit(k) + F.coalesce("seen", F.lit(0))).alias("depth")))
-    users = cut_lineage(users)
-    set_depth = users.groupBy("set_id").agg(F.max("depth").alias("depth"))
-
-    # Classes sharing two or more tags with a set come from joining on tag pairs: a class
-    # matching m tags meets the set in m(m-1)/2 pairs. Classes sharing one tag are paired
-    # only with the sets whose higher levels hold fewer movies than their depth.
-    sizes = classes.select("class_id", "class_size")
-    set_pairs = set_ids.select("set_id", F.explode(_tag_pairs("fav_set")).alias("p"))
-    class_pairs = classes.select("class_id", F.explode(_tag_pairs("tag_set")).alias("p"))
-    high = (set_pairs.join(class_pairs, "p").groupBy("set_id", "class_id").agg(F.count(F.lit(1)).alias("c"))
-            .select("set_id", "class_id",
-                    F.round((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("c"))) / 2).cast("int")
-                    .alias("matched"))
-            .join(sizes, "class_id"))
-    high = cut_lineage(high)
-    short = (set_depth.join(high.groupBy("set_id").agg(F.sum("class_size").alias("high_size")), "set_id", "left")
-             .filter(F.coalesce("high_size", F.lit(0)) < F.col("depth")).select("set_id"))
-    low = (set_ids.join(short, "set_id").select("set_id", F.explode("fav_set").alias("tag")).join(class_tags, "tag")
-           .groupBy("set_id", "class_id").agg(F.count(F.lit(1)).cast("int").alias("matched"))
-           .filter(F.col("matched") == 1).join(sizes, "class_id"))
-    set_classes = high.unionByName(low)
-    levels = set_classes.groupBy("set_id", "matched").agg(F.sum("class_size").alias("level_size"))
-    above = Window.partitionBy("set_id").orderBy(F.col("matched").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    levels = (levels.withColumn("above", F.coalesce(F.sum("level_size").over(above), F.lit(0)))
-              .join(set_depth, "set_id").filter(F.col("above") < F.col("depth"))
-              .select("set_id", "matched", (F.col("depth") - F.col("above")).alias("need")))
-    wanted = (set_classes.join(levels, ["set_id", "matched"])
-              .withColumn("upto", F.least("need", "class_size"))
-              .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("upto") - 1) / k)))))
-    listed = (wanted.join(class_items, ["class_id", "bucket"])
+    items = item_scores(t, prior, weight).select("item_id", "bayesian_avg").join(
+        catalogue(t.movies).select("item_id", F.array_sort("tags").alias("tags")), "item_id")
+    ranked = stored(global_rank(items, [F.col("tags").asc(), *_best_first()], "_g"))
+    first = ranked.groupBy("tags").agg(
+        F.min("_g").alias("class_id"), F.count(F.lit(1)).alias("class_size"),
+        F.min(F.struct((-F.col("bayesian_avg")).alias("loss"), "item_id")).alias("best"))
+    class_items = stored(ranked.join(first, "tags").select(
+        "class_id", "item_id", "bayesian_avg", (F.col("_g") - F.col("class_id") + 1).alias("pos")))
+    tags, words = _tag_bits(t.movies)
+    elements = stored(first.select("class_id", "class_size", "best", F.explode("tags").alias("tag")).join(tags, "tag"))
+    classes = stored(elements.groupBy("class_id", "class_size", "best").agg(*[F.bit_or(w).alias(w) for w in words]))
+
+    # 2. Favourite tags. Ratings lie together by user, so few rows per user and tag are shuffled.
+    pairs = stored(known_user_ratings(t).join(class_items.select("item_id", "class_id"), "item_id").repartition("user_id")
+                   .groupBy("user_id", "item_id", "class_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    overall = pairs.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("user_mean"))
+    per_tag = pairs.join(F.broadcast(elements.select("class_id", "tag_no")), "class_id").groupBy("user_id", "tag_no").agg(
+        (F.sum("s") / F.sum("n")).alias("tag_mean"))
+    liked = [f"liked_{w}" for w in words]
+    users = stored(per_tag.join(overall, "user_id").filter(F.col("tag_mean") >= F.col("user_mean"))
+                   .join(F.broadcast(tags.drop("tag")), "tag_no")
+                   .groupBy("user_id").agg(*[F.bit_or(w).alias(m) for w, m in zip(words, liked)]))
+    shared = sum((F.bit_count(F.col(w).bitwiseAND(F.col(m))) for w, m in zip(words, liked)), F.lit(0))
+
+    #    The levels that hold each user's k best unseen movies, and how many to read of each.
+    seen = stored(pairs.select("user_id", "item_id", "class_id").join(users, "user_id")
+                  .join(F.broadcast(classes.select("class_id", *words)), "class_id")
+                  .select("user_id", "item_id", shared.alias("matched")).filter(F.col("matched") > 0))
+    sizes = (_by_user(users).join(F.broadcast(classes.select("class_size", *words)), shared > 0)
+             .groupBy("user_id", shared.alias("matched")).agg(F.sum("class_size").alias("movies")))
+    above = Window.partitionBy("user_id").orderBy(F.col("matched").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = stored(
+        sizes.join(seen.groupBy("user_id", "matched").agg(F.count(F.lit(1)).alias("seen")), ["user_id", "matched"], "left")
+        .withColumn("seen", F.coalesce("seen", F.lit(0)))
+        .withColumn("above", F.coalesce(F.sum(F.col("movies") - F.col("seen")).over(above), F.lit(0)))
+        .filter((F.col("above") < k) & (F.col("movies") > F.col("seen")))
+        .select("user_id", "matched", (F.lit(k) - F.col("above") + F.col("seen")).alias("depth")))
+
+    # 3. The best movies of these levels, minus what the user has rated. Positions are bucketed so
+    #    that the cut-off is an equi-join that emits little more than the rows it keeps.
+    best_class = Window.partitionBy("user_id", "matched").orderBy("best")
+    read = (_by_user(levels.join(users, "user_id"))
+            .join(F.broadcast(classes), shared == F.col("matched"))
+            .select("user_id", "matched", "depth", "class_id", "class_size", F.row_number().over(best_class).alias("r"))
+            .filter(F.col("r") <= F.col("depth"))
+            .withColumn("upto", F.least(F.col("depth") - F.col("r") + 1, "class_size"))
+            .select("user_id", "matched", "class_id", "upto",
+                    F.explode(F.sequence(F.lit(0), F.floor((F.col("upto") - 1) / k))).alias("bucket")))
+    picked = (read.join(class_items.withColumn("bucket", F.floor((F.col("pos") - 1) / k)), ["class_id", "bucket"])
               .filter(F.col("pos") <= F.col("upto"))
-              .select("set_id", "item_id", "matched", "bayesian_avg"))
-    order = [F.col("matched").desc(), F.col("bayesian_avg").desc(), F.col("item_id").asc()]
-    set_lists = (listed.withColumn("r", F.row_number().over(Window.partitionBy("set_id").orderBy(*order)))
-                 .join(set_depth, "set_id").filter(F.col("r") <= F.col("depth"))
-                 .select("set_id", "r", "item_id", "matched", "bayesian_avg",
-                         F.floor((F.col("r") - 1) / k).alias("bucket")))
-    set_lists = cut_lineage(set_lists)
-
-    # 3. Each user's prefix, minus what the user has rated.
-    reads = users.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / k))))
-    picked = (reads.join(set_lists, ["set_id", "bucket"])
-              .filter(F.col("r") <= F.col("depth"))
-              .select("user_id", "item_id", "r", "matched", "bayesian_avg")
-              .join(seen_items, ["user_id", "item_id"], "left_anti"))
-    out = top_k_per_group(picked, ["user_id"], [F.col("r").asc()], k)
+              .join(seen.join(levels, ["user_id", "matched"], "left_semi"), ["user_id", "item_id"], "left_anti"))
+    out = top_k_per_group(picked, ["user_id"], [F.col("matched").desc(), *_best_first()], k)
     return out.select("user_id", "rank", "item_id", F.col("matched").alias("matched_tags"), "bayesian_avg")
 
 

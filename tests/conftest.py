@@ -43,6 +43,12 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="kestrel-test-")
 
 
+def kept_bytes(spark) -> int:
+    """Size of all that jobs have written below the session's checkpoint folder so far."""
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table of ``folder`` as a view of the same name."""
     con = duckdb.connect()

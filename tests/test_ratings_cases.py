@@ -15,7 +15,7 @@ from kestrel.functions import bayesian_average, split_tags
 from kestrel.operators import ratings as R
 from kestrel.operators.audiences import similar_items
 from kestrel.operators.prediction import backtest
-from tests.conftest import as_bag
+from tests.conftest import as_bag, kept_bytes
 
 
 @pytest.fixture()
@@ -95,6 +95,33 @@ def test_all_users_equal_single_user_recommendations(spark):
     assert batch == as_bag(single)
 
 
+def _many_tastes(spark, users: int, movies: int, tags: int) -> R.RatingTables:
+    rng = random.Random(5)
+    return R.RatingTables(
+        spark.createDataFrame([(m, f"M{m} (2000)", "|".join(rng.sample([f"T{i}" for i in range(tags)], 4)))
+                               for m in range(1, movies + 1)], schemas.MOVIES),
+        spark.createDataFrame([(u, "F", 25, 1, f"{u:05d}") for u in range(1, users + 1)], schemas.RATERS),
+        spark.createDataFrame([(u, m, rng.randint(1, 5), 0) for u in range(1, users + 1)
+                               for m in rng.sample(range(1, movies + 1), 20)], schemas.RATINGS))
+
+
+def test_recommendations_for_all_keep_no_pairs_of_users_and_movies(spark):
+    kept = []
+    for size in (1, 4):
+        before = kept_bytes(spark)
+        assert R.recommendations_all_users(_many_tastes(spark, 100 * size, 60 * size, 14), k=5).count() == 500 * size
+        kept.append(kept_bytes(spark) - before)
+    assert kept[1] < 4 * kept[0]
+
+
+def test_recommendations_for_all_with_more_tags_than_bits_in_a_number(spark):
+    t = _many_tastes(spark, 6, 80, 150)
+    batch = R.recommendations_all_users(t, k=30).select("user_id", "rank", "item_id", "matched_tags", "bayesian_avg")
+    single = [(u, r.rank, r.item_id, r.matched_tags, r.bayesian_avg) for u in range(1, 7)
+              for r in R.recommend_by_tag_affinity(t, u, k=30).collect()]
+    assert as_bag(batch.collect()) == as_bag(single)
+
+
 def test_split_tags_keeps_every_piece(spark):
     df = spark.createDataFrame([("Drama|Drama",), ("comedy|Comedy ",), ("(no genres listed)",), ("A||B|",)], "g string")
     got = [r[0] for r in df.select(split_tags("g")).collect()]
