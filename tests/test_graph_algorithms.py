@@ -12,7 +12,7 @@ import pytest
 from kestrel.operators.components import connected_components
 from kestrel.operators.nearest import nearest_neighbours
 from kestrel.operators.pagerank import pagerank
-from kestrel.operators.paths import shortest_paths
+from kestrel.operators.paths import relaxed, shortest_paths
 from kestrel.plans import places as place_plans
 from kestrel.plans import trips as trip_plans
 from tests.conftest import duck, tables_dir
@@ -45,6 +45,15 @@ def test_shortest_paths_small(spark):
     assert got == dijkstra(edges, "s")
 
 
+def test_rounds_of_shortest_paths_send_no_table_through_the_driver(spark, capsys):
+    state = spark.createDataFrame([("a", 0, 0, True)], "id string, total long, hops int, fresh boolean")
+    pairs = spark.createDataFrame([("a", "b", 3)], "src string, dst string, weight long")
+    after = relaxed(state, pairs)
+    assert sorted(tuple(r) for r in after.collect()) == [("a", 0, 0, False), ("b", 3, 1, True)]
+    after.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_place_shortest_paths_match_dijkstra(spark):
     folder = tables_dir("sf0.01")
     links = duck(folder).execute("SELECT src, dst, cost FROM links").fetchall()
