@@ -16,9 +16,6 @@ from kestrel.operators.matches import row_score
 
 GAP_MINUTES = 60
 
-#: What tells the rows of :func:`plays` apart.
-PLAY_KEYS = ["player_name", "stretch", "match_id"]
-
 
 def plays(matches: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """``(player_name, stretch, match_id, first_ms, last_ms, score)`` with the sum of the rows' scores.
@@ -35,6 +32,7 @@ def plays(matches: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
 def sessions(played: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """``(player_name, session_start, last_match_start, matches, total_score)`` from the rows of :func:`plays`.
 
+    The rows may come from several parts of a log, each summed on its own.
     A session goes on while each match starts at most ``gap_minutes`` after the one before.
     ``matches`` counts distinct matches; ``total_score`` is NULL if no row has a score.
     """

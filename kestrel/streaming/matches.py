@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.matches import row_score
-from kestrel.operators.sessions import GAP_MINUTES, PLAY_KEYS, plays, sessions
+from kestrel.operators.sessions import GAP_MINUTES, plays, sessions
 from kestrel.session import work_dir
 from kestrel.sources import stream_table
 from kestrel.streaming.common import keep_changes, latest_rows, layout, run_available
@@ -30,21 +30,24 @@ def player_sessions_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     """Every player's sessions over all rows seen so far, see :func:`kestrel.operators.sessions.sessions`.
 
     No watermark: a late row counts however late, and may join two sessions. Each micro-batch
-    stores the plays it changed, then replaces all sessions of the players it names. A batch
-    repeated after a stop writes the same rows to the same folders again. Run a continued
+    stores the sums of its own rows, which add up with those of earlier ones, then replaces all
+    sessions of the players it names; nothing else is kept between batches. A batch repeated
+    after a stop writes the same rows to the same folders again. Run a continued
     ``out_dir`` with the ``gap_minutes`` it began with.
     """
     paths = layout(spark, out_dir or work_dir(spark, "player_sessions_stream"))
     keep_plays, keep_sessions = keep_changes(f"{paths['table']}/plays"), keep_changes(f"{paths['table']}/sessions")
 
     def update(batch: DataFrame, number: int) -> None:
-        keep_plays(batch, number)
-        played = latest_rows(spark, f"{paths['table']}/plays", PLAY_KEYS)
-        named = spark.read.parquet(f"{paths['table']}/plays/batch={number}").select("player_name").distinct()
-        keep_sessions(sessions(played.join(named, "player_name", "left_semi"), gap_minutes), number)
+        keep_plays(plays(batch, gap_minutes), number)
+        played = spark.read.parquet(f"{paths['table']}/plays").drop("batch")
+        if number > 0:  # the first batch names every player there is
+            named = spark.read.parquet(f"{paths['table']}/plays/batch={number}").select("player_name").distinct()
+            played = played.join(named, "player_name", "left_semi")
+        keep_sessions(sessions(played, gap_minutes), number)
 
-    run_available(plays(stream_table(spark, tables_dir, "match_stats", max_files_per_trigger), gap_minutes)
-                  .writeStream.outputMode("update").option("checkpointLocation", paths["checkpoint"]).foreachBatch(update))
+    run_available(stream_table(spark, tables_dir, "match_stats", max_files_per_trigger).writeStream
+                  .option("checkpointLocation", paths["checkpoint"]).foreachBatch(update))
     found = spark.read.parquet(f"{paths['table']}/sessions")
     return found.join(found.groupBy("player_name").agg(F.max("batch").alias("batch")), ["player_name", "batch"]).drop("batch")
 

@@ -104,6 +104,7 @@ def test_late_match_joins_two_sessions(spark, scratch):
     assert found() == [(0, 59, 2), (1, 1, 1)]
     land(2, "11:30")
     assert found() == [(0, 1, 4)]
+    assert not os.path.exists(f"{scratch}/out/checkpoint/state")  # plays are kept once, in their table
 
 
 def test_trip_dedup_stream(spark, scratch):
