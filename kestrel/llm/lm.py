@@ -7,9 +7,12 @@ and each block of documents receives only the counts and backoff weights of the
 A block and the parts exchange lists. The block sorts its distinct n-grams, so an answer is one
 number per n-gram in the same order and needs no keys:
 
-* blocks send their n-grams, and parts answer with the counts over the whole corpus;
-* for each n-gram one block adds its discounted count to the run of words before it, and parts
-  answer with the sums, from which the backoff weights of these runs follow;
+* blocks send their words and pairs of words, and parts answer with the counts over the whole
+  corpus and with a short number for each one that is known;
+* a longer n-gram can only be known if the two that it consists of are, so blocks send just those,
+  written as the numbers of the run before the last word and of that word;
+* each known n-gram adds its discounted count to the run before its last word, and parts answer
+  with the sums, from which the backoff weights of these runs follow;
 * each block builds the part of the model's automaton that its texts can reach, and reads them.
 
 The automaton's states are the known runs of words. An arc leads on with the next word and has its
@@ -20,6 +23,7 @@ run without its first word and costs the backoff weight.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +45,9 @@ PART_BYTES = 1 << 22
 SIZE_SHIFT = 40
 
 END = mix(np.array([5], np.uint64))[0]
+# Spreads numbers over all parts; the second undoes the first.
+SPREAD = 0x9E3779B97F4A7C15
+GATHER = pow(SPREAD, -1, 1 << 64)
 
 
 def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -54,22 +61,32 @@ def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def _packed(values: np.ndarray) -> bytes:
+def _planes(values: np.ndarray) -> bytes:
     """The values' first bytes, then their second bytes and so on, which compresses well."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Eight-byte values, most of them small or alike: their number, then their compressed bytes."""
+    return len(values).to_bytes(8, "little") + pa.compress(_planes(values), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = 8 * int.from_bytes(data[:8], "little")
+    return _from_planes(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.zeros(0, kind)
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
-    return _packed(np.diff(keys, prepend=np.uint64(0)))
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpacked_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
 
 
 def _before(values: np.ndarray) -> np.ndarray:
@@ -80,7 +97,7 @@ def _before(values: np.ndarray) -> np.ndarray:
 class Grams(NamedTuple):
     """The n-grams of one length in a block: distinct ``keys`` in order, and which one ends at each token.
 
-    ``whole`` tells where the n-gram lies within one text and the end before it.
+    ``whole`` tells where the n-gram lies within one text and the end before it, and may be known.
     """
 
     keys: np.ndarray
@@ -88,16 +105,11 @@ class Grams(NamedTuple):
     whole: np.ndarray
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[list[Grams], np.ndarray]:
-    """The n-grams of every length up to ``order``, and where each text's tokens begin."""
+def _grams(texts: pa.Array) -> tuple[list[Grams], np.ndarray]:
+    """The words and the pairs of words, and where each text's tokens begin."""
     tokens, first = _with_ends(hash_words(*text_bytes(texts)))
-    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    found = []
-    for size in range(1, order + 1):
-        whole = place >= size - 2
-        keys = runs(np.concatenate([np.full(size - 1, END), tokens]), size) if size > 1 else tokens
-        found.append(Grams(*np.unique(np.where(whole, keys, np.uint64(0)), return_inverse=True), whole))
-    return found, first
+    pairs = runs(np.concatenate([[END], tokens]), 2)
+    return [Grams(*np.unique(keys, return_inverse=True), np.ones(len(tokens), bool)) for keys in (tokens, pairs)], first
 
 
 def _slices(size: int, keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
@@ -146,73 +158,113 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-COUNTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
+COUNTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("n", pa.binary()),
+                     ("ranks", pa.binary()), ("given", pa.binary())])
 SEEN = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("seen", pa.binary()), ("own", pa.binary()),
-                  ("tokens", pa.int64()), ("words", pa.int64())])
-FOLLOWED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("followed", pa.binary())])
-SUMS = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("followed", pa.binary())])
+                  ("ranks", pa.binary()), ("given", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("known", pa.int64())])
+FOLLOWED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("followed", pa.binary())])
+
+
+def _ddl(schema: pa.Schema) -> str:
+    return ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'long'}" for f in schema)
+
+
+def _listed(size: int, found: Grams, train: np.ndarray, block: int, bits: int) -> list[tuple]:
+    """A block's n-grams of one length for each part, with their number in its training texts."""
+    n = np.bincount(found.at, train & found.whole, len(found.keys)).astype(np.int64)
+    return [(part, block, _packed_keys(found.keys[s]), _packed(n[s]), None, None) for part, s in _slices(size, found.keys, bits)]
 
 
 def _count(order: int, bits: int):
-    """Each block's distinct n-grams, with their number in its training texts."""
+    """Each block's distinct words and pairs of words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, packed in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["texts"], strict=True)):
             table = _texts(packed.as_py())
-            grams, first = _grams(table["text"].combine_chunks(), order)
+            grams, first = _grams(table["text"].combine_chunks())
             train = np.repeat(table["train"].to_numpy(), np.diff(first))
-            for size, found in enumerate(grams, 1):
-                n = np.bincount(found.at, train & found.whole, len(found.keys)).astype(np.int64)
-                yield from _rows([(part, block, _packed_keys(found.keys[s]), _packed(n[s]))
-                                  for part, s in _slices(size, found.keys, bits)], COUNTED).to_batches()
+            for size, found in enumerate(grams[:order], 1):
+                yield from _rows(_listed(size, found, train, block, bits), COUNTED).to_batches()
 
     return count
 
 
-def _joined(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys' number for every key of a part's lists, where each list begins, and the keys' first places."""
-    lists = [_unpacked_keys(k) for k in group["keys"].to_pylist()]
-    keys, at = np.unique(np.concatenate(lists), return_inverse=True)
-    one = np.zeros(len(keys), np.int64)
-    one[at] = np.arange(len(at))
-    return at, np.cumsum([0, *map(len, lists)]), one
+def _given(size: int, numbers: np.ndarray, counts: np.ndarray, bits: int) -> list[tuple[int, bytes, bytes]]:
+    """What known n-grams add to the runs before their last words, as ``(part, ranks, sums)``.
+
+    ``numbers`` names the runs, which are ``size`` words long.
+    """
+    runs_, at = np.unique(numbers - 1, return_inverse=True)
+    sums = np.bincount(at, counts - DISCOUNT, len(runs_))
+    part, rank = runs_ & ((1 << bits) - 1), runs_ >> bits
+    order = np.argsort(part, kind="stable")
+    part, rank, sums = part[order], rank[order], sums[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
+    return [((size << SIZE_SHIFT) + int(part[a]), _packed(np.diff(rank[a:b], prepend=0)), _packed(sums[a:b]))
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def _sum_part(least: int):
+def _added(to: pa.ChunkedArray, given: pa.ChunkedArray) -> np.ndarray:
+    """The sums that a part's runs were given, by rank."""
+    ranks = [np.cumsum(_unpacked(r, np.int64)) for r in to.to_pylist()]
+    sums = np.zeros(1 + max((int(r[-1]) for r in ranks), default=-1))
+    for rank, more in zip(ranks, given.to_pylist(), strict=True):
+        sums[rank] += _unpacked(more, np.float64)
+    return sums
+
+
+def _sum_part(least: int, bits: int, word_bits: int = 0, shift: int = 0):
     """Answer each block's list with counts over all blocks; 0 for a longer n-gram that is too rare.
 
-    ``own`` marks every n-gram in one of the lists that have it.
+    ``own`` marks every n-gram in one of the lists that have it; ``ranks`` numbers the known ones.
+    N-grams of three and more words also give their discounted counts to the runs before their last words.
     """
     def total(group: pa.Table) -> pa.Table:
-        at, cuts, one = _joined(group)
+        part = group["part"][0].as_py()
+        if group["given"].null_count == 0:
+            sums = _added(group["ranks"], group["given"])
+            return _rows([(part, None, None, None, _packed(np.minimum(np.arange(len(sums)), 1)), _packed(sums), 0, 0, 0)], SEEN)
+        lists = [_unpacked_keys(k) for k in group["keys"].to_pylist()]
+        keys, at = np.unique(np.concatenate(lists), return_inverse=True)
+        cuts = np.cumsum([0, *map(len, lists)])
+        one = np.zeros(len(keys), np.int64)
+        one[at] = np.arange(len(at))
         n = np.concatenate([_unpacked(x, np.int64) for x in group["n"].to_pylist()])
-        sums = np.zeros(len(one), np.int64)
-        np.add.at(sums, at, n)
-        size = group["part"][0].as_py() >> SIZE_SHIFT
+        sums = np.bincount(at, n, len(keys)).astype(np.int64)
+        size, known = part >> SIZE_SHIFT, sums >= least
         if size > 1:
-            sums[sums < least] = 0
-        seen, own = sums[at], np.zeros(len(at), bool)
+            sums[~known] = 0
+        seen, own, rank = sums[at], np.zeros(len(at), bool), (np.cumsum(known) - 1)[at]
         own[one] = sums > 0
-        return _rows([(part, block, _packed(seen[a:b]), np.packbits(own[a:b]).tobytes(),
-                       int(seen[a:b][own[a:b]].sum()) if size == 1 else 0, int(own[a:b].sum()) if size == 1 else 0)
-                      for part, block, a, b in zip(group["part"].to_pylist(), group["block"].to_pylist(),
-                                                   cuts[:-1], cuts[1:], strict=True)], SEEN)
+        rows = []
+        for block, a, b in zip(group["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True):
+            mine, ranks = own[a:b], rank[a:b][seen[a:b] >= least]
+            rows.append((part, block, _packed(seen[a:b]), np.packbits(mine).tobytes(), _packed(np.diff(ranks, prepend=0)), None,
+                         int(seen[a:b][mine].sum()) if size == 1 else 0, int(mine.sum()) if size == 1 else 0, int(known.sum())))
+        if size > 2:
+            before = (keys[known] * np.uint64(GATHER)) >> np.uint64(shift + word_bits)
+            rows += [(p, None, None, None, ranks, given, 0, 0, 0)
+                     for p, ranks, given in _given(size - 1, before.astype(np.int64), sums[known], bits)]
+        return _rows(rows, SEEN)
 
     return total
 
 
-def _follow_part(group: pa.Table) -> pa.Table:
+def _follow_part(asked: pa.Table, given: pa.Table) -> pa.Table:
     """Answer each block's list of runs with the discounted counts of all that is known to follow them."""
-    at, cuts, one = _joined(group)
-    followed = np.bincount(at, np.concatenate([_unpacked(x, np.float64) for x in group["followed"].to_pylist()]), len(one))[at]
-    return _rows([(part, block, _packed(followed[a:b])) for part, block, a, b in
-                  zip(group["part"].to_pylist(), group["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True)], SUMS)
+    sums, rows = _added(given["to"], given["given"]), []
+    for part, block, ranks in zip(asked["part"].to_pylist(), asked["block"].to_pylist(), asked["ranks"].to_pylist(), strict=True):
+        rank = np.cumsum(_unpacked(ranks, np.int64))
+        followed = np.zeros(len(rank))
+        has = rank < len(sums)
+        followed[has] = sums[rank[has]]
+        rows.append((part, block, _packed(followed)))
+    return _rows(rows, FOLLOWED)
 
 
-def _answers(rows: pa.Table, column: str, kind: type, sizes: list[int]) -> list[np.ndarray]:
-    """The answers to a block's lists, one array for each length of n-gram."""
-    rows = rows.filter(rows[column].is_valid()).sort_by("part")
-    parts = [_unpacked(x, kind) for x in rows[column].to_pylist()]
-    return np.split(np.concatenate([np.zeros(0, kind), *parts]), np.cumsum(sizes)[:-1])
+def _answers(rows: pa.Table, column: str, kind: type, size: int) -> np.ndarray:
+    """The answers to a block's lists of n-grams of one length; ``rows`` are in the order of parts."""
+    rows = rows.filter(pc.and_(rows[column].is_valid(), pc.equal(pc.shift_right(rows["part"], SIZE_SHIFT), size)))
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(x, kind) for x in rows[column].to_pylist())])
 
 
 class Automaton(NamedTuple):
@@ -266,37 +318,65 @@ class Model(NamedTuple):
     distinct: int
     order: int
     least: int
+    bits: int
+    #: How many bits the numbers of known n-grams take, for each length that has been counted.
+    widths: tuple[int, ...]
+
+    def shift(self) -> int:
+        """The free bits beside the numbers of a run of the greatest counted length and a word."""
+        return 64 - self.widths[-1] - self.widths[0]
 
     def word_probability(self, count: np.ndarray) -> np.ndarray:
         """The smoothed probability of words seen ``count`` times in training."""
         return (count + PRIOR) / (self.total + PRIOR * (self.distinct + 1))
 
-    def follow(self, bits: int):
-        """Add up, for each run of words in a block, the discounted counts of what is known to follow it.
-
-        Each n-gram counts in the one block that owns it.
+    def numbers(self, answers: pa.Table, seen: np.ndarray, size: int) -> np.ndarray:
+        """A number from 1 for each known n-gram of a block, the same in all blocks; 0 for others."""
+        rows = answers.filter(pc.and_(answers["seen"].is_valid(), pc.equal(pc.shift_right(answers["part"], SIZE_SHIFT), size)))
+        found = np.zeros(len(seen), np.int64)
+        found[seen >= self.least] = np.concatenate([np.zeros(0, np.int64), *(
+            (np.cumsum(_unpacked(ranks, np.int64)) << self.bits) + (part & ((1 << self.bits) - 1)) + 1
+            for part, ranks in zip(rows["part"].to_pylist(), rows["ranks"].to_pylist(), strict=True))])
+        return found
+
+    def known(self, texts: pa.Array, answers: pa.Table, longest: int) -> tuple[list[Grams], list[np.ndarray], np.ndarray, np.ndarray]:
+        """A block's n-grams up to a length, the counts of all that have been counted, the words' numbers and the texts' begins."""
+        grams, first = _grams(texts)
+        grams = grams[:longest]
+        place = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
+        seen = [_answers(answers, "seen", np.int64, size) for size in range(1, min(len(self.widths), longest) + 1)]
+        words = self.numbers(answers, seen[0], 1)[grams[0].at]
+        for size in range(3, longest + 1):
+            run = self.numbers(answers, seen[size - 2], size - 1)[grams[size - 2].at]
+            before = _before(run)
+            whole = (place >= size - 2) & (run > 0) & (before > 0)
+            shift = 64 - self.widths[size - 2] - self.widths[0]
+            keys = (((before << self.widths[0]) + words).astype(np.uint64) << np.uint64(shift)) * np.uint64(SPREAD)
+            grams.append(Grams(*np.unique(np.where(whole, keys, np.uint64(0)), return_inverse=True), whole))
+        return grams, seen, words, first
+
+    def lengthen(self, part: pa.Table, answers: pa.Table) -> pa.Table:
+        """A block's n-grams that are one word longer than those counted, if the model has such.
+
+        After the pairs were counted, each also gives its discounted count to its first word, in the one
+        block that owns it.
         """
-        def follow(part: pa.Table, answers: pa.Table) -> pa.Table:
-            grams, _ = _grams(_texts(part["texts"][0].as_py())["text"].combine_chunks(), self.order)
-            seen = _answers(answers, "seen", np.int64, [len(g.keys) for g in grams])
-            answers, own = answers.sort_by("part"), []
-            for bits_, data in zip(answers["own"].to_pylist(), answers["seen"].to_pylist(), strict=True):
-                own.append(np.unpackbits(np.frombuffer(bits_, np.uint8), count=len(data) // 8).astype(bool))
-            own = np.split(np.concatenate(own), np.cumsum([len(g.keys) for g in grams])[:-1])
-            count = [s[g.at] for s, g in zip(seen, grams, strict=True)]
-            rows, block = [], part["block"][0].as_py()
-            for size in range(1, self.order):
-                history, longer = grams[size - 1], grams[size]
-                last = np.zeros(len(longer.keys), np.int64)
-                last[longer.at] = np.arange(len(longer.at))
-                at = last[own[size]]
-                kept = seen[size - 1] >= self.least
-                keys = history.keys[kept]
-                followed = np.bincount(_before(history.at)[at], count[size][at] - DISCOUNT, len(kept))[kept]
-                rows += [(p, block, _packed_keys(keys[s]), _packed(followed[s])) for p, s in _slices(size, keys, bits)]
-            return _rows(rows, FOLLOWED)
-
-        return follow
+        answers, size, block = answers.sort_by("part"), len(self.widths) + 1, part["block"][0].as_py()
+        table = _texts(part["texts"][0].as_py())
+        grams, seen, words, first = self.known(table["text"].combine_chunks(), answers, min(size, self.order))
+        rows = []
+        if size <= self.order:
+            rows += _listed(size, grams[-1], np.repeat(table["train"].to_numpy(), np.diff(first)), block, self.bits)
+        if size == 3:
+            pairs = answers.filter(pc.equal(pc.shift_right(answers["part"], SIZE_SHIFT), 2))
+            own = np.concatenate([np.zeros(0, bool), *(
+                np.unpackbits(np.frombuffer(mine, np.uint8), count=int.from_bytes(data[:8], "little")).astype(bool)
+                for mine, data in zip(pairs["own"].to_pylist(), pairs["seen"].to_pylist(), strict=True))])
+            last = np.zeros(len(own), np.int64)
+            last[grams[1].at] = np.arange(len(words))
+            rows += [(p, block, None, None, ranks, given)
+                     for p, ranks, given in _given(1, _before(words)[last[own]], seen[1][own], self.bits)]
+        return _rows(rows, COUNTED)
 
     def automaton(self, grams: list[Grams], seen: list[np.ndarray], followed: list[np.ndarray]) -> tuple[Automaton, np.ndarray]:
         """The states and arcs that a block's n-grams reach, and the state of each of its words.
@@ -344,9 +424,9 @@ class Model(NamedTuple):
     def score(self, part: pa.Table, answers: pa.Table) -> pa.Table:
         """Score a block's texts."""
         part = _texts(part["texts"][0].as_py())
-        grams, first = _grams(part["text"].combine_chunks(), self.order)
-        seen = _answers(answers, "seen", np.int64, [len(g.keys) for g in grams])
-        followed = _answers(answers, "followed", np.float64, [int((s >= self.least).sum()) for s in seen[:-1]])
+        answers = answers.sort_by("part")
+        grams, seen, _, first = self.known(part["text"].combine_chunks(), answers, self.order)
+        followed = [_answers(answers, "followed", np.float64, size) for size in range(1, self.order)]
         automaton, states = self.automaton(grams, seen, followed)
         words = grams[0].at
         scores = automaton.read(words, first[:-1], states[words[-1]], self.order)
@@ -378,19 +458,29 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     texts.mapInArrow(_packer(BLOCK_BYTES), "block long, texts binary").write.parquet(path)
     blocks = spark.read.parquet(path)
 
-    path = work_dir(spark, "gram-counts")
-    (blocks.mapInArrow(_count(order, bits), "part long, block long, keys binary, n binary")
-     .groupBy("part").applyInArrow(_sum_part(least), "part long, block long, seen binary, own binary, tokens long, words long")
-     .write.parquet(path))
-    seen = spark.read.parquet(path)
-    size = seen.agg(F.sum("tokens"), F.sum("words")).first()
-    model = Model(size[0] or 0, size[1] or 0, order, least)
-
-    sums = (blocks.groupBy("block")
-               .cogroup(seen.select("part", "block", "seen", "own").groupBy("block"))
-               .applyInArrow(model.follow(bits), "part long, block long, keys binary, followed binary")
-               .groupBy("part").applyInArrow(_follow_part, "part long, block long, followed binary"))
-    answers = seen.select("part", "block", "seen").unionByName(sums, allowMissingColumns=True)
-    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(lambda part, found: model.score(part, found), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+    def counted(lists: DataFrame, *numbers: int) -> DataFrame:
+        path = work_dir(spark, "gram-counts")
+        lists.groupBy("part").applyInArrow(_sum_part(least, bits, *numbers), _ddl(SEEN)).write.parquet(path)
+        return spark.read.parquet(path)
+
+    def widths(found: DataFrame) -> dict[int, int]:
+        most = found.groupBy(F.shiftright("part", SIZE_SHIFT).alias("size")).agg(F.max("known").alias("known")).collect()
+        return {r["size"]: (r["known"] << bits).bit_length() for r in most}
+
+    found = counted(blocks.mapInArrow(_count(order, bits), _ddl(COUNTED)))
+    size, width = found.agg(F.sum("tokens"), F.sum("words")).first(), widths(found)
+    model = Model(size[0] or 0, size[1] or 0, order, least, bits, (width.get(1, 0), width.get(2, 0)))
+    for length in range(3, max(order, 3) + 1):
+        lists = (blocks.groupBy("block").cogroup(found.filter("block IS NOT NULL").groupBy("block"))
+                 .applyInArrow(partial(Model.lengthen, model), _ddl(COUNTED)))
+        longer = counted(lists, model.widths[0], model.shift())
+        found = found.unionByName(longer)
+        model = model._replace(widths=(*model.widths, widths(longer).get(length, 0)))
+
+    answers = found.filter("block IS NOT NULL").select("part", "block", "seen", "ranks")
+    sums = (answers.filter(F.shiftright("part", SIZE_SHIFT) < order).select("part", "block", "ranks").groupBy("part")
+            .cogroup(found.filter("given IS NOT NULL").select("part", F.col("ranks").alias("to"), "given").groupBy("part"))
+            .applyInArrow(_follow_part, _ddl(FOLLOWED)))
+    return (blocks.groupBy("block").cogroup(answers.unionByName(sums, allowMissingColumns=True).groupBy("block"))
+            .applyInArrow(partial(Model.score, model), "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                        "train_tokens long, base_score double, score double"))

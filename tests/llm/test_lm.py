@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,20 @@ def test_a_rare_pair_counts_in_a_large_corpus(spark, scratch):
     assert [r.score for r in got if r.doc_id >= 100] == pytest.approx([model.score("seldom met")] * 4)
 
 
+def test_only_runs_that_may_be_known_are_counted(spark, scratch):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(100))) for i in range(60)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "kestrel")
+    before = set(folder.glob("gram-counts-*"))
+    lm.score_texts(stored(spark, scratch, rows, "doc_id long, text string"), F.lit(False)).count()
+    tables = [spark.read.parquet(str(p)) for p in set(folder.glob("gram-counts-*")) - before]
+    listed = dict.fromkeys((1, 2, 3), 0)
+    for r in (r for t in tables for r in t.filter("block IS NOT NULL").collect()):
+        listed[r.part >> lm.SIZE_SHIFT] += int.from_bytes(r.seen[:8], "little")
+    # Nearly all pairs are there once, so hardly any three words can be there twice.
+    assert listed[2] > 5000 and listed[3] < 200
+
+
 def test_odd_rows(spark, scratch):
     docs = odd_documents(spark, scratch)
     got = lm.score_texts(docs, held_out()).collect()
