@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel import schemas
 from kestrel.functions import bayesian_average, split_tags
+from kestrel.operators import audiences
 from kestrel.operators import ratings as R
 from kestrel.operators.audiences import similar_items
 from kestrel.operators.prediction import backtest
@@ -179,6 +180,21 @@ def test_similar_items_do_not_depend_on_how_they_are_searched(spark):
         assert {tuple(r) for r in similar_items(tables, 5, popular).collect()} == expected
 
 
+def test_similar_items_are_searched_in_more_tasks_where_more_pairs_meet(spark, monkeypatch):
+    movies = spark.createDataFrame([(i, f"m{i}", "Drama") for i in range(20)], "item_id long, title string, genres string")
+    raters = spark.createDataFrame([(u, "F", 25, 1, "0") for u in range(10)],
+                                   "user_id long, gender string, age int, occupation int, zip_code string")
+    ratings = spark.createDataFrame([(u, i, 3, 0) for u in range(10) for i in range(20)],
+                                    "user_id long, item_id long, rating int, rated_at long")
+    tables, name = R.RatingTables(movies, raters, ratings), "spark.sql.shuffle.partitions"
+    usual, used, cut = spark.conf.get(name), [], audiences.cut_lineage
+    monkeypatch.setattr(audiences, "ROWS_A_TASK", 20, raising=False)
+    monkeypatch.setattr(audiences, "cut_lineage", lambda df: used.append(int(spark.conf.get(name))) or cut(df))
+    found = similar_items(tables, 3, popular=1).collect()
+    assert len(found) == 60 and all(r.similarity == 1 and r.common_users == 10 for r in found)
+    assert max(used) > int(usual) == int(spark.conf.get(name))
+
+
 def test_backtest_beats_movie_means_and_covers_new_users_and_movies(spark):
     rows = [(u, i, float(3 + u % 3 - 1 + i % 2), 10 + (u + i) % 10) for u in range(30) for i in range(20)]
     rows += [(100, 1, 4.0, 19), (1, 100, 4.0, 19), (100, 100, 3.0, 19), (100, 100, 5.0, 19)]
