@@ -14,7 +14,7 @@ Equal lines are one class from the start and are never paired with each other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,7 @@ SIEVE = 26
 MAP_WORDS = 4
 LOOK_BACK = 4
 SLICE = 1024
+MAPS = [f"map{i}" for i in range(MAP_WORDS)]
 NEAR_ZERO = 1e-9
 
 
@@ -96,9 +97,9 @@ def commonness(texts: DataFrame, run: int = RUN) -> np.ndarray:
 
 
 def _prefixes(common: np.ndarray, run: int, similarity: float):
-    """One row per line: its place, its hash and its rarest runs.
+    """One row per line: its place, its hash, its rarest runs, its number of runs and their parity map.
 
-    Of equal lines read together only the first lists its runs.
+    Of equal lines read together only the first tells of its runs.
     """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,6 +116,8 @@ def _prefixes(common: np.ndarray, run: int, similarity: float):
                 first = np.searchsorted(line, np.arange(len(found.hash) + 1))
                 size = np.diff(first)
                 _, one_of_each = np.unique(found.hash, return_index=True)
+                repeated = np.ones(len(size), bool)
+                repeated[one_of_each] = False
                 listed = np.zeros(len(size), np.int64)
                 listed[one_of_each] = (size - np.ceil(similarity * size - NEAR_ZERO).astype(np.int64) + 1)[one_of_each]
                 taken = np.arange(len(token)) - first[line] < listed[line]
@@ -123,8 +126,9 @@ def _prefixes(common: np.ndarray, run: int, similarity: float):
                 rows = pa.array(found.text)
                 yield pa.record_batch(
                     [part.column("row").take(rows), part.column("doc_id").take(rows), pa.array(found.number),
-                     pa.array(found.hash.view(np.int64)), tokens],
-                    names=["row", "doc_id", "number", "line", "tokens"])
+                     pa.array(found.hash.view(np.int64)), tokens, pa.array(size, mask=repeated),
+                     *(pa.array(m.view(np.int64), mask=repeated) for m in _parity_maps(token, first[:-1]))],
+                    names=["row", "doc_id", "number", "line", "tokens", "size", *MAPS])
 
     return lines
 
@@ -139,51 +143,44 @@ def _by_line_and_rarity(found: Lines, size_class: np.ndarray) -> np.ndarray:
     return order
 
 
+def _parity_maps(token: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """``MAP_WORDS`` words of 64 bits for each line, whose runs begin at ``first``: every run flips the bit of its hash."""
+    if not len(first):
+        return [np.zeros(0, np.uint64)] * MAP_WORDS
+    bit, word = np.uint64(1) << (token & np.uint64(63)), (token >> np.uint64(6)) % np.uint64(MAP_WORDS)
+    return [np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), first) for i in range(MAP_WORDS)]
+
+
 def _slot(row: Column, number: Column) -> Column:
-    """A line's slot in the sieve that picks lines to compare."""
+    """A line's slot in the sieve that picks lines to compare; number -1 stands for the text as a whole."""
     spread = (F.shiftright(row, 33) * 7919 + row.bitwiseAND((1 << 33) - 1)) * 31 + number
     return spread.bitwiseAND((1 << SIEVE) - 1)
 
 
-def _parity_maps(line: np.ndarray, token: np.ndarray, lines: int) -> np.ndarray:
-    """A map of ``MAP_WORDS`` 64-bit words for each line: every run flips the bit of its hash."""
-    maps = np.zeros((lines, MAP_WORDS), np.uint64)
-    word = ((token >> np.uint64(6)) % np.uint64(MAP_WORDS)).astype(np.int64)
-    np.bitwise_xor.at(maps, (line, word), np.uint64(1) << (token & np.uint64(63)))
-    return maps
-
-
-def _map_columns(line: np.ndarray, token: np.ndarray, lines: int) -> dict[str, pa.Array]:
-    """Each line's number of runs and its parity map."""
-    maps = _parity_maps(line, token, lines).view(np.int64)
-    return {"size": pa.array(np.bincount(line, minlength=lines))} | {
-        f"map{i}": pa.array(maps[:, i]) for i in range(MAP_WORDS)}
+def _in_sieve(wanted: np.ndarray, row: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """Whether the slots that :func:`_slot` gives are set in the bits of ``wanted``."""
+    slot = (((row >> 33) * 7919 + (row & ((1 << 33) - 1))) * 31 + number) & ((1 << SIEVE) - 1)
+    return (wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _run_columns(line: np.ndarray, token: np.ndarray, lines: int) -> dict[str, pa.Array]:
-    """Each line's whole set of runs."""
-    first = np.searchsorted(line, np.arange(lines + 1))
-    return {"runs": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(token.view(np.int64)))}
-
-
-def _described(wanted: np.ndarray, run: int, columns: Callable[[np.ndarray, np.ndarray, int], dict[str, pa.Array]]):
-    """The hash and the ``columns`` of the lines whose slots are set in the bits of ``wanted``."""
+def _run_sets(wanted: np.ndarray, run: int):
+    """The hash and all runs of the lines in the sieve ``wanted``. Only texts that are in it too are read."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(_in_sieve(wanted, batch.column("row").to_numpy(), -1)))
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
                 found = Lines(part.column("text"), run)
-                row = part.column("row").to_numpy()[found.text]
-                slot = (((row >> 33) * 7919 + (row & ((1 << 33) - 1))) * 31 + found.number) & ((1 << SIEVE) - 1)
-                hit = (wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+                hit = _in_sieve(wanted, part.column("row").to_numpy()[found.text], found.number)
                 of_hit = hit[found.line]
                 line, token = (np.cumsum(hit) - 1)[found.line[of_hit]], found.runs[of_hit]
                 order = np.lexsort((token, line))
                 line, token = line[order], token[order]
                 new = np.ones(len(line), bool)
                 new[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
-                yield pa.RecordBatch.from_pydict(
-                    {"line": pa.array(found.hash[hit].view(np.int64))} | columns(line[new], token[new], int(hit.sum())))
+                first = np.searchsorted(line[new], np.arange(int(hit.sum()) + 1))
+                sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(token[new].view(np.int64)))
+                yield pa.record_batch([pa.array(found.hash[hit].view(np.int64)), sets], names=["line", "runs"])
 
     return describe
 
@@ -199,30 +196,27 @@ def _similar_classes(texts: DataFrame, lines: DataFrame, run: int, similarity: f
     shared = cut_lineage(
         filed.withColumns({"least": F.min("line").over(same), "most": F.max("line").over(same)})
         .filter(F.col("least") < F.col("most")).select("line", "token", "place").distinct())
-    places = cut_lineage(
-        lines.select("line", "row", "number").join(shared.select("line").distinct(), "line", "left_semi")
-        .groupBy("line").agg(F.min(F.struct("row", "number")).alias("at")).select("line", "at.row", "at.number"))
-
-    def described(wanted: DataFrame, columns: Callable, schema: str) -> DataFrame:
-        sieve = np.frombuffer(slot_bits(wanted, _slot(F.col("row"), F.col("number")), SIEVE), np.uint8)
-        return (texts.select("row", "text").mapInArrow(_described(sieve, run, columns), f"line long, {schema}")
-                .dropDuplicates(["line"]))
-
-    maps = described(places, _map_columns, ", ".join(["size long", *(f"map{i} long" for i in range(MAP_WORDS))]))
+    met_lines = cut_lineage(
+        lines.filter(F.col("size").isNotNull()).select("line", "row", "number", "size", *MAPS)
+        .join(shared.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]))
     before = Window.partitionBy("line").orderBy("place").rowsBetween(-LOOK_BACK, -1)
-    met = shared.withColumn("before", F.collect_list("token").over(before)).join(maps, "line")
+    met = shared.withColumn("before", F.collect_list("token").over(before)).join(met_lines.drop("row", "number"), "line")
     a, b = met.alias("a"), met.alias("b")
     both = F.col("a.size") + F.col("b.size")
     least = F.ceil(F.lit(similarity / (1 + similarity)) * both - NEAR_ZERO)
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    differing = sum((F.bit_count(F.col(f"a.map{i}").bitwiseXOR(F.col(f"b.map{i}"))) for i in range(MAP_WORDS)), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in MAPS), F.lit(0))
     pairs = cut_lineage(
         a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line"))
                & (rest >= least) & (differing <= both - 2 * least) & ~F.arrays_overlap("a.before", "b.before"))
         .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
 
     paired = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    sets = described(places.join(paired, "line", "left_semi"), _run_columns, "runs array<long>")
+    places = (met_lines.join(paired, "line", "left_semi")
+              .select("row", F.explode(F.array(F.col("number"), F.lit(-1).cast("long"))).alias("number")))
+    sieve = np.frombuffer(slot_bits(places, _slot(F.col("row"), F.col("number")), SIEVE), np.uint8)
+    sets = (texts.select("row", "text").mapInArrow(_run_sets(sieve, run), "line long, runs array<long>")
+            .dropDuplicates(["line"]))
     shared_runs = F.size(F.array_intersect("runs_a", "runs_b"))
     return (pairs.join(sets.select(F.col("line").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(sets.select(F.col("line").alias("b"), F.col("runs").alias("runs_b")), "b")
@@ -245,7 +239,8 @@ def linked_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ru
     texts = number_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "row")
     path = work_dir(docs.sparkSession, "lines")
     (texts.mapInArrow(_prefixes(commonness(texts, run), run, similarity),
-                      "row long, doc_id long, number long, line long, tokens array<long>")
+                      "row long, doc_id long, number long, line long, tokens array<long>, size long, "
+                      + ", ".join(f"{m} long" for m in MAPS))
      .write.parquet(path))
     lines = docs.sparkSession.read.parquet(path).withColumn(
         "at", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "number"))

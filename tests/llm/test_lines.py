@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from kestrel.llm import jobs
+from kestrel.llm import jobs, lines
 from kestrel.llm.frames import number_rows
 from kestrel.llm.lines import linked_lines, repeated_lines, without_repeated_lines
 from tests.llm.cases import odd_documents, stored
@@ -101,3 +103,16 @@ def test_odd_rows(spark, scratch):
     assert [r.text for r in got if r.doc_id == 1] == [None]
     empty = stored(spark, scratch, [], "doc_id long, text string")
     assert without_repeated_lines(empty).count() == 0
+
+
+def test_run_sets_are_made_only_of_texts_with_pairs(monkeypatch):
+    read = []
+    monkeypatch.setattr(lines, "Lines", lambda texts, run, make=lines.Lines: read.extend(texts.to_pylist()) or make(texts, run))
+    rows = np.arange(0, 1000, 100)
+    batch = pa.record_batch([pa.array(rows), pa.array([f"first {r}\nsecond {r}" for r in rows])], names=["row", "text"])
+    sieve = np.zeros(1 << (lines.SIEVE - 3), np.uint8)
+    for slot in (300 * 31 - 1, 300 * 31 + 1):  # the text in row 300 and its second line
+        sieve[slot >> 3] |= 1 << (slot & 7)
+    found = [line for part in lines._run_sets(sieve, 5)(iter([batch])) for line in part.to_pylist()]
+    assert read == ["first 300\nsecond 300"]
+    assert len(found) == 1 and len(found[0]["runs"]) == 1
