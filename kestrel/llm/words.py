@@ -1,8 +1,8 @@
 """Whole Arrow batches of text as arrays of hashed words, without one Python object per word.
 
 A word is a run of bytes other than the ASCII white space ``[\\x20\\x09-\\x0D]``; A-Z count as
-a-z. Texts are read in blocks of a few megabytes, so memory beside the text itself stays at a
-few bytes per word however long a text is.
+a-z. Texts are read in blocks that fit a core's cache, so memory beside the text itself stays at
+a few bytes per word however long a text is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 21
+BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -55,7 +55,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blank(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
-    return (data == 32) | ((data >= 9) & (data <= 13))
+    return (data == 32) | (data - np.uint8(9) < 5)
 
 
 def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
