@@ -61,24 +61,58 @@ def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and which of them each key is.
+
+    Numbers are sorted several times faster than their places are, so each key's place stands in its
+    last bits meanwhile. Keys that differ in those bits alone may then be out of order, which is
+    seldom and shows.
+    """
+    last = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort((keys & ~last) | np.arange(len(keys), dtype=np.uint64)) & last).astype(np.int64)
+    ordered = keys[order]
+    if np.any(ordered[1:] < ordered[:-1]):
+        order = np.argsort(keys)
+        ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ordered[new], at
+
+
 def _planes(values: np.ndarray) -> bytes:
     """The values' first bytes, then their second bytes and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    planes, each = np.empty((values.itemsize, len(values)), np.uint8), values.view(np.uint8).reshape(-1, values.itemsize)
+    for i, plane in enumerate(planes):
+        plane[:] = each[:, i]
+    return planes.tobytes()
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    each = np.empty(planes.shape[::-1], np.uint8)
+    for i, plane in enumerate(planes):
+        each[:, i] = plane
+    return each.view(kind).ravel()
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Eight-byte values, most of them small or alike: their number, then their compressed bytes."""
-    return len(values).to_bytes(8, "little") + pa.compress(_planes(values), "zstd", asbytes=True)
+    """Values of which most are small or alike: their number, their width, then their compressed bytes.
+
+    Whole numbers must not be negative; they take no more bytes than the greatest needs.
+    """
+    if values.dtype.kind != "f":
+        values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    return len(values).to_bytes(8, "little") + bytes([values.itemsize]) + pa.compress(_planes(values), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = 8 * int.from_bytes(data[:8], "little")
-    return _from_planes(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.zeros(0, kind)
+    size, width = int.from_bytes(data[:8], "little"), data[8]
+    if not size:
+        return np.zeros(0, kind)
+    stored = kind if np.dtype(kind).kind == "f" else np.dtype(f"u{width}")
+    return _from_planes(pa.decompress(data[9:], size * width, "zstd", asbytes=True), stored).astype(kind, copy=False)
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -109,7 +143,7 @@ def _grams(texts: pa.Array) -> tuple[list[Grams], np.ndarray]:
     """The words and the pairs of words, and where each text's tokens begin."""
     tokens, first = _with_ends(hash_words(*text_bytes(texts)))
     pairs = runs(np.concatenate([[END], tokens]), 2)
-    return [Grams(*np.unique(keys, return_inverse=True), np.ones(len(tokens), bool)) for keys in (tokens, pairs)], first
+    return [Grams(*_distinct(keys), np.ones(len(tokens), bool)) for keys in (tokens, pairs)], first
 
 
 def _slices(size: int, keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
@@ -193,7 +227,8 @@ def _given(size: int, numbers: np.ndarray, counts: np.ndarray, bits: int) -> lis
 
     ``numbers`` names the runs, which are ``size`` words long.
     """
-    runs_, at = np.unique(numbers - 1, return_inverse=True)
+    runs_, at = _distinct((numbers - 1).astype(np.uint64))
+    runs_ = runs_.astype(np.int64)
     sums = np.bincount(at, counts - DISCOUNT, len(runs_))
     part, rank = runs_ & ((1 << bits) - 1), runs_ >> bits
     order = np.argsort(part, kind="stable")
@@ -224,7 +259,7 @@ def _sum_part(least: int, bits: int, word_bits: int = 0, shift: int = 0):
             sums = _added(group["ranks"], group["given"])
             return _rows([(part, None, None, None, _packed(np.minimum(np.arange(len(sums)), 1)), _packed(sums), 0, 0, 0)], SEEN)
         lists = [_unpacked_keys(k) for k in group["keys"].to_pylist()]
-        keys, at = np.unique(np.concatenate(lists), return_inverse=True)
+        keys, at = _distinct(np.concatenate(lists))
         cuts = np.cumsum([0, *map(len, lists)])
         one = np.zeros(len(keys), np.int64)
         one[at] = np.arange(len(at))
@@ -267,26 +302,55 @@ def _answers(rows: pa.Table, column: str, kind: type, size: int) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(_unpacked(x, kind) for x in rows[column].to_pylist())])
 
 
+def _slot(arcs: np.ndarray, slots: int) -> np.ndarray:
+    """Where to look first for arcs in a table of so many slots, a power of two."""
+    return ((arcs.astype(np.uint64) * np.uint64(SPREAD)) >> np.uint64(65 - slots.bit_length())).astype(np.int64)
+
+
+def _slots(arcs: np.ndarray) -> np.ndarray:
+    """A table of the arcs' places: each stands in its own slot or, if that is taken, in the next free one; -1 is free."""
+    slots = np.full(1 << (2 * len(arcs) + 1).bit_length(), -1, np.int32)
+    rest, at = np.arange(len(arcs)), _slot(arcs, len(slots))
+    while len(rest):
+        free = slots[at] < 0
+        slots[at[free]] = rest[free]
+        left = slots[at] != rest
+        rest, at = rest[left], (at[left] + 1) & (len(slots) - 1)
+    return slots
+
+
 class Automaton(NamedTuple):
     """States and arcs as arrays; state 0 is the root, which has an arc for every word.
 
-    Arc i leaves state ``arcs[i] // words`` with word ``arcs[i] % words``; arcs are in order.
+    Arc i leaves state ``arcs[i] // words`` with word ``arcs[i] % words``; ``slots`` tells where an arc is.
     """
 
     words: int
+    slots: np.ndarray
     arcs: np.ndarray
     gain: np.ndarray
     target: np.ndarray
     failure: np.ndarray
     cost: np.ndarray
 
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted arc; -1 where there is none."""
+        at = _slot(wanted, len(self.slots))
+        arc = self.slots[at]
+        open_ = np.flatnonzero((self.arcs[arc] != wanted) & (arc >= 0))
+        while len(open_):
+            at[open_] = (at[open_] + 1) & (len(self.slots) - 1)
+            arc[open_] = near = self.slots[at[open_]]
+            open_ = open_[(self.arcs[near] != wanted[open_]) & (near >= 0)]
+        return arc
+
     def read(self, words: np.ndarray, first: np.ndarray, start: int, order: int) -> np.ndarray:
         """The log-probability of every word, read from left to right; texts begin in state ``start``.
 
         The words are cut into equal stretches that are read side by side. A state depends on no
         more than the last ``order - 1`` words, so each stretch starts that much earlier.
         """
-        lead, stretches = order - 1, max(1, min(4096, len(words) // 64))
+        lead, stretches = order - 1, max(1, min(1 << 14, len(words) // 64))
         length = -(-len(words) // stretches)
         padded = np.zeros(stretches * length + lead, np.int64)
         padded[lead: lead + len(words)] = words
@@ -298,11 +362,11 @@ class Automaton(NamedTuple):
             state[begins[place]] = start
             word, gained, open_ = padded[place], np.zeros(stretches), np.arange(stretches)
             while len(open_):
-                wanted = state[open_] * self.words + word[open_]
-                arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
-                has = self.arcs[arc] == wanted
-                gained[open_[has]] += self.gain[arc[has]]
-                state[open_[has]] = self.target[arc[has]]
+                arc = self.find(state[open_] * self.words + word[open_])
+                has = arc >= 0
+                there, arc = open_[has], arc[has]
+                gained[there] += self.gain[arc]
+                state[there] = self.target[arc]
                 open_ = open_[~has]
                 gained[open_] += self.cost[state[open_]]
                 state[open_] = self.failure[state[open_]]
@@ -352,7 +416,7 @@ class Model(NamedTuple):
             whole = (place >= size - 2) & (run > 0) & (before > 0)
             shift = 64 - self.widths[size - 2] - self.widths[0]
             keys = (((before << self.widths[0]) + words).astype(np.uint64) << np.uint64(shift)) * np.uint64(SPREAD)
-            grams.append(Grams(*np.unique(np.where(whole, keys, np.uint64(0)), return_inverse=True), whole))
+            grams.append(Grams(*_distinct(np.where(whole, keys, np.uint64(0))), whole))
         return grams, seen, words, first
 
     def lengthen(self, part: pa.Table, answers: pa.Table) -> pa.Table:
@@ -417,8 +481,7 @@ class Model(NamedTuple):
             if size == 1:
                 of_word = own
         arcs = np.concatenate(arcs)
-        order = np.argsort(arcs)
-        return Automaton(words, arcs[order], np.concatenate(gain)[order], np.concatenate(target)[order],
+        return Automaton(words, _slots(arcs), arcs, np.concatenate(gain), np.concatenate(target),
                          np.concatenate(failure), np.concatenate(cost)), of_word
 
     def score(self, part: pa.Table, answers: pa.Table) -> pa.Table:
@@ -430,7 +493,7 @@ class Model(NamedTuple):
         automaton, states = self.automaton(grams, seen, followed)
         words = grams[0].at
         scores = automaton.read(words, first[:-1], states[words[-1]], self.order)
-        known, base = seen[0][words] > 0, np.log10(self.word_probability(seen[0][words]))
+        known, base = seen[0][words] > 0, np.log10(self.word_probability(seen[0]))[words]
         return pa.Table.from_arrays([
             part["doc_id"], pa.array(~part["train"].to_numpy()), pa.array(np.diff(first)),
             pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +124,27 @@ def test_odd_rows(spark, scratch):
     assert len(got) == docs.count() and all(math.isfinite(r.score) for r in got)
     empty = stored(spark, scratch, [], "doc_id long, text string")
     assert lm.score_texts(empty, held_out()).count() == 0
+
+
+def test_distinct_keys_that_differ_only_in_their_last_bits():
+    rng = np.random.default_rng(4)
+    for keys in (rng.integers(0, 50, 1000), rng.integers(0, 1 << 63, 1000), np.array([5, 4, 5, 4]), np.array([7]), np.zeros(0)):
+        keys = keys.astype(np.uint64)
+        distinct, at = lm._distinct(keys)
+        assert distinct.tolist() == sorted(set(keys.tolist())) and distinct[at].tolist() == keys.tolist()
+
+
+def test_whole_numbers_take_no_more_bytes_than_they_need():
+    for most, width in ((0, 1), (255, 1), (256, 2), (1 << 40, 8)):
+        values = np.arange(20, dtype=np.int64) % (most + 1)
+        values[-1] = most
+        packed = lm._packed(values)
+        assert packed[8] == width and lm._unpacked(packed, np.int64).tolist() == values.tolist()
+    assert lm._unpacked(lm._packed(np.array([0.5, -2.25])), np.float64).tolist() == [0.5, -2.25]
+
+
+def test_arcs_are_found_where_they_share_slots():
+    arcs = np.random.default_rng(5).choice(5000, 2000, replace=False)
+    automaton = lm.Automaton(1, lm._slots(arcs), arcs, *[np.zeros(0)] * 4)
+    place = {arc: i for i, arc in enumerate(arcs.tolist())}
+    assert automaton.find(np.arange(5000)).tolist() == [place.get(i, -1) for i in range(5000)]
