@@ -7,9 +7,10 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from kestrel.operators import closeness
 from kestrel.operators.closeness import harmonic_closeness
 from kestrel.plans import places as plans
-from tests.conftest import tables_dir
+from tests.conftest import kept_bytes, tables_dir
 
 
 def searched(nodes: set[str], edges: list[tuple[str, str]]) -> dict[str, float]:
@@ -52,3 +53,24 @@ def test_places(spark, folder):
     edges = [(r["src"], r["dst"]) for r in links]
     got = plans.place_closeness(spark, tables_dir(folder))
     check({r.id: r.closeness for r in got.collect()}, searched({*places, *(n for e in edges for n in e)}, edges))
+
+
+def test_parts_tell_each_other_all_that_is_new(spark, monkeypatch):
+    monkeypatch.setattr(closeness, "PART", 150)
+    monkeypatch.setattr(closeness, "STEP", 500)
+    rng = random.Random(8)
+    edges = [(f"n{i}", f"n{(i + rng.randint(1, 40)) % 600}") for i in range(600) for _ in range(3)]
+    edges += [("hub", f"n{i}") for i in range(400)] + [("to hub", "hub"), ("past hub", "to hub"), ("n5", "end")]
+    nodes = {n for e in edges for n in e}
+    got = harmonic_closeness(spark.createDataFrame([(n,) for n in nodes], "id string"), spark.createDataFrame(edges, "src string, dst string"))
+    check({r.id: r.closeness for r in got.collect()}, searched(nodes, edges))
+
+
+def test_sketches_are_not_written_in_every_round(spark):
+    # Thirty rows of ten nodes, each linked to all of the next row.
+    edges = [(f"{row}-{i}", f"{row + 1}-{j}") for row in range(30) for i in range(10) for j in range(10)]
+    nodes = {n for e in edges for n in e}
+    before = kept_bytes(spark)
+    got = harmonic_closeness(spark.createDataFrame([(n,) for n in nodes], "id string"), spark.createDataFrame(edges, "src string, dst string"))
+    check({r.id: r.closeness for r in got.collect()}, searched(nodes, edges))
+    assert kept_bytes(spark) - before < 2 * len(nodes) * 4096
